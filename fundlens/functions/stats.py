@@ -31,14 +31,16 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: dict[str, float],
     wanted position, over (value, count) pairs so a value repeated a billion
     times is one row. Returns one row per group with a column per quantile name.
     """
-    by = list(by)
-    base = df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    pooled = not by
+    by = list(by) or ["_all"]
+    src = df.withColumn("_all", F.lit(0)) if pooled else df
+    base = src.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
     edges_q = [i / QUANTILE_BUCKETS for i in range(1, QUANTILE_BUCKETS)]
     # Edges per group: one row per group, an array of QUANTILE_BUCKETS - 1 values.
     edges = base.groupBy(*by).agg(
         F.percentile_approx("_v", edges_q, 10000).alias("_edges"),
         F.count("*").alias("_n"))
-    bucketed = (base.join(edges, by, "inner") if by else base.crossJoin(F.broadcast(edges)))
+    bucketed = base.join(edges, by, "inner")
     bucketed = bucketed.withColumn(
         "_b", F.size(F.filter("_edges", lambda e: e < F.col("_v"))))
     # Distinct values with multiplicities, per bucket.
@@ -71,7 +73,7 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: dict[str, float],
                    F.min(F.when(F.col("_rank") == F.ceil("pos"), F.col("_v"))).alias("_hi_v"))
               .withColumn("_q", F.col("_lo_v") + (F.col("pos") - F.floor("pos")) * (F.col("_hi_v") - F.col("_lo_v"))))
     out = picked.groupBy(*by).pivot("name", list(quantiles)).agg(F.first("_q"))
-    return out
+    return out.drop("_all") if pooled else out
 
 
 def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.functions import sqltext as _q
 from fundlens.functions.columns import (KYC_STATES, canonical_kyc, canonical_type,
                                         strict_date, strip, to_number)
 
@@ -286,3 +287,107 @@ def profile_table(df: DataFrame) -> DataFrame:
                     "c.null_count", "c.inf_count",
                     (F.col("_rows") - F.col("_distinct")).cast("long").alias("duplicate_rows"),
                     (F.col("_rows") == 0).alias("is_empty")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same rules stated row by row over the raw tables, used to check the jobs.
+
+MAIN_NAV_SQL_CTES = f"""
+main_lines AS (
+  SELECT line_no, amfi_code, {_q.strict_date('date')} AS d, {_q.number('nav')} AS nav
+  FROM nav_history WHERE source_file = '{MAIN_NAV_FILE}' AND amfi_code IS NOT NULL),
+main_valid AS (SELECT * FROM main_lines WHERE d IS NOT NULL),
+main_filled AS (
+  SELECT line_no, amfi_code, d, last_value(nav IGNORE NULLS) OVER (
+    PARTITION BY amfi_code ORDER BY d, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS nav
+  FROM main_valid),
+main_clean AS (
+  SELECT amfi_code, d, nav, line_no FROM (
+    SELECT *, row_number() OVER (PARTITION BY amfi_code, d ORDER BY line_no) AS rn FROM main_filled)
+  WHERE rn = 1 AND nav > 0)"""
+
+NAV_SQL_CTES = MAIN_NAV_SQL_CTES + rf""",
+per_fund AS (
+  SELECT line_no, regexp_extract(source_file, '^nav_history_(\d+)\.csv$', 1) AS amfi_code,
+         {_q.strict_date('date')} AS d, {_q.number('nav')} AS nav
+  FROM nav_history WHERE regexp_full_match(source_file, 'nav_history_\d+\.csv')),
+nav_union AS (
+  SELECT amfi_code, d, nav, line_no, 1 AS prio FROM main_clean
+  UNION ALL SELECT amfi_code, d, nav, line_no, 0 AS prio FROM per_fund WHERE d IS NOT NULL),
+nav_union_filled AS (
+  SELECT amfi_code, d, line_no, prio, last_value(nav IGNORE NULLS) OVER (
+    PARTITION BY amfi_code ORDER BY d, prio, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS nav
+  FROM nav_union),
+merged AS (
+  SELECT amfi_code, d, nav, line_no FROM (
+    SELECT *, row_number() OVER (PARTITION BY amfi_code, d ORDER BY prio, line_no) AS rn FROM nav_union_filled)
+  WHERE rn = 1 AND nav > 0)"""
+
+TXN_SQL_CTE = f"""
+clean_txn AS (
+  SELECT * FROM (
+    SELECT line_no, investor_id, {_q.strict_date('transaction_date')} AS transaction_date, amfi_code,
+           {_q.canonical_type('transaction_type')} AS transaction_type, amount_inr, state, city, city_tier,
+           age_group, gender, annual_income_lakh, payment_mode, {_q.canonical_kyc('kyc_status')} AS kyc_status
+    FROM investor_transactions)
+  WHERE transaction_type IS NOT NULL AND amount_inr > 0 AND transaction_date IS NOT NULL)"""
+
+PERF_SQL_CTE = f"""
+perf_num AS (
+  SELECT amfi_code, scheme_name, fund_house, category, plan,
+         {_q.number('return_1yr_pct', False)} AS return_1yr_pct, {_q.number('return_3yr_pct', False)} AS return_3yr_pct,
+         {_q.number('return_5yr_pct', False)} AS return_5yr_pct, benchmark_3yr_pct, alpha, beta, sharpe_ratio,
+         sortino_ratio, std_dev_ann_pct, max_drawdown_pct, aum_crore,
+         {_q.number('expense_ratio_pct', False)} AS expense_ratio_pct, morningstar_rating, risk_grade
+  FROM scheme_performance),
+clean_perf AS (
+  SELECT *, (return_1yr_pct IS NULL OR return_3yr_pct IS NULL OR return_5yr_pct IS NULL) AS return_missing,
+         coalesce(abs(return_1yr_pct) > {RETURN_LIMIT}, false) OR coalesce(abs(return_3yr_pct) > {RETURN_LIMIT}, false)
+           OR coalesce(abs(return_5yr_pct) > {RETURN_LIMIT}, false) AS return_extreme,
+         (expense_ratio_pct IS NOT NULL AND (expense_ratio_pct < {EXPENSE_RANGE[0]} OR expense_ratio_pct > {EXPENSE_RANGE[1]}))
+           AS expense_out_of_range
+  FROM perf_num)"""
+
+READ_NAV_FILES_SQL = r"""
+SELECT line_no, regexp_extract(source_file, '^nav_history_(\d+)\.csv$', 1) AS amfi_code, date, nav
+FROM nav_history WHERE regexp_full_match(source_file, 'nav_history_\d+\.csv')"""
+
+COERCE_NUMERIC_SQL = f"SELECT line_no, {_q.number('nav')} AS nav FROM nav_history"
+
+COERCE_DATES_SQL = f"""
+SELECT line_no, transaction_date FROM (
+  SELECT line_no, {_q.strict_date('transaction_date')} AS transaction_date FROM investor_transactions)
+WHERE transaction_date IS NOT NULL"""
+
+NORMALIZE_ENUM_SQL = f"""
+SELECT line_no, transaction_type, kyc_status FROM (
+  SELECT line_no, {_q.canonical_type('transaction_type')} AS transaction_type,
+         {_q.canonical_kyc('kyc_status')} AS kyc_status FROM investor_transactions)
+WHERE transaction_type IS NOT NULL"""
+
+FORWARD_FILL_SQL = f"WITH {MAIN_NAV_SQL_CTES}\nSELECT line_no, amfi_code, d AS date, nav FROM main_filled"
+
+DEDUPE_BY_KEY_SQL = f"""WITH {MAIN_NAV_SQL_CTES}
+SELECT amfi_code, d AS date, line_no, nav FROM (
+  SELECT *, row_number() OVER (PARTITION BY amfi_code, d ORDER BY line_no) AS rn FROM main_valid) WHERE rn = 1"""
+
+CLEAN_NAV_HISTORY_SQL = f"WITH {MAIN_NAV_SQL_CTES}\nSELECT amfi_code, d AS date, nav FROM main_clean"
+
+MERGE_NAV_SOURCES_SQL = f"WITH {NAV_SQL_CTES}\nSELECT amfi_code, d AS date, nav FROM merged"
+
+CLEAN_TRANSACTIONS_SQL = f"WITH {TXN_SQL_CTE}\nSELECT * FROM clean_txn"
+
+CLEAN_SCHEME_PERFORMANCE_SQL = f"WITH {PERF_SQL_CTE}\nSELECT * FROM clean_perf"
+
+CHECK_CONSTRAINTS_SQL = f"""WITH {NAV_SQL_CTES}, {TXN_SQL_CTE}, {PERF_SQL_CTE},
+codes AS (SELECT DISTINCT amfi_code FROM fund_master WHERE amfi_code IS NOT NULL)
+SELECT 'fund_code_not_null' AS constraint_name, count(*) FILTER (WHERE amfi_code IS NULL)::BIGINT AS violations
+  FROM fund_master
+UNION ALL SELECT 'fund_code_unique', (count(amfi_code) - count(DISTINCT amfi_code))::BIGINT FROM fund_master
+UNION ALL SELECT 'nav_fund_ref', count(*)::BIGINT FROM merged WHERE amfi_code NOT IN (SELECT amfi_code FROM codes)
+UNION ALL SELECT 'nav_positive', count(*) FILTER (WHERE nav IS NULL OR nav <= 0)::BIGINT FROM merged
+UNION ALL SELECT 'txn_fund_ref', count(*)::BIGINT FROM clean_txn
+  WHERE amfi_code IS NULL OR amfi_code NOT IN (SELECT amfi_code FROM codes)
+UNION ALL SELECT 'amount_positive', count(*) FILTER (WHERE amount_inr IS NULL OR amount_inr <= 0)::BIGINT FROM clean_txn
+UNION ALL SELECT 'perf_fund_ref', count(*)::BIGINT FROM clean_perf WHERE amfi_code NOT IN (SELECT amfi_code FROM codes)
+UNION ALL SELECT 'perf_fund_unique', (count(*) - count(DISTINCT amfi_code))::BIGINT FROM clean_perf"""
