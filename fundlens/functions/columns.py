@@ -75,3 +75,13 @@ def canonical_kyc(c: str | Column) -> Column:
 def round_half_up(c: str | Column, digits: int) -> Column:
     """Spark's ``round`` rounds half away from zero, as SQL reports do."""
     return F.round(col(c), digits)
+
+
+def exact_mean(c: str | Column, digits: int) -> Column:
+    """Mean rounded half-up to ``digits``, computed in decimal so ties round the same everywhere."""
+    return F.round(F.avg(col(c).cast("decimal(30,8)")), digits).cast("double")
+
+
+def exact_sum(c: str | Column, digits: int) -> Column:
+    """Sum rounded half-up to ``digits``, computed in decimal."""
+    return F.round(F.sum(col(c).cast("decimal(30,8)")), digits).cast("double")

@@ -48,3 +48,17 @@ def canonical_kyc(x: str) -> str:
     s = strip(x)
     states = ", ".join(f"'{v}'" for v in KYC_STATES)
     return f"(CASE WHEN {s} IN ({states}) THEN {s} ELSE '{KYC_DEFAULT}' END)"
+
+
+def exact_mean(x: str, digits: int) -> str:
+    """Half-up rounded mean of positive values via scaled integers (no float ties)."""
+    s = f"sum(CAST(CAST({x} AS DECIMAL(30,8)) * 100000000 AS HUGEINT))"
+    k = 10 ** (8 - digits)
+    return f"(CAST((2 * {s} + count({x}) * {k}) // (2 * count({x}) * {k}) AS DOUBLE) / {10 ** digits})"
+
+
+def exact_sum(x: str, digits: int) -> str:
+    """Half-up rounded sum of positive values via scaled integers."""
+    s = f"sum(CAST(CAST({x} AS DECIMAL(30,8)) * 100000000 AS HUGEINT))"
+    k = 10 ** (8 - digits)
+    return f"(CAST((2 * {s} + {k}) // (2 * {k}) AS DOUBLE) / {10 ** digits})"

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.functions.columns import exact_mean, exact_sum
 from fundlens.functions.stats import exact_quantiles, histogram
 
 # Risk appetite -> the supplied risk grades it may be offered.
@@ -44,8 +45,8 @@ def cohort_summary(cohorts: DataFrame, master: DataFrame, txn_type: str = "Lumps
     rows = cohorts.filter(F.col("transaction_type") == txn_type)
     agg = rows.groupBy("cohort_year").agg(
         F.count_distinct("investor_id").alias("unique_investors"),
-        F.round(F.avg("amount_inr"), 2).alias("avg_investment_amount"),
-        F.round(F.sum("amount_inr"), 2).alias("total_invested_inr"),
+        exact_mean("amount_inr", 2).alias("avg_investment_amount"),
+        exact_sum("amount_inr", 2).alias("total_invested_inr"),
         F.count("*").alias("investment_transaction_count"))
     top = _mode_per(rows, ["cohort_year"], "amfi_code", "top_fund_amfi")
     names = master.select(F.col("amfi_code").alias("top_fund_amfi"), F.col("scheme_name").alias("_name"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.stats import exact_quantiles, histogram, t_test_p_value
+from fundlens.operators.cleaning import NAV_SQL_CTES
 
 # Annual risk-free rate and trading days per year used for annualisation.
 RISK_FREE_RATE = 0.065
@@ -314,3 +315,190 @@ def return_distribution_approx(returns: DataFrame, accuracy: int = 10000) -> Dat
 def return_histogram(returns: DataFrame, bins: int = 120) -> DataFrame:
     """Equal-width histogram of all pooled daily returns."""
     return histogram(returns, "daily_return", bins)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+RETURNS_SQL_CTES = f"""{NAV_SQL_CTES},
+returns AS (
+  SELECT amfi_code, d, nav,
+         pow(nav / lag(nav) OVER w, 1.0 / date_diff('day', lag(d) OVER w, d)) - 1 AS r
+  FROM merged WINDOW w AS (PARTITION BY amfi_code ORDER BY d))"""
+
+DAILY_RETURNS_SQL = f"WITH {RETURNS_SQL_CTES}\nSELECT amfi_code, d AS date, nav, r AS daily_return FROM returns"
+
+NAV_AS_OF_SQL = f"""WITH {NAV_SQL_CTES}
+SELECT amfi_code, max(d) AS as_of_date, arg_max(nav, d) AS nav FROM merged
+WHERE d <= (SELECT max(d) FROM merged) GROUP BY amfi_code"""
+
+CAGR_SQL = f"""WITH {NAV_SQL_CTES},
+ends AS (SELECT max(d) AS e FROM merged),
+anchors AS (
+  SELECT amfi_code, arg_max(nav, d) FILTER (WHERE d <= e) AS end_nav,
+         arg_max(nav, d) FILTER (WHERE d <= e - INTERVAL 1 YEAR) AS s1,
+         arg_max(nav, d) FILTER (WHERE d <= e - INTERVAL 3 YEAR) AS s3,
+         arg_max(nav, d) FILTER (WHERE d <= e - INTERVAL 5 YEAR) AS s5
+  FROM merged, ends GROUP BY amfi_code HAVING count(*) FILTER (WHERE d <= e) > 0)
+SELECT amfi_code,
+       CASE WHEN s1 > 0 THEN pow(end_nav / s1, 1.0) - 1 END AS cagr_1yr,
+       CASE WHEN s3 > 0 THEN pow(end_nav / s3, 1.0 / 3) - 1 END AS cagr_3yr,
+       CASE WHEN s5 > 0 THEN pow(end_nav / s5, 1.0 / 5) - 1 END AS cagr_5yr
+FROM anchors"""
+
+SHARPE_SORTINO_SQL_CTES = f"""{RETURNS_SQL_CTES},
+ss AS (
+  SELECT amfi_code, avg(r) AS m, stddev_pop(r) AS s, stddev_pop(r) FILTER (WHERE r < 0) AS ds
+  FROM returns GROUP BY amfi_code)"""
+
+SHARPE_SORTINO_SQL = f"""WITH {SHARPE_SORTINO_SQL_CTES}
+SELECT amfi_code, m AS mean_daily_return, s AS std_daily_return, ds AS downside_std,
+       CASE WHEN s > 0 THEN (m - {RISK_FREE_RATE} / {TRADING_DAYS}) / s * sqrt({TRADING_DAYS}) END AS sharpe_ratio,
+       CASE WHEN ds > 0 THEN (m - {RISK_FREE_RATE} / {TRADING_DAYS}) / ds * sqrt({TRADING_DAYS}) END AS sortino_ratio
+FROM ss"""
+
+DRAWDOWN_SQL_CTES = f"""{NAV_SQL_CTES},
+runs AS (
+  SELECT amfi_code, d, nav, max(nav) OVER w AS run_max FROM merged
+  WINDOW w AS (PARTITION BY amfi_code ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+dd AS (
+  SELECT amfi_code, d, nav / run_max - 1 AS dd,
+         max(CASE WHEN nav = run_max THEN d END) OVER (PARTITION BY amfi_code ORDER BY d
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM runs),
+worst AS (
+  SELECT amfi_code, dd AS max_drawdown, peak, d AS trough FROM (
+    SELECT *, row_number() OVER (PARTITION BY amfi_code ORDER BY dd, d) AS k FROM dd) WHERE k = 1)"""
+
+MAX_DRAWDOWN_SQL = f"""WITH {DRAWDOWN_SQL_CTES}
+SELECT amfi_code, max_drawdown, max_drawdown * 100 AS max_drawdown_pct, peak AS drawdown_peak_date,
+       trough AS drawdown_trough_date FROM worst"""
+
+
+def _align_sql_ctes(index_name: str, name: str = "pairs") -> str:
+    return f"""
+{name}_closes AS (
+  SELECT date AS d, max(close_value) AS close FROM benchmark_indices
+  WHERE index_name = '{index_name}' AND close_value IS NOT NULL GROUP BY date),
+{name}_fund AS (SELECT amfi_code, d, r AS fund_return FROM returns WHERE r IS NOT NULL),
+{name}_valued AS (
+  SELECT f.*, (SELECT c.close FROM {name}_closes c WHERE c.d <= f.d ORDER BY c.d DESC LIMIT 1) AS v
+  FROM {name}_fund f),
+{name} AS (
+  SELECT amfi_code, d, fund_return,
+         pow(v / lag(v) OVER w, 1.0 / date_diff('day', lag(d) OVER w, d)) - 1 AS bench_return
+  FROM {name}_valued WINDOW w AS (PARTITION BY amfi_code ORDER BY d))"""
+
+
+ALIGN_BENCHMARK_SQL = f"""WITH {RETURNS_SQL_CTES}, {_align_sql_ctes(DEFAULT_INDEX)}
+SELECT amfi_code, d AS date, fund_return, bench_return FROM pairs WHERE bench_return IS NOT NULL"""
+
+ALPHA_BETA_SQL_CTES = f"""{RETURNS_SQL_CTES}, {_align_sql_ctes(DEFAULT_INDEX)},
+ab AS (
+  SELECT f.amfi_code, count(p.bench_return) AS n,
+         regr_intercept(p.fund_return, p.bench_return) AS a, regr_slope(p.fund_return, p.bench_return) AS b,
+         regr_sxy(p.fund_return, p.bench_return) AS sxy, regr_sxx(p.fund_return, p.bench_return) AS sxx,
+         regr_syy(p.fund_return, p.bench_return) AS syy
+  FROM (SELECT DISTINCT amfi_code FROM returns) f
+  LEFT JOIN pairs p ON p.amfi_code = f.amfi_code AND p.bench_return IS NOT NULL
+  GROUP BY f.amfi_code)"""
+
+ALPHA_BETA_SQL = f"""WITH {ALPHA_BETA_SQL_CTES}
+SELECT amfi_code, CASE WHEN n >= 2 AND sxx > 0 THEN a END AS alpha_daily,
+       CASE WHEN n >= 2 AND sxx > 0 THEN a * {TRADING_DAYS} END AS alpha_ann,
+       CASE WHEN n >= 2 AND sxx > 0 THEN b END AS beta,
+       CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS r_value, n::BIGINT AS n_obs
+FROM ab"""
+
+PERFORMANCE_SUMMARY_SQL_CTES = f"""{ALPHA_BETA_SQL_CTES},
+ends AS (SELECT max(d) AS e FROM merged),
+anchors AS (
+  SELECT amfi_code, arg_max(nav, d) FILTER (WHERE d <= e) AS end_nav,
+         arg_max(nav, d) FILTER (WHERE d <= e - INTERVAL 1 YEAR) AS s1,
+         arg_max(nav, d) FILTER (WHERE d <= e - INTERVAL 3 YEAR) AS s3,
+         arg_max(nav, d) FILTER (WHERE d <= e - INTERVAL 5 YEAR) AS s5
+  FROM merged, ends GROUP BY amfi_code),
+ss AS (
+  SELECT amfi_code, avg(r) AS m, stddev_pop(r) AS s, stddev_pop(r) FILTER (WHERE r < 0) AS ds
+  FROM returns GROUP BY amfi_code),
+runs AS (
+  SELECT amfi_code, d, nav, max(nav) OVER w AS run_max FROM merged
+  WINDOW w AS (PARTITION BY amfi_code ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+dd AS (
+  SELECT amfi_code, d, nav / run_max - 1 AS dd,
+         max(CASE WHEN nav = run_max THEN d END) OVER (PARTITION BY amfi_code ORDER BY d
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM runs),
+worst AS (
+  SELECT amfi_code, dd AS max_drawdown, peak, d AS trough FROM (
+    SELECT *, row_number() OVER (PARTITION BY amfi_code ORDER BY dd, d) AS k FROM dd) WHERE k = 1),
+summary AS (
+  SELECT c.amfi_code,
+         CASE WHEN s1 > 0 THEN (pow(end_nav / s1, 1.0) - 1) * 100 END AS cagr_1yr_pct,
+         CASE WHEN s3 > 0 THEN (pow(end_nav / s3, 1.0 / 3) - 1) * 100 END AS cagr_3yr_pct,
+         CASE WHEN s5 > 0 THEN (pow(end_nav / s5, 1.0 / 5) - 1) * 100 END AS cagr_5yr_pct,
+         CASE WHEN s > 0 THEN (m - {RISK_FREE_RATE} / {TRADING_DAYS}) / s * sqrt({TRADING_DAYS}) END AS sharpe_ratio,
+         CASE WHEN ds > 0 THEN (m - {RISK_FREE_RATE} / {TRADING_DAYS}) / ds * sqrt({TRADING_DAYS}) END AS sortino_ratio,
+         CASE WHEN n >= 2 AND sxx > 0 THEN a * {TRADING_DAYS} END AS alpha_ann,
+         CASE WHEN n >= 2 AND sxx > 0 THEN b END AS beta,
+         max_drawdown * 100 AS max_drawdown_pct, peak AS drawdown_peak_date, trough AS drawdown_trough_date
+  FROM anchors c JOIN ss USING (amfi_code) JOIN ab USING (amfi_code) JOIN worst USING (amfi_code))"""
+
+PERFORMANCE_SUMMARY_SQL = f"WITH {PERFORMANCE_SUMMARY_SQL_CTES}\nSELECT * FROM summary"
+
+
+def _rank_sql(col: str, asc: bool) -> str:
+    order = "ASC" if asc else "DESC"
+    return f"CASE WHEN {col} IS NOT NULL THEN rank() OVER (ORDER BY {col} {order} NULLS LAST) END"
+
+
+FUND_SCORECARD_SQL_CTES = f"""{PERFORMANCE_SUMMARY_SQL_CTES},
+base AS (
+  SELECT s.*, m.scheme_name, m.fund_house, m.expense_ratio_pct, count(*) OVER () AS n
+  FROM summary s LEFT JOIN fund_master m USING (amfi_code)),
+ranked AS (
+  SELECT *, {_rank_sql('cagr_3yr_pct', False)} AS rank_3yr_return, {_rank_sql('sharpe_ratio', False)} AS rank_sharpe,
+         {_rank_sql('alpha_ann', False)} AS rank_alpha, {_rank_sql('expense_ratio_pct', True)} AS rank_expense_ratio,
+         {_rank_sql('max_drawdown_pct', True)} AS rank_max_drawdown
+  FROM base),
+scored AS (
+  SELECT *, CASE WHEN n > 1 THEN (n - rank_3yr_return) / (n - 1) * 30 END AS score_3yr_return,
+         CASE WHEN n > 1 THEN (n - rank_sharpe) / (n - 1) * 25 END AS score_sharpe,
+         CASE WHEN n > 1 THEN (n - rank_alpha) / (n - 1) * 20 END AS score_alpha,
+         CASE WHEN n > 1 THEN (n - rank_expense_ratio) / (n - 1) * 15 END AS score_expense,
+         CASE WHEN n > 1 THEN (n - rank_max_drawdown) / (n - 1) * 10 END AS score_max_drawdown
+  FROM ranked),
+card AS (
+  SELECT *, round(score_3yr_return + score_sharpe + score_alpha + score_expense + score_max_drawdown, 2) AS fund_score
+  FROM scored)"""
+
+FUND_SCORECARD_SQL = f"""WITH {FUND_SCORECARD_SQL_CTES}
+SELECT amfi_code, scheme_name, fund_house, cagr_1yr_pct, cagr_3yr_pct, cagr_5yr_pct, sharpe_ratio, sortino_ratio,
+       alpha_ann * 100 AS alpha_annual_pct, beta, max_drawdown_pct, drawdown_peak_date, drawdown_trough_date,
+       expense_ratio_pct, rank_3yr_return::INT AS rank_3yr_return, rank_sharpe::INT AS rank_sharpe,
+       rank_alpha::INT AS rank_alpha, rank_expense_ratio::INT AS rank_expense_ratio,
+       rank_max_drawdown::INT AS rank_max_drawdown, score_3yr_return, score_sharpe, score_alpha, score_expense,
+       score_max_drawdown, fund_score, {_rank_sql('fund_score', False)}::INT AS fund_score_rank
+FROM card"""
+
+TRACKING_ERROR_SQL = f"""WITH {FUND_SCORECARD_SQL_CTES},
+top5 AS (SELECT amfi_code FROM card ORDER BY fund_score DESC NULLS LAST, amfi_code LIMIT 5),
+{_align_sql_ctes('NIFTY50', 'p50')}, {_align_sql_ctes('NIFTY100', 'p100')},
+diffs AS (
+  SELECT amfi_code, 'NIFTY50' AS index_name, fund_return - bench_return AS x FROM p50 WHERE bench_return IS NOT NULL
+  UNION ALL
+  SELECT amfi_code, 'NIFTY100', fund_return - bench_return FROM p100 WHERE bench_return IS NOT NULL),
+grid AS (SELECT amfi_code, i AS index_name FROM top5, (VALUES ('NIFTY50'), ('NIFTY100')) v(i)),
+te AS (SELECT amfi_code, index_name, stddev_pop(x) AS sd, count(*) AS n FROM diffs GROUP BY 1, 2)
+SELECT g.amfi_code, g.index_name, CASE WHEN n >= 2 THEN sd * sqrt({TRADING_DAYS}) END AS tracking_error,
+       CASE WHEN n >= 2 THEN sd * sqrt({TRADING_DAYS}) * 100 END AS tracking_error_pct,
+       coalesce(n, 0)::BIGINT AS n_obs
+FROM grid g LEFT JOIN te USING (amfi_code, index_name)"""
+
+RETURN_DISTRIBUTION_SQL = f"""WITH {RETURNS_SQL_CTES}
+SELECT count(r)::BIGINT AS count, round(avg(r), 6) AS mean, round(stddev_samp(r), 6) AS std,
+       round(min(r), 6) AS min, round(max(r), 6) AS max,
+       round(quantile_cont(r, 0.01), 6) AS p01, round(quantile_cont(r, 0.05), 6) AS p05,
+       round(quantile_cont(r, 0.25), 6) AS p25, round(quantile_cont(r, 0.5), 6) AS p50,
+       round(quantile_cont(r, 0.75), 6) AS p75, round(quantile_cont(r, 0.95), 6) AS p95,
+       round(quantile_cont(r, 0.99), 6) AS p99
+FROM returns WHERE r IS NOT NULL"""

@@ -11,6 +11,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.functions import sqltext as _q
+from fundlens.functions.columns import exact_mean
+from fundlens.plans.warehouse import STAR_SQL_CTES
+
 Tables = dict[str, DataFrame]
 
 
@@ -33,7 +37,7 @@ def _nav_months(t: Tables) -> DataFrame:
 def monthly_avg_nav(t: Tables) -> DataFrame:
     """Mean (4 dp), minimum and maximum NAV per fund and month."""
     return (_nav_months(t).groupBy("amfi_code", "month")
-            .agg(F.first("scheme_name").alias("scheme_name"), F.round(F.avg("nav"), 4).alias("avg_nav"),
+            .agg(F.first("scheme_name").alias("scheme_name"), exact_mean("nav", 4).alias("avg_nav"),
                  F.min("nav").alias("min_nav"), F.max("nav").alias("max_nav")))
 
 
@@ -65,7 +69,7 @@ def transactions_by_state(t: Tables) -> DataFrame:
             .groupBy("state")
             .agg(F.count("*").cast("long").alias("transaction_count"),
                  F.sum("amount_inr").alias("total_amount_inr"),
-                 F.round(F.avg("amount_inr"), 2).alias("avg_transaction_amount"),
+                 exact_mean("amount_inr", 2).alias("avg_transaction_amount"),
                  F.count_distinct("investor_id").cast("long").alias("unique_investors"))
             .orderBy(F.col("total_amount_inr").desc(), "state"))
 
@@ -84,7 +88,7 @@ def lumpsum_vs_sip(t: Tables) -> DataFrame:
             .join(t["dim_fund"].select("fund_id", "scheme_name"), "fund_id")
             .groupBy("scheme_name", "transaction_type")
             .agg(F.count("*").cast("long").alias("count"), F.sum("amount_inr").alias("total_amount_inr"),
-                 F.round(F.avg("amount_inr"), 2).alias("avg_amount_inr"),
+                 exact_mean("amount_inr", 2).alias("avg_amount_inr"),
                  F.count_distinct("investor_id").cast("long").alias("unique_investors")))
 
 
@@ -97,7 +101,7 @@ def kyc_breakdown(t: Tables) -> DataFrame:
             .agg(F.count_distinct("investor_id").cast("long").alias("investor_count"),
                  F.count_distinct("transaction_id").cast("long").alias("transaction_count"),
                  F.sum("amount_inr").alias("total_transacted_inr"),
-                 F.round(F.avg("amount_inr"), 2).alias("avg_transaction_amount")))
+                 exact_mean("amount_inr", 2).alias("avg_transaction_amount")))
 
 
 def fund_performance_ranking(t: Tables) -> DataFrame:
@@ -133,3 +137,68 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "top_funds_by_investors": top_funds_by_investors,
     "monthly_nav_trend": monthly_nav_trend,
 }
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TOP_FUNDS_BY_AUM_SQL = f"""WITH {STAR_SQL_CTES}
+SELECT p.amfi_code, f.scheme_name, f.fund_house, f.category, p.aum_crore, p.expense_ratio_pct
+FROM fact_perf p JOIN dim_fund f USING (amfi_code)
+ORDER BY p.aum_crore DESC NULLS LAST, p.amfi_code LIMIT 5"""
+
+MONTHLY_AVG_NAV_SQL = f"""WITH {STAR_SQL_CTES}
+SELECT n.amfi_code, strftime(n.d, '%Y-%m') AS month, any_value(f.scheme_name) AS scheme_name,
+       {_q.exact_mean('n.nav', 4)} AS avg_nav, min(n.nav) AS min_nav, max(n.nav) AS max_nav
+FROM fact_nav n JOIN dim_fund f USING (amfi_code) GROUP BY 1, 2"""
+
+MONTHLY_NAV_TREND_SQL = f"""WITH {STAR_SQL_CTES}
+SELECT n.amfi_code, any_value(f.scheme_name) AS scheme_name, strftime(n.d, '%Y-%m') AS month,
+       arg_min(n.nav, n.d) AS opening_nav, arg_max(n.nav, n.d) AS closing_nav, min(n.nav) AS min_nav,
+       max(n.nav) AS max_nav
+FROM fact_nav n JOIN dim_fund f USING (amfi_code) GROUP BY n.amfi_code, strftime(n.d, '%Y-%m')"""
+
+SIP_YOY_GROWTH_SQL = f"""WITH {STAR_SQL_CTES},
+yearly AS (
+  SELECT year(transaction_date)::INT AS year,
+         coalesce(sum(amount_inr) FILTER (WHERE transaction_type = 'SIP'), 0)::DOUBLE AS total_sip
+  FROM fact_txn GROUP BY 1)
+SELECT year, total_sip, lag(total_sip) OVER (ORDER BY year) AS prev_year_sip,
+       round((total_sip - lag(total_sip) OVER (ORDER BY year)) * 100
+             / nullif(lag(total_sip) OVER (ORDER BY year), 0), 2) AS yoy_growth_pct
+FROM yearly"""
+
+TRANSACTIONS_BY_STATE_SQL = f"""WITH {STAR_SQL_CTES}
+SELECT i.state, count(*)::BIGINT AS transaction_count, sum(t.amount_inr) AS total_amount_inr,
+       {_q.exact_mean('t.amount_inr', 2)} AS avg_transaction_amount, count(DISTINCT t.investor_id)::BIGINT AS unique_investors
+FROM fact_txn t JOIN dim_investor i USING (investor_id) GROUP BY i.state"""
+
+LOW_EXPENSE_FUNDS_SQL = f"""WITH {STAR_SQL_CTES}
+SELECT p.amfi_code, f.scheme_name, f.fund_house, f.category, p.expense_ratio_pct, p.return_3yr_pct, p.aum_crore
+FROM fact_perf p JOIN dim_fund f USING (amfi_code)
+WHERE p.expense_ratio_pct BETWEEN 0.1 AND 2.5
+ORDER BY p.expense_ratio_pct, p.amfi_code LIMIT 10"""
+
+LUMPSUM_VS_SIP_SQL = f"""WITH {STAR_SQL_CTES}
+SELECT f.scheme_name, t.transaction_type, count(*)::BIGINT AS count, sum(t.amount_inr) AS total_amount_inr,
+       {_q.exact_mean('t.amount_inr', 2)} AS avg_amount_inr, count(DISTINCT t.investor_id)::BIGINT AS unique_investors
+FROM fact_txn t JOIN dim_fund f USING (amfi_code)
+WHERE t.transaction_type IN ('SIP', 'Lumpsum') GROUP BY 1, 2"""
+
+KYC_BREAKDOWN_SQL = f"""WITH {STAR_SQL_CTES}
+SELECT i.kyc_status, count(DISTINCT i.investor_id)::BIGINT AS investor_count,
+       count(DISTINCT t.line_no)::BIGINT AS transaction_count, sum(t.amount_inr) AS total_transacted_inr,
+       {_q.exact_mean('t.amount_inr', 2)} AS avg_transaction_amount
+FROM dim_investor i LEFT JOIN fact_txn t USING (investor_id) GROUP BY i.kyc_status"""
+
+FUND_PERFORMANCE_RANKING_SQL = f"""WITH {STAR_SQL_CTES}
+SELECT p.amfi_code, f.scheme_name, f.fund_house, p.return_1yr_pct, p.return_3yr_pct, p.return_5yr_pct,
+       p.sharpe_ratio, p.aum_crore,
+       row_number() OVER (ORDER BY p.return_3yr_pct DESC, p.amfi_code)::INT AS rank_by_3yr_return
+FROM fact_perf p JOIN dim_fund f USING (amfi_code) WHERE p.return_3yr_pct IS NOT NULL"""
+
+TOP_FUNDS_BY_INVESTORS_SQL = f"""WITH {STAR_SQL_CTES}
+SELECT t.amfi_code, any_value(f.scheme_name) AS scheme_name, any_value(f.fund_house) AS fund_house,
+       count(DISTINCT t.investor_id)::BIGINT AS investor_count, count(*)::BIGINT AS transaction_count,
+       sum(t.amount_inr) AS total_aum_inr
+FROM fact_txn t JOIN dim_fund f USING (amfi_code) GROUP BY t.amfi_code
+ORDER BY investor_count DESC, t.amfi_code LIMIT 10"""

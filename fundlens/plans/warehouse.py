@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.columns import strict_date
+from fundlens.operators.cleaning import NAV_SQL_CTES, PERF_SQL_CTE, TXN_SQL_CTE
 from fundlens.functions.stats import dense_ids
 
 DIM_FUND_COLUMNS = ["fund_id", "amfi_code", "fund_house", "scheme_name", "category", "sub_category", "plan",
@@ -112,3 +113,34 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("table_name"), "row_count")
         out = c if out is None else out.unionByName(c)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Star tables as CTEs keyed by natural keys; surrogate ids whose values are not
+# fixed are replaced by the natural key they stand for.
+
+STAR_SQL_CTES = f"""{NAV_SQL_CTES}, {TXN_SQL_CTE}, {PERF_SQL_CTE},
+dim_fund AS (SELECT * FROM fund_master),
+dim_date AS (
+  SELECT row_number() OVER (ORDER BY d)::BIGINT AS date_id, d FROM (
+    SELECT DISTINCT d FROM (SELECT d FROM merged UNION SELECT transaction_date AS d FROM clean_txn))),
+dim_investor AS (
+  SELECT investor_id, arg_min(state, line_no) AS state, arg_min(kyc_status, line_no) AS kyc_status
+  FROM clean_txn GROUP BY investor_id),
+fact_nav AS (SELECT n.* FROM merged n WHERE n.amfi_code IN (SELECT amfi_code FROM fund_master)),
+fact_txn AS (SELECT t.* FROM clean_txn t WHERE t.amfi_code IN (SELECT amfi_code FROM fund_master)),
+fact_perf AS (SELECT p.* FROM clean_perf p WHERE p.amfi_code IN (SELECT amfi_code FROM fund_master))"""
+
+BUILD_DIM_DATE_SQL = f"""WITH {STAR_SQL_CTES}
+SELECT date_id, d AS date, year(d)::INT AS year, month(d)::INT AS month, day(d)::INT AS day,
+       quarter(d)::INT AS quarter, weekofyear(d)::INT AS week_of_year, dayname(d) AS day_of_week,
+       isodow(d) >= 6 AS is_weekend
+FROM dim_date"""
+
+TABLE_ROW_COUNTS_SQL = f"""WITH {STAR_SQL_CTES}
+SELECT 'dim_fund' AS table_name, count(*)::BIGINT AS row_count FROM dim_fund
+UNION ALL SELECT 'dim_date', count(*)::BIGINT FROM dim_date
+UNION ALL SELECT 'dim_investor', count(*)::BIGINT FROM dim_investor
+UNION ALL SELECT 'fact_nav', count(*)::BIGINT FROM fact_nav
+UNION ALL SELECT 'fact_transactions', count(*)::BIGINT FROM fact_txn
+UNION ALL SELECT 'fact_performance', count(*)::BIGINT FROM fact_perf"""
