@@ -13,8 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.functions import sqltext as _q
 from fundlens.functions.columns import exact_mean, exact_sum
 from fundlens.functions.stats import exact_quantiles, histogram
+from fundlens.operators.cleaning import PERF_SQL_CTE, TXN_SQL_CTE
 
 # Risk appetite -> the supplied risk grades it may be offered.
 APPETITE_GRADES = {"Low": ["Moderate", "Conservative"], "Moderate": ["Moderate"],
@@ -194,3 +196,98 @@ def recommendation_profiles(perf_clean: DataFrame, n: int = 3,
             .select("risk_appetite", F.coalesce("pick_count", F.lit(0)).cast("long").alias("pick_count"),
                     F.col("_top.amfi_code").alias("top_pick_amfi"), F.col("_top.scheme_name").alias("top_pick_name"),
                     "mean_sharpe", "mean_std_dev_ann_pct"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+COHORT_SQL_CTES = f"""{TXN_SQL_CTE},
+cohorts AS (
+  SELECT line_no, investor_id, transaction_date, transaction_type, amfi_code, amount_inr,
+         year(min(transaction_date) OVER (PARTITION BY investor_id))::INT AS cohort_year
+  FROM clean_txn),
+lump AS (SELECT * FROM cohorts WHERE transaction_type = 'Lumpsum'),
+modes AS (
+  SELECT cohort_year, amfi_code FROM (
+    SELECT cohort_year, amfi_code, row_number() OVER (PARTITION BY cohort_year ORDER BY count(*) DESC, amfi_code) AS k
+    FROM lump WHERE amfi_code IS NOT NULL GROUP BY cohort_year, amfi_code) WHERE k = 1),
+summary AS (
+  SELECT l.cohort_year, count(DISTINCT l.investor_id)::BIGINT AS unique_investors,
+         {_q.exact_mean('l.amount_inr', 2)} AS avg_investment_amount,
+         {_q.exact_sum('l.amount_inr', 2)} AS total_invested_inr,
+         count(*)::BIGINT AS investment_transaction_count,
+         coalesce(any_value(m.amfi_code), 'N/A') AS top_fund_amfi,
+         coalesce(any_value(f.scheme_name), 'N/A') AS top_fund_name
+  FROM lump l LEFT JOIN modes m USING (cohort_year) LEFT JOIN fund_master f ON f.amfi_code = m.amfi_code
+  GROUP BY l.cohort_year)"""
+
+ASSIGN_COHORTS_SQL = f"WITH {COHORT_SQL_CTES}\nSELECT * FROM cohorts"
+
+COHORT_SUMMARY_SQL = f"WITH {COHORT_SQL_CTES}\nSELECT * FROM summary"
+
+COHORT_HIGHLIGHTS_SQL = f"""WITH {COHORT_SQL_CTES}
+SELECT (SELECT cohort_year FROM summary ORDER BY total_invested_inr DESC, cohort_year LIMIT 1) AS top_amount_cohort,
+       (SELECT max(total_invested_inr) FROM summary) AS top_amount_total,
+       (SELECT cohort_year FROM summary ORDER BY unique_investors DESC, cohort_year LIMIT 1) AS top_investor_cohort,
+       (SELECT max(unique_investors) FROM summary) AS top_investor_count,
+       (SELECT avg(total_invested_inr) FROM summary) AS mean_cohort_total,
+       (SELECT count(*) FROM summary)::BIGINT AS cohort_count,
+       (SELECT top_fund_amfi FROM summary GROUP BY top_fund_amfi ORDER BY count(*) DESC, top_fund_amfi LIMIT 1)
+         AS modal_top_fund"""
+
+CONTINUITY_SQL_CTES = f"""{TXN_SQL_CTE},
+lump AS (SELECT * FROM clean_txn WHERE transaction_type = 'Lumpsum'),
+gaps AS (
+  SELECT investor_id, amount_inr,
+         date_diff('day', lag(transaction_date) OVER (PARTITION BY investor_id ORDER BY transaction_date, line_no),
+                   transaction_date) AS gap
+  FROM lump),
+continuity AS (
+  SELECT investor_id, count(*)::BIGINT AS investment_transaction_count, avg(gap) AS avg_gap_days,
+         coalesce(max(gap), 0)::INT AS max_gap_days, coalesce(min(gap), 0)::INT AS min_gap_days,
+         CASE WHEN coalesce(max(gap), 0) > 35 THEN 'YES' ELSE 'NO' END AS at_risk_flag,
+         sum(amount_inr) AS total_investment_amount_inr
+  FROM gaps GROUP BY investor_id HAVING count(*) >= 6)"""
+
+INVESTMENT_CONTINUITY_SQL = f"WITH {CONTINUITY_SQL_CTES}\nSELECT * FROM continuity"
+
+CONTINUITY_SUMMARY_SQL = f"""WITH {CONTINUITY_SQL_CTES}
+SELECT count(*)::BIGINT AS investors, count(*) FILTER (WHERE at_risk_flag = 'YES')::BIGINT AS at_risk_count,
+       count(*) FILTER (WHERE at_risk_flag = 'NO')::BIGINT AS safe_count,
+       coalesce(count(*) FILTER (WHERE at_risk_flag = 'YES') * 100.0 / nullif(count(*), 0), 0) AS at_risk_rate_pct,
+       avg(avg_gap_days) AS mean_avg_gap, median(avg_gap_days) AS median_avg_gap,
+       avg(avg_gap_days) FILTER (WHERE at_risk_flag = 'YES') AS at_risk_mean_avg_gap,
+       avg(total_investment_amount_inr) FILTER (WHERE at_risk_flag = 'YES') AS at_risk_mean_amount,
+       CASE WHEN coalesce(count(*) FILTER (WHERE at_risk_flag = 'YES') * 100.0 / nullif(count(*), 0), 0) > 50 THEN 'High'
+            WHEN coalesce(count(*) FILTER (WHERE at_risk_flag = 'YES') * 100.0 / nullif(count(*), 0), 0) > 30
+            THEN 'Moderate' ELSE 'Low' END AS risk_level
+FROM continuity"""
+
+TOP_AT_RISK_INVESTORS_SQL = f"""WITH {CONTINUITY_SQL_CTES}
+SELECT row_number() OVER (ORDER BY max_gap_days DESC, investor_id)::INT AS "position", investor_id,
+       investment_transaction_count, max_gap_days, total_investment_amount_inr
+FROM continuity WHERE at_risk_flag = 'YES' ORDER BY max_gap_days DESC, investor_id LIMIT 10"""
+
+RECOMMEND_FUNDS_SQL = f"""WITH {PERF_SQL_CTE},
+cand AS (
+  SELECT DISTINCT amfi_code, scheme_name, fund_house, category, risk_grade, sharpe_ratio, return_1yr_pct,
+         std_dev_ann_pct, expense_ratio_pct, aum_crore
+  FROM clean_perf WHERE risk_grade IN ('Moderate') AND sharpe_ratio IS NOT NULL)
+SELECT row_number() OVER (ORDER BY sharpe_ratio DESC, amfi_code)::INT AS rank, *
+FROM cand ORDER BY sharpe_ratio DESC, amfi_code LIMIT 3"""
+
+RECOMMENDATION_PROFILES_SQL = f"""WITH {PERF_SQL_CTE},
+grades(risk_appetite, risk_grade) AS (VALUES ('Low', 'Moderate'), ('Low', 'Conservative'), ('Moderate', 'Moderate'),
+                                             ('High', 'High'), ('High', 'Very High')),
+cand AS (
+  SELECT DISTINCT amfi_code, scheme_name, fund_house, category, risk_grade, sharpe_ratio, return_1yr_pct,
+         std_dev_ann_pct, expense_ratio_pct, aum_crore
+  FROM clean_perf WHERE sharpe_ratio IS NOT NULL),
+picks AS (
+  SELECT * FROM (
+    SELECT g.risk_appetite, c.*, row_number() OVER (PARTITION BY g.risk_appetite ORDER BY c.sharpe_ratio DESC, c.amfi_code) AS k
+    FROM cand c JOIN grades g USING (risk_grade)) WHERE k <= 3)
+SELECT a.risk_appetite, count(p.k)::BIGINT AS pick_count, max(p.amfi_code) FILTER (WHERE p.k = 1) AS top_pick_amfi,
+       max(p.scheme_name) FILTER (WHERE p.k = 1) AS top_pick_name, avg(p.sharpe_ratio) AS mean_sharpe,
+       avg(p.std_dev_ann_pct) AS mean_std_dev_ann_pct
+FROM (VALUES ('Low'), ('Moderate'), ('High')) a(risk_appetite) LEFT JOIN picks p USING (risk_appetite)
+GROUP BY a.risk_appetite"""

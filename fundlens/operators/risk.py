@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.stats import histogram
+from fundlens.operators.cleaning import NAV_SQL_CTES, PERF_SQL_CTE
 
 TRADING_DAYS = 252
 ROLLING_WINDOW = 90
@@ -231,3 +232,138 @@ def top_sector_frequency(hhi: DataFrame, n: int = 10, category: str = "Equity")
 def hhi_histogram(hhi: DataFrame, bins: int = 20, category: str = "Equity") -> DataFrame:
     """Equal-width histogram of a category's Herfindahl indices."""
     return histogram(hhi.filter(F.col("category") == category), "hhi_index", bins)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The shared grid is built literally here (every fund on every date), as an
+# independent statement of what ``aligned_returns`` keeps.
+
+ALIGNED_SQL_CTES = f"""{NAV_SQL_CTES}, {PERF_SQL_CTE},
+grid AS (SELECT DISTINCT d FROM merged),
+funds AS (SELECT DISTINCT amfi_code FROM merged),
+panel AS (
+  SELECT f.amfi_code, g.d, n.nav FROM funds f CROSS JOIN grid g
+  LEFT JOIN merged n ON n.amfi_code = f.amfi_code AND n.d = g.d),
+padded AS (
+  SELECT amfi_code, d, last_value(nav IGNORE NULLS) OVER (
+    PARTITION BY amfi_code ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS v FROM panel),
+grid_rets AS (SELECT amfi_code, d, v / lag(v) OVER (PARTITION BY amfi_code ORDER BY d) - 1 AS r FROM padded),
+kept AS (SELECT d FROM grid_rets GROUP BY d HAVING count(r) = (SELECT count(*) FROM funds)),
+aligned AS (SELECT amfi_code, d, r FROM grid_rets WHERE d IN (SELECT d FROM kept)),
+var_stats AS (
+  SELECT amfi_code, quantile_cont(r, 0.05) AS v, avg(r) AS m, stddev_samp(r) AS s FROM aligned GROUP BY amfi_code),
+var_tail AS (
+  SELECT a.amfi_code, avg(a.r) AS cv FROM aligned a JOIN var_stats v USING (amfi_code) WHERE a.r <= v.v
+  GROUP BY a.amfi_code),
+supplied AS (
+  SELECT amfi_code, max(sharpe_ratio) AS sharpe_ratio, max(max_drawdown_pct) AS max_drawdown_pct,
+         max(aum_crore) AS aum_crore FROM clean_perf GROUP BY amfi_code),
+var AS (
+  SELECT v.amfi_code, m.scheme_name, m.fund_house, m.category, m.risk_category AS risk_grade,
+         v.m * 100 AS returns_mean_daily_pct, v.s * 100 AS returns_std_daily_pct, v.v * 100 AS var_95_pct,
+         t.cv * 100 AS cvar_95_pct, p.sharpe_ratio, p.max_drawdown_pct
+  FROM var_stats v JOIN var_tail t USING (amfi_code) LEFT JOIN fund_master m USING (amfi_code)
+  LEFT JOIN supplied p USING (amfi_code))"""
+
+ALIGNED_RETURNS_SQL = f"WITH {ALIGNED_SQL_CTES}\nSELECT amfi_code, d AS date, r AS return FROM aligned"
+
+VAR_CVAR_SQL = f"WITH {ALIGNED_SQL_CTES}\nSELECT * FROM var"
+
+VAR_SUMMARY_SQL = f"""WITH {ALIGNED_SQL_CTES}
+SELECT risk_grade, grouping(risk_grade) = 1 AS is_total, count(*)::BIGINT AS fund_count,
+       avg(var_95_pct) AS mean_var_95_pct, avg(cvar_95_pct) AS mean_cvar_95_pct, min(var_95_pct) AS worst_var_95_pct
+FROM var GROUP BY ROLLUP (risk_grade)"""
+
+RISKIEST_FUNDS_SQL = f"""WITH {ALIGNED_SQL_CTES}
+SELECT row_number() OVER (ORDER BY var_95_pct, amfi_code)::INT AS "position", amfi_code, scheme_name, risk_grade,
+       var_95_pct, cvar_95_pct
+FROM var ORDER BY var_95_pct, amfi_code LIMIT 5"""
+
+ROLLING_SQL_CTES = f"""{ALIGNED_SQL_CTES},
+chosen AS (
+  SELECT amfi_code FROM supplied WHERE amfi_code IN (SELECT amfi_code FROM aligned)
+  ORDER BY aum_crore DESC NULLS LAST, amfi_code LIMIT 5),
+rolled AS (
+  SELECT amfi_code, d,
+         CASE WHEN count(r) OVER w >= {ROLLING_WINDOW} AND stddev_samp(r) OVER w <> 0
+              THEN avg(r) OVER w / stddev_samp(r) OVER w * sqrt({TRADING_DAYS}) END AS rs
+  FROM aligned WHERE amfi_code IN (SELECT amfi_code FROM chosen)
+  WINDOW w AS (PARTITION BY amfi_code ORDER BY d ROWS BETWEEN {ROLLING_WINDOW - 1} PRECEDING AND CURRENT ROW)),
+complete AS (SELECT d FROM rolled GROUP BY d HAVING count(rs) = (SELECT count(*) FROM chosen)),
+rolling AS (
+  SELECT r.amfi_code, m.scheme_name, r.d, r.rs FROM rolled r LEFT JOIN fund_master m USING (amfi_code)
+  WHERE r.d IN (SELECT d FROM complete))"""
+
+ROLLING_SHARPE_SQL = f"""WITH {ROLLING_SQL_CTES}
+SELECT amfi_code, scheme_name, d AS date, rs AS rolling_sharpe FROM rolling"""
+
+ROLLING_SHARPE_STATS_SQL = f"""WITH {ROLLING_SQL_CTES},
+latest AS (SELECT DISTINCT d FROM rolling ORDER BY d DESC LIMIT 252)
+SELECT amfi_code, count(rs)::BIGINT AS count, round(avg(rs), 3) AS mean, round(stddev_samp(rs), 3) AS std,
+       round(min(rs), 3) AS min, round(quantile_cont(rs, 0.25), 3) AS p25, round(quantile_cont(rs, 0.5), 3) AS p50,
+       round(quantile_cont(rs, 0.75), 3) AS p75, round(max(rs), 3) AS max
+FROM rolling WHERE d IN (SELECT d FROM latest) GROUP BY amfi_code"""
+
+HHI_SQL_CTES = f"""{PERF_SQL_CTE},
+latest_rows AS (
+  SELECT * FROM portfolio_holdings
+  WHERE portfolio_date = (SELECT max(portfolio_date) FROM portfolio_holdings)
+    AND amfi_code IN (SELECT amfi_code FROM fund_master)),
+per_fund AS (
+  SELECT amfi_code, sum(coalesce(weight_pct, 0)) AS sw, sum(coalesce(weight_pct, 0) ^ 2) AS sww, count(*) AS n
+  FROM latest_rows GROUP BY amfi_code),
+top_rows AS (
+  SELECT amfi_code, sector, weight_pct FROM (
+    SELECT *, row_number() OVER (PARTITION BY amfi_code ORDER BY weight_pct DESC, stock_symbol) AS k
+    FROM latest_rows WHERE weight_pct IS NOT NULL) WHERE k = 1),
+hhi AS (
+  SELECT p.amfi_code, m.scheme_name, m.fund_house, m.category, m.sub_category,
+         CASE WHEN sw <> 0 THEN sww / (sw * sw) END AS hhi_index, p.n AS holding_count,
+         t.sector AS top_sector, t.weight_pct AS top_sector_weight_pct, s.sharpe_ratio
+  FROM per_fund p JOIN fund_master m USING (amfi_code) LEFT JOIN top_rows t USING (amfi_code)
+  LEFT JOIN (SELECT amfi_code, max(sharpe_ratio) AS sharpe_ratio FROM clean_perf GROUP BY amfi_code) s USING (amfi_code)),
+hhi_levels AS (
+  SELECT *, CASE WHEN hhi_index < 0.15 THEN 'Low (Diversified)' WHEN hhi_index < 0.25 THEN 'Moderate'
+                 WHEN hhi_index IS NOT NULL THEN 'High (Concentrated)' END AS concentration_level
+  FROM hhi)"""
+
+PORTFOLIO_HHI_SQL = f"""WITH {HHI_SQL_CTES}
+SELECT amfi_code, scheme_name, fund_house, category, sub_category, hhi_index, concentration_level,
+       holding_count::BIGINT AS holding_count, top_sector, top_sector_weight_pct, sharpe_ratio
+FROM hhi_levels"""
+
+HHI_EXTREMES_SQL = f"""WITH {HHI_SQL_CTES},
+eq AS (SELECT * FROM hhi_levels WHERE category = 'Equity' AND hhi_index IS NOT NULL)
+SELECT * FROM (
+  SELECT 'most_concentrated' AS list, row_number() OVER (ORDER BY hhi_index DESC, amfi_code)::INT AS "position",
+         amfi_code, scheme_name, hhi_index, concentration_level, top_sector, holding_count::BIGINT AS holding_count
+  FROM eq) WHERE "position" <= 10
+UNION ALL
+SELECT * FROM (
+  SELECT 'most_diversified' AS list, row_number() OVER (ORDER BY hhi_index, amfi_code)::INT AS "position",
+         amfi_code, scheme_name, hhi_index, concentration_level, top_sector, holding_count::BIGINT AS holding_count
+  FROM eq) WHERE "position" <= 10"""
+
+CONCENTRATION_SUMMARY_SQL = f"""WITH {HHI_SQL_CTES},
+per AS (
+  SELECT concentration_level, count(*)::BIGINT AS fund_count,
+         count(*) FILTER (WHERE category = 'Equity')::BIGINT AS equity_fund_count,
+         avg(hhi_index) FILTER (WHERE category = 'Equity') AS equity_mean_hhi,
+         avg(sharpe_ratio) FILTER (WHERE category = 'Equity') AS equity_mean_sharpe
+  FROM hhi_levels WHERE concentration_level IS NOT NULL GROUP BY concentration_level)
+SELECT *, (SELECT max(equity_mean_sharpe) FROM per WHERE concentration_level = 'High (Concentrated)')
+          - (SELECT max(equity_mean_sharpe) FROM per WHERE concentration_level = 'Low (Diversified)') AS sharpe_gap
+FROM per"""
+
+TOP_SECTOR_FREQUENCY_SQL = f"""WITH {HHI_SQL_CTES},
+counts AS (SELECT top_sector, count(*) AS c FROM hhi_levels WHERE top_sector IS NOT NULL GROUP BY 1),
+eq_counts AS (
+  SELECT top_sector, count(*) AS c FROM hhi_levels WHERE top_sector IS NOT NULL AND category = 'Equity' GROUP BY 1)
+SELECT * FROM (
+  SELECT 'all' AS scope, row_number() OVER (ORDER BY c DESC, top_sector)::INT AS "position", top_sector,
+         c::BIGINT AS fund_count FROM counts) WHERE "position" <= 10
+UNION ALL
+SELECT * FROM (
+  SELECT 'equity' AS scope, row_number() OVER (ORDER BY c DESC, top_sector)::INT AS "position", top_sector,
+         c::BIGINT AS fund_count FROM eq_counts)
+WHERE "position" <= 1"""

@@ -125,8 +125,8 @@ dim_date AS (
   SELECT row_number() OVER (ORDER BY d)::BIGINT AS date_id, d FROM (
     SELECT DISTINCT d FROM (SELECT d FROM merged UNION SELECT transaction_date AS d FROM clean_txn))),
 dim_investor AS (
-  SELECT investor_id, arg_min(state, line_no) AS state, arg_min(kyc_status, line_no) AS kyc_status
-  FROM clean_txn GROUP BY investor_id),
+  SELECT investor_id, state, kyc_status FROM (
+    SELECT *, row_number() OVER (PARTITION BY investor_id ORDER BY line_no) AS k FROM clean_txn) WHERE k = 1),
 fact_nav AS (SELECT n.* FROM merged n WHERE n.amfi_code IN (SELECT amfi_code FROM fund_master)),
 fact_txn AS (SELECT t.* FROM clean_txn t WHERE t.amfi_code IN (SELECT amfi_code FROM fund_master)),
 fact_perf AS (SELECT p.* FROM clean_perf p WHERE p.amfi_code IN (SELECT amfi_code FROM fund_master))"""
