@@ -62,3 +62,19 @@ def exact_sum(x: str, digits: int) -> str:
     s = f"sum(CAST(CAST({x} AS DECIMAL(30,8)) * 100000000 AS HUGEINT))"
     k = 10 ** (8 - digits)
     return f"(CAST((2 * {s} + {k}) // (2 * {k}) AS DOUBLE) / {10 ** digits})"
+
+
+def histogram(values_sql: str, bins: int) -> str:
+    """Equal-width histogram over ``values_sql`` (a query with one column x), empty bins included."""
+    w = f"((hi - lo) / {bins})"
+    return f"""hv AS ({values_sql}),
+hb AS (SELECT min(x) AS lo, max(x) AS hi FROM hv WHERE x IS NOT NULL),
+hc AS (
+  SELECT CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((x - lo) / {w}) AS INT) + 1, {bins}) END AS bin,
+         count(*) AS c
+  FROM hv, hb WHERE x IS NOT NULL GROUP BY 1),
+hist AS (
+  SELECT CAST(g.range + 1 AS INT) AS bin, lo + g.range * {w} AS bin_start,
+         CASE WHEN g.range + 1 = {bins} THEN hi ELSE lo + (g.range + 1) * {w} END AS bin_end,
+         CAST(coalesce(hc.c, 0) AS BIGINT) AS count
+  FROM range({bins}) g CROSS JOIN hb LEFT JOIN hc ON hc.bin = g.range + 1 WHERE hb.lo IS NOT NULL)"""

@@ -8,8 +8,10 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.functions import sqltext as _q
 from fundlens.functions.columns import month_start
 from fundlens.functions.stats import exact_quantiles
+from fundlens.operators.cleaning import NAV_SQL_CTES, TXN_SQL_CTE
 
 AUM_YEARS = (2022, 2023, 2024, 2025)
 CHART_START, CHART_END = "2022-01-01", "2026-12-31"
@@ -185,3 +187,119 @@ def rolling_nav(trend: DataFrame, n: int = 5, window: int = 30) -> DataFrame:
     vals = _grid_values(trend, codes)
     return vals.select("amfi_code", "date",
                        F.when(F.count("nav").over(w) == window, F.avg("nav").over(w)).alias("rolling_nav_30"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+READ_DATASET_SQL = f"""
+SELECT {_q.month_start('month')} AS month_date, month, sip_inflow_crore, active_sip_accounts_crore,
+       new_sip_accounts_lakh, sip_aum_lakh_crore
+FROM monthly_sip_inflows"""
+
+TREND_SQL_CTES = f"""{NAV_SQL_CTES},
+in_range AS (
+  SELECT n.amfi_code, m.scheme_name, n.d, n.nav FROM merged n JOIN fund_master m USING (amfi_code)
+  WHERE m.scheme_name IS NOT NULL AND n.d BETWEEN DATE '{CHART_START}' AND DATE '{CHART_END}'),
+kept AS (SELECT DISTINCT amfi_code FROM in_range ORDER BY amfi_code LIMIT 40),
+trend AS (SELECT * FROM in_range WHERE amfi_code IN (SELECT amfi_code FROM kept))"""
+
+NAV_TREND_SQL = f"WITH {TREND_SQL_CTES}\nSELECT amfi_code, scheme_name, d AS date, nav FROM trend"
+
+ROLLING_NAV_SQL = f"""WITH {TREND_SQL_CTES},
+five AS (SELECT DISTINCT amfi_code FROM trend ORDER BY amfi_code LIMIT 5),
+rows5 AS (SELECT * FROM trend WHERE amfi_code IN (SELECT amfi_code FROM five)),
+grid AS (SELECT DISTINCT d FROM rows5),
+panel AS (
+  SELECT f.amfi_code, g.d, r.nav FROM five f CROSS JOIN grid g
+  LEFT JOIN rows5 r ON r.amfi_code = f.amfi_code AND r.d = g.d)
+SELECT amfi_code, d AS date,
+       CASE WHEN count(nav) OVER w = 30 THEN avg(nav) OVER w END AS rolling_nav_30
+FROM panel WINDOW w AS (PARTITION BY amfi_code ORDER BY d ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""
+
+AUM_SQL_CTES = """
+aum_years AS (
+  SELECT fund_house,
+         coalesce(sum(aum_crore) FILTER (WHERE year(date) = 2022), 0) AS aum_2022,
+         coalesce(sum(aum_crore) FILTER (WHERE year(date) = 2023), 0) AS aum_2023,
+         coalesce(sum(aum_crore) FILTER (WHERE year(date) = 2024), 0) AS aum_2024,
+         coalesce(sum(aum_crore) FILTER (WHERE year(date) = 2025), 0) AS aum_2025
+  FROM aum_by_fund_house WHERE year(date) BETWEEN 2022 AND 2025 GROUP BY fund_house
+  ORDER BY aum_2022 DESC, fund_house LIMIT 30)"""
+
+AUM_BY_HOUSE_YEAR_SQL = f"WITH {AUM_SQL_CTES}\nSELECT * FROM aum_years"
+
+TOP_FUND_HOUSES_SQL = f"""WITH {AUM_SQL_CTES},
+top10 AS (
+  SELECT fund_house, aum_2022 + aum_2023 + aum_2024 + aum_2025 AS total_aum FROM aum_years
+  ORDER BY total_aum DESC, fund_house LIMIT 10)
+SELECT fund_house, total_aum, total_aum / sum(total_aum) OVER () * 100 AS share_pct FROM top10"""
+
+SIP_TRENDS_SQL = f"""WITH rows AS (
+  SELECT {_q.month_start('month')} AS month_date, sip_inflow_crore, active_sip_accounts_crore,
+         new_sip_accounts_lakh, sip_aum_lakh_crore FROM monthly_sip_inflows),
+ranged AS (SELECT * FROM rows WHERE month_date BETWEEN DATE '2022-01-01' AND DATE '2025-12-01')
+SELECT *, coalesce(month_date = (SELECT month_date FROM ranged WHERE sip_inflow_crore IS NOT NULL
+                                 ORDER BY sip_inflow_crore DESC, month_date LIMIT 1), false) AS is_peak
+FROM ranged"""
+
+CATEGORY_INFLOW_MATRIX_SQL = """
+SELECT c.category, m.month, coalesce(sum(i.net_inflow_crore), 0)::DOUBLE AS net_inflow_crore
+FROM (SELECT DISTINCT category FROM category_inflows) c CROSS JOIN (SELECT DISTINCT month FROM category_inflows) m
+LEFT JOIN category_inflows i ON i.category = c.category AND i.month = m.month
+GROUP BY c.category, m.month"""
+
+DEMOGRAPHIC_SHARES_SQL = f"""WITH {TXN_SQL_CTE},
+dims AS (
+  SELECT 'age_group' AS dimension, age_group AS value FROM clean_txn WHERE age_group IS NOT NULL
+  UNION ALL SELECT 'gender', coalesce(gender, 'Unknown') FROM clean_txn
+  UNION ALL SELECT 'city_tier', coalesce(city_tier, 'Unknown') FROM clean_txn)
+SELECT dimension, value, count(*)::BIGINT AS n,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY dimension) AS pct
+FROM dims GROUP BY dimension, value"""
+
+SIP_AMOUNT_BY_AGE_SQL = f"""WITH {TXN_SQL_CTE},
+sip AS (SELECT age_group, amount_inr AS a FROM clean_txn WHERE transaction_type = 'SIP' AND age_group IS NOT NULL),
+q AS (
+  SELECT age_group, count(*) AS count, quantile_cont(a, 0.25) AS q1, quantile_cont(a, 0.5) AS median,
+         quantile_cont(a, 0.75) AS q3 FROM sip GROUP BY age_group)
+SELECT q.age_group, q.count::BIGINT AS count, q.q1, q.median, q.q3,
+       min(s.a) FILTER (WHERE s.a >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       max(s.a) FILTER (WHERE s.a <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       count(*) FILTER (WHERE s.a < q.q1 - 1.5 * (q.q3 - q.q1) OR s.a > q.q3 + 1.5 * (q.q3 - q.q1))::BIGINT
+         AS outlier_count
+FROM q JOIN sip s USING (age_group) GROUP BY q.age_group, q.count, q.q1, q.median, q.q3"""
+
+SIP_BY_STATE_SQL = f"""WITH {TXN_SQL_CTE}
+SELECT state, sum(amount_inr) AS sip_amount_inr FROM clean_txn
+WHERE transaction_type = 'SIP' AND state IS NOT NULL GROUP BY state ORDER BY sip_amount_inr DESC, state LIMIT 30"""
+
+FOLIO_GROWTH_SQL = f"""WITH rows AS (
+  SELECT {_q.month_start('month')} AS month_date, total_folios_crore FROM industry_folio_count),
+ranged AS (SELECT * FROM rows WHERE month_date BETWEEN DATE '2022-01-01' AND DATE '2025-12-01')
+SELECT month_date, total_folios_crore,
+       (SELECT arg_min(total_folios_crore, month_date) FROM ranged) AS first_total,
+       (SELECT arg_max(total_folios_crore, month_date) FROM ranged) AS last_total
+FROM ranged"""
+
+SECTOR_ALLOCATION_SQL = """
+SELECT sector, sum(weight_pct) AS total_weight_pct, sum(weight_pct) * 100 / sum(sum(weight_pct)) OVER () AS share_pct
+FROM portfolio_holdings WHERE sector IS NOT NULL GROUP BY sector"""
+
+RETURN_CORRELATION_SQL = f"""WITH {TREND_SQL_CTES},
+ten AS (SELECT DISTINCT amfi_code FROM trend ORDER BY amfi_code LIMIT 10),
+rows10 AS (SELECT * FROM trend WHERE amfi_code IN (SELECT amfi_code FROM ten)),
+grid AS (SELECT DISTINCT d FROM rows10),
+panel AS (
+  SELECT t.amfi_code, g.d, r.nav FROM ten t CROSS JOIN grid g
+  LEFT JOIN rows10 r ON r.amfi_code = t.amfi_code AND r.d = g.d),
+padded AS (
+  SELECT amfi_code, d, last_value(nav IGNORE NULLS) OVER (
+    PARTITION BY amfi_code ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS v FROM panel),
+rets AS (SELECT amfi_code, d, v / lag(v) OVER (PARTITION BY amfi_code ORDER BY d) - 1 AS r FROM padded),
+complete AS (SELECT d FROM rets GROUP BY d HAVING count(r) = (SELECT count(*) FROM ten)),
+used AS (SELECT * FROM rets WHERE d IN (SELECT d FROM complete))
+SELECT a.amfi_code AS fund_a, b.amfi_code AS fund_b,
+       CASE WHEN a.amfi_code = b.amfi_code AND covar_samp(a.r, b.r) / nullif(stddev_samp(a.r) * stddev_samp(b.r), 0)
+                 IS NOT NULL THEN 1.0
+            ELSE covar_samp(a.r, b.r) / nullif(stddev_samp(a.r) * stddev_samp(b.r), 0) END AS corr
+FROM used a JOIN used b USING (d) GROUP BY a.amfi_code, b.amfi_code"""

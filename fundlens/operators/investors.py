@@ -291,3 +291,6 @@ SELECT a.risk_appetite, count(p.k)::BIGINT AS pick_count, max(p.amfi_code) FILTE
        avg(p.std_dev_ann_pct) AS mean_std_dev_ann_pct
 FROM (VALUES ('Low'), ('Moderate'), ('High')) a(risk_appetite) LEFT JOIN picks p USING (risk_appetite)
 GROUP BY a.risk_appetite"""
+
+GAP_HISTOGRAM_SQL = f"""WITH {CONTINUITY_SQL_CTES}, {_q.histogram("SELECT avg_gap_days AS x FROM continuity", 30)}
+SELECT * FROM hist"""

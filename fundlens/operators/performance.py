@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.stats import exact_quantiles, histogram, t_test_p_value
+from fundlens.functions import sqltext as _q
 from fundlens.operators.cleaning import NAV_SQL_CTES
 
 # Annual risk-free rate and trading days per year used for annualisation.
@@ -502,3 +503,6 @@ SELECT count(r)::BIGINT AS count, round(avg(r), 6) AS mean, round(stddev_samp(r)
        round(quantile_cont(r, 0.75), 6) AS p75, round(quantile_cont(r, 0.95), 6) AS p95,
        round(quantile_cont(r, 0.99), 6) AS p99
 FROM returns WHERE r IS NOT NULL"""
+
+RETURN_HISTOGRAM_SQL = f"""WITH {RETURNS_SQL_CTES}, {_q.histogram("SELECT r AS x FROM returns", 120)}
+SELECT * FROM hist"""

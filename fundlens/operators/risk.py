@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.functions import sqltext as _q
 from fundlens.functions.stats import histogram
 from fundlens.operators.cleaning import NAV_SQL_CTES, PERF_SQL_CTE
 
@@ -367,3 +368,7 @@ SELECT * FROM (
   SELECT 'equity' AS scope, row_number() OVER (ORDER BY c DESC, top_sector)::INT AS "position", top_sector,
          c::BIGINT AS fund_count FROM eq_counts)
 WHERE "position" <= 1"""
+
+HHI_HISTOGRAM_SQL = f"""WITH {HHI_SQL_CTES},
+{_q.histogram("SELECT hhi_index AS x FROM hhi_levels WHERE category = 'Equity'", 20)}
+SELECT * FROM hist"""
