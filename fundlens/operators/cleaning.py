@@ -391,3 +391,32 @@ UNION ALL SELECT 'txn_fund_ref', count(*)::BIGINT FROM clean_txn
 UNION ALL SELECT 'amount_positive', count(*) FILTER (WHERE amount_inr IS NULL OR amount_inr <= 0)::BIGINT FROM clean_txn
 UNION ALL SELECT 'perf_fund_ref', count(*)::BIGINT FROM clean_perf WHERE amfi_code NOT IN (SELECT amfi_code FROM codes)
 UNION ALL SELECT 'perf_fund_unique', (count(*) - count(DISTINCT amfi_code))::BIGINT FROM clean_perf"""
+
+CLEANING_AUDIT_SQL = f"""WITH {MAIN_NAV_SQL_CTES}, {PERF_SQL_CTE},
+nav_tags AS (
+  SELECT CASE WHEN l.d IS NULL THEN 'bad_date' WHEN f.nav IS NULL THEN 'unfilled_nav'
+              WHEN f.rn <> 1 THEN 'duplicate' WHEN f.nav <= 0 THEN 'nav_not_positive' END AS rule
+  FROM main_lines l LEFT JOIN (
+    SELECT line_no, nav, row_number() OVER (PARTITION BY amfi_code, d ORDER BY line_no) AS rn FROM main_filled) f
+  USING (line_no)),
+txn_tags AS (
+  SELECT CASE WHEN {_q.canonical_type('transaction_type')} IS NULL THEN 'bad_type'
+              WHEN coalesce(amount_inr <= 0, true) THEN 'bad_amount'
+              WHEN {_q.strict_date('transaction_date')} IS NULL THEN 'bad_date'
+              WHEN coalesce({_q.strip('kyc_status')} NOT IN ('Verified', 'Pending', 'Rejected'), true)
+              THEN 'kyc_defaulted' END AS rule
+  FROM investor_transactions),
+rules(dataset, rule) AS (VALUES ('nav', 'bad_date'), ('nav', 'unfilled_nav'), ('nav', 'duplicate'),
+  ('nav', 'nav_not_positive'), ('transactions', 'bad_type'), ('transactions', 'bad_amount'),
+  ('transactions', 'bad_date'), ('transactions', 'kyc_defaulted'))
+SELECT r.dataset, r.rule,
+       CAST(CASE WHEN r.dataset = 'nav' THEN (SELECT count(*) FROM nav_tags t WHERE t.rule = r.rule)
+                 ELSE (SELECT count(*) FROM txn_tags t WHERE t.rule = r.rule) END AS BIGINT) AS rows,
+       CAST(NULL AS DOUBLE) AS value
+FROM rules r
+UNION ALL SELECT 'performance', 'return_missing', count(*) FILTER (WHERE return_missing)::BIGINT, NULL FROM clean_perf
+UNION ALL SELECT 'performance', 'return_extreme', count(*) FILTER (WHERE return_extreme)::BIGINT, NULL FROM clean_perf
+UNION ALL SELECT 'performance', 'expense_out_of_range', count(*) FILTER (WHERE expense_out_of_range)::BIGINT, NULL
+  FROM clean_perf
+UNION ALL SELECT 'performance', 'expense_min', NULL, min(expense_ratio_pct) FROM clean_perf
+UNION ALL SELECT 'performance', 'expense_max', NULL, max(expense_ratio_pct) FROM clean_perf"""

@@ -506,3 +506,26 @@ FROM returns WHERE r IS NOT NULL"""
 
 RETURN_HISTOGRAM_SQL = f"""WITH {RETURNS_SQL_CTES}, {_q.histogram("SELECT r AS x FROM returns", 120)}
 SELECT * FROM hist"""
+
+PERFORMANCE_REPORTS_SQL = FUND_SCORECARD_SQL
+
+CUMULATIVE_RETURNS_SQL = f"""WITH {FUND_SCORECARD_SQL_CTES},
+top5 AS (SELECT amfi_code, scheme_name FROM card ORDER BY fund_score DESC NULLS LAST, amfi_code LIMIT 5),
+start_day AS (SELECT max(d) - INTERVAL 3 YEAR AS s FROM returns),
+fund_rows AS (
+  SELECT r.amfi_code AS series, 'fund' AS kind,
+         CASE WHEN length(t.scheme_name) > 30 THEN left(t.scheme_name, 27) || '...' ELSE t.scheme_name END AS label,
+         r.d, r.r
+  FROM returns r JOIN top5 t USING (amfi_code) WHERE r.d >= (SELECT s FROM start_day)),
+idx AS (
+  SELECT index_name, date AS d, max(close_value) AS c FROM benchmark_indices
+  WHERE index_name IN ('NIFTY50', 'NIFTY100') AND close_value IS NOT NULL AND date >= (SELECT s FROM start_day)
+  GROUP BY 1, 2),
+idx_rows AS (
+  SELECT index_name AS series, 'index' AS kind, index_name AS label, d,
+         c / lag(c) OVER (PARTITION BY index_name ORDER BY d) - 1 AS r FROM idx),
+both_rows AS (SELECT * FROM fund_rows UNION ALL SELECT * FROM idx_rows)
+SELECT series, kind, label, d AS date,
+       CASE WHEN r IS NOT NULL THEN exp(sum(ln(1 + r)) OVER (PARTITION BY series ORDER BY d
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) - 1 END AS cum_return
+FROM both_rows"""

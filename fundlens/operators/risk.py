@@ -372,3 +372,5 @@ WHERE "position" <= 1"""
 HHI_HISTOGRAM_SQL = f"""WITH {HHI_SQL_CTES},
 {_q.histogram("SELECT hhi_index AS x FROM hhi_levels WHERE category = 'Equity'", 20)}
 SELECT * FROM hist"""
+
+ADVANCED_ANALYTICS_REPORTS_SQL = VAR_CVAR_SQL

@@ -202,3 +202,8 @@ SELECT t.amfi_code, any_value(f.scheme_name) AS scheme_name, any_value(f.fund_ho
        sum(t.amount_inr) AS total_aum_inr
 FROM fact_txn t JOIN dim_fund f USING (amfi_code) GROUP BY t.amfi_code
 ORDER BY investor_count DESC, t.amfi_code LIMIT 10"""
+
+_REPORT_SQL = {name: globals()[f"{name.upper()}_SQL"] for name in REPORTS}
+EXPORT_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, 'ok' AS status, (SELECT count(*) FROM ({sql}))::BIGINT AS row_count"
+    for name, sql in _REPORT_SQL.items())

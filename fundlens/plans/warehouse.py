@@ -144,3 +144,18 @@ UNION ALL SELECT 'dim_investor', count(*)::BIGINT FROM dim_investor
 UNION ALL SELECT 'fact_nav', count(*)::BIGINT FROM fact_nav
 UNION ALL SELECT 'fact_transactions', count(*)::BIGINT FROM fact_txn
 UNION ALL SELECT 'fact_performance', count(*)::BIGINT FROM fact_perf"""
+
+WRITE_WAREHOUSE_SQL = TABLE_ROW_COUNTS_SQL
+RUN_ETL_SQL = TABLE_ROW_COUNTS_SQL
+
+WRITE_PROCESSED_SQL = f"""WITH {NAV_SQL_CTES}, {TXN_SQL_CTE}, {PERF_SQL_CTE}
+SELECT 'nav_history' AS dataset, count(*)::BIGINT AS row_count FROM merged
+UNION ALL SELECT 'investor_transactions', count(*)::BIGINT FROM clean_txn
+UNION ALL SELECT 'scheme_performance', count(*)::BIGINT FROM clean_perf
+UNION ALL SELECT 'fund_master', count(*)::BIGINT FROM fund_master
+UNION ALL SELECT 'aum_by_fund_house', count(*)::BIGINT FROM aum_by_fund_house
+UNION ALL SELECT 'monthly_sip_inflows', count(*)::BIGINT FROM monthly_sip_inflows
+UNION ALL SELECT 'category_inflows', count(*)::BIGINT FROM category_inflows
+UNION ALL SELECT 'industry_folio_count', count(*)::BIGINT FROM industry_folio_count
+UNION ALL SELECT 'portfolio_holdings', count(*)::BIGINT FROM portfolio_holdings
+UNION ALL SELECT 'benchmark_indices', count(*)::BIGINT FROM benchmark_indices"""
