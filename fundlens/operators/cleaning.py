@@ -17,8 +17,6 @@ from fundlens.functions.columns import (KYC_STATES, canonical_kyc, canonical_typ
 
 MAIN_NAV_FILE = "nav_history.csv"
 PER_FUND_NAV_FILE_RE = r"^nav_history_(\d+)\.csv$"
-# Source priority when a fund and date appear in both: per-fund files first.
-PER_FUND_PRIORITY, MAIN_PRIORITY = 0, 1
 # Valid range of a supplied expense ratio, in percent, and of a supplied return.
 EXPENSE_RANGE = (0.1, 2.5)
 RETURN_LIMIT = 100.0
@@ -61,11 +59,11 @@ def forward_fill(parsed: DataFrame) -> DataFrame:
     carry from earlier days comes from a window over one row per (fund, date),
     the carry within a day from a window over that day's lines.
     """
-    daily = parsed.groupBy("amfi_code", "date").agg(
-        F.max(F.when(F.col("nav").isNotNull(), F.struct("line_no", "nav"))).alias("last_valid"))
+    valid_line = F.when(F.col("nav").isNotNull(), F.col("line_no"))
+    daily = parsed.groupBy("amfi_code", "date").agg(F.max_by("nav", valid_line).alias("last_valid"))
     w_days = Window.partitionBy("amfi_code").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     carry = daily.select("amfi_code", "date",
-                         F.last("last_valid.nav", ignorenulls=True).over(w_days).alias("carry_in"))
+                         F.last("last_valid", ignorenulls=True).over(w_days).alias("carry_in"))
     w_day = (Window.partitionBy("amfi_code", "date").orderBy("line_no")
              .rowsBetween(Window.unboundedPreceding, 0))
     return (parsed.join(carry, ["amfi_code", "date"], "left")
@@ -75,46 +73,90 @@ def forward_fill(parsed: DataFrame) -> DataFrame:
 
 def dedupe_by_key(parsed: DataFrame, keep: str = "first") -> DataFrame:
     """One row per (amfi_code, date): the smallest line_no (``keep='first'``) or largest."""
-    pick = F.min if keep == "first" else F.max
-    return (parsed.groupBy("amfi_code", "date")
-            .agg(pick(F.struct("line_no", "nav")).alias("k"))
-            .select("amfi_code", "date", "k.line_no", "k.nav"))
+    if keep == "first":
+        aggs = [F.min("line_no").alias("line_no"), F.min_by("nav", "line_no").alias("nav")]
+    else:
+        aggs = [F.max("line_no").alias("line_no"), F.max_by("nav", "line_no").alias("nav")]
+    return parsed.groupBy("amfi_code", "date").agg(*aggs).select("amfi_code", "date", "line_no", "nav")
+
+
+def _by_fund_daily(rows: DataFrame, *aggs) -> DataFrame:
+    """Rows hashed by fund once, then reduced to one row per (fund, date).
+
+    Hashing on the fund alone also satisfies the (fund, date) aggregation and
+    the per-fund windows that follow, so the whole clean runs on one shuffle
+    and its output stays partitioned by fund for the metrics downstream.
+    """
+    return rows.repartition("amfi_code").groupBy("amfi_code", "date").agg(*aggs)
+
+
+def _first_and_last_valid(prefix: str, cond=None) -> list:
+    """First line (and its price, NULL or not) and last non-NULL price of a date, optionally of a subset."""
+    line = F.col("line_no") if cond is None else F.when(cond, F.col("line_no"))
+    valid = F.col("nav").isNotNull() if cond is None else cond & F.col("nav").isNotNull()
+    return [F.min(line).alias(f"{prefix}_line"), F.min_by("nav", line).alias(f"{prefix}_first"),
+            F.max_by("nav", F.when(valid, F.col("line_no"))).alias(f"{prefix}_last")]
 
 
 def clean_nav(rows: DataFrame) -> DataFrame:
-    """Fill, keep first, keep positive, over rows (amfi_code, date, nav, line_no, priority).
+    """Fill, keep first, keep positive, over one source's rows (amfi_code, date, nav, line_no).
 
-    Per fund, rows are ordered by (date, priority, line_no). The first row of a
-    date keeps its price, or, when NULL, takes the last non-NULL price of the
-    nearest earlier date. Rows whose result is not positive are dropped.
+    Per fund, rows are ordered by (date, line_no). The first row of a date keeps
+    its price, or, when NULL, takes the last non-NULL price of the nearest
+    earlier date. Rows whose result is not positive are dropped.
     Output: amfi_code, date, nav, line_no (of the kept row).
     """
-    daily = rows.groupBy("amfi_code", "date").agg(
-        F.min(F.struct("priority", "line_no", "nav")).alias("first"),
-        F.max(F.when(F.col("nav").isNotNull(), F.struct("priority", "line_no", "nav"))).alias("last_valid"))
+    daily = _by_fund_daily(rows, *_first_and_last_valid("d"))
     w = Window.partitionBy("amfi_code").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    filled = F.coalesce(F.col("first.nav"), F.last("last_valid.nav", ignorenulls=True).over(w))
-    return (daily.select("amfi_code", "date", filled.alias("nav"), F.col("first.line_no").alias("line_no"))
+    filled = F.coalesce(F.col("d_first"), F.last("d_last", ignorenulls=True).over(w))
+    return (daily.select("amfi_code", "date", filled.alias("nav"), F.col("d_line").alias("line_no"))
             .filter(F.col("nav") > 0))
 
 
 def clean_nav_history(nav_raw: DataFrame, with_line_no: bool = False) -> DataFrame:
     """Clean the main NAV file: valid dates, numeric prices, forward fill, first line, nav > 0."""
-    rows = parse_nav_lines(main_nav_lines(nav_raw)).withColumn("priority", F.lit(MAIN_PRIORITY))
-    out = clean_nav(rows)
+    out = clean_nav(parse_nav_lines(main_nav_lines(nav_raw)))
     return out if with_line_no else out.drop("line_no")
 
 
+def nav_source_lines(nav_raw: DataFrame) -> DataFrame:
+    """Main-file and per-fund-file lines from one scan, typed, with a ``per_fund`` flag."""
+    is_main = (F.col("source_file") == MAIN_NAV_FILE) & F.col("amfi_code").isNotNull()
+    is_per_fund = F.col("source_file").rlike(PER_FUND_NAV_FILE_RE)
+    code = F.when(is_main, F.col("amfi_code")).otherwise(
+        F.regexp_extract("source_file", PER_FUND_NAV_FILE_RE, 1))
+    return (nav_raw.filter(is_main | is_per_fund)
+            .select("line_no", code.alias("amfi_code"), strict_date("date").alias("date"),
+                    to_number("nav").alias("nav"), (~is_main).alias("per_fund"))
+            .filter(F.col("date").isNotNull()))
+
+
 def merge_nav_sources(nav_raw: DataFrame, with_line_no: bool = False) -> DataFrame:
     """One clean NAV series per fund from the main file and the per-fund files.
 
-    The main file is cleaned first; per-fund rows (dates validated, prices
-    coerced) are added with higher priority and the union is cleaned again, so
-    a per-fund price wins on a shared date unless it is NULL.
+    Defined as: clean the main file; add the per-fund rows (dates validated,
+    prices coerced) ahead of main rows on the same date; clean the union again.
+    Both passes are evaluated together over one row per (fund, date):
+    the main pass gives main(t), the first main line's price or the carry of
+    the last non-NULL main price of earlier dates, kept when positive; in the
+    union the last non-NULL price of a date is main(t) when kept, else the last
+    non-NULL per-fund price; a date with per-fund rows takes its first per-fund
+    price or, when NULL, the carry of that union value from earlier dates.
     """
-    main = clean_nav_history(nav_raw, with_line_no=True).withColumn("priority", F.lit(MAIN_PRIORITY))
-    per_fund = parse_nav_lines(read_nav_files(nav_raw)).withColumn("priority", F.lit(PER_FUND_PRIORITY))
-    out = clean_nav(main.unionByName(per_fund))
+    pf = F.col("per_fund")
+    daily = _by_fund_daily(nav_source_lines(nav_raw), *_first_and_last_valid("m", ~pf),
+                           *_first_and_last_valid("p", pf))
+    before = Window.partitionBy("amfi_code").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    main_value = F.when(F.col("m_line").isNotNull(), F.coalesce(
+        F.col("m_first"), F.last("m_last", ignorenulls=True).over(before)))
+    staged = daily.withColumn("_main", F.when(main_value > 0, main_value))
+    staged = staged.withColumn("_union_last", F.coalesce(F.col("_main"), F.col("p_last")))
+    per_fund_value = F.coalesce(F.col("p_first"), F.last("_union_last", ignorenulls=True).over(before))
+    has_pf = F.col("p_line").isNotNull()
+    out = (staged.select("amfi_code", "date",
+                         F.when(has_pf, per_fund_value).otherwise(F.col("_main")).alias("nav"),
+                         F.when(has_pf, F.col("p_line")).otherwise(F.col("m_line")).alias("line_no"))
+           .filter(F.col("nav") > 0))
     return out if with_line_no else out.drop("line_no")
 
 

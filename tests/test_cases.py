@@ -192,3 +192,41 @@ def test_growth_is_null_on_a_zero_base(spark):
            .orderBy("year").collect()]
     assert out == [(2019, 0.0, None, None), (2020, 100.0, 0.0, None), (2021, 150.0, 100.0, 50.0)]
     assert not any(isinstance(v, float) and math.isnan(v) for row in out for v in row)
+
+
+def _literal_merge(lines):
+    """The two-pass merge exactly as defined, in plain Python, over (line, file, code, day, price)."""
+    def clean(rows):
+        # rows: (code, day, prio, line, price); order, fill, keep first per (code, day), keep > 0.
+        out, last = {}, {}
+        for code, day, prio, line, price in sorted(rows):
+            filled = price if price is not None else last.get(code)
+            if price is not None:
+                last[code] = price
+            if (code, day) not in out:
+                out[(code, day)] = (filled, prio, line)
+        return {k: v for k, v in out.items() if v[0] is not None and v[0] > 0}
+
+    main = [(c, d, 1, ln, p) for ln, f, c, d, p in lines if f == "nav_history.csv"]
+    first = clean(main)
+    union = [(c, d, 1, v[2], v[0]) for (c, d), v in first.items()]
+    union += [(f[len("nav_history_"):-4], d, 0, ln, p) for ln, f, c, d, p in lines if f != "nav_history.csv"]
+    return {k: v[0] for k, v in clean(union).items()}
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_merge_matches_literal_two_pass_definition(spark, seed):
+    import random
+    rnd = random.Random(seed)
+    # Made-up lines for two funds over twelve days; prices include NULL, zero and negatives.
+    choices = [None, None, 0.0, -3.0, 10.0, 11.0, 12.5, 9.0]
+    lines = []
+    for ln in range(120):
+        code = rnd.choice(["7", "8"])
+        source = rnd.choice(["nav_history.csv", "nav_history.csv", f"nav_history_{code}.csv"])
+        lines.append((ln, source, code, rnd.randrange(12), rnd.choice(choices)))
+    raw = raw_nav(spark, [(ln, f, c if f == "nav_history.csv" else None,
+                           (D0 + dt.timedelta(days=d)).isoformat(), None if p is None else str(p))
+                          for ln, f, c, d, p in lines])
+    got = {(r.amfi_code, (r.date - D0).days): r.nav for r in C.merge_nav_sources(raw).collect()}
+    assert got == _literal_merge(lines)

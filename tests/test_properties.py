@@ -24,7 +24,7 @@ def _rows(df):
 
 def test_cleaning_again_changes_nothing(spark, odd):
     merged = C.merge_nav_sources(Tables(spark, odd).nav_history, with_line_no=True)
-    again = C.clean_nav(merged.withColumn("priority", F.lit(1))).drop("line_no")
+    again = C.clean_nav(merged).drop("line_no")
     assert _rows(again) == _rows(merged.drop("line_no"))
 
 
