@@ -23,22 +23,40 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around values: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\x0b"
+# Characters a plain decimal number with an exponent may contain.
+DECIMAL_CHARS = "0123456789.+-eE"
+
+
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing white space, tabs included."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.btrim(col(c), F.lit(WHITESPACE))
+
+
+def _shaped(s: Column, *dashes: int) -> Column:
+    """Ten characters, dashes at the given positions and digits everywhere else."""
+    out = (F.length(s) == 10) & (F.translate(s, "0123456789", "") == "--")
+    for p in dashes:
+        out = out & (F.substring(s, p, 1) == "-")
+    return out
 
 
 def strict_date(c: str | Column) -> Column:
-    """Text that is exactly yyyy-MM-dd or dd-MM-yyyy and names a real day, else NULL."""
+    """Text that is exactly yyyy-MM-dd or dd-MM-yyyy and names a real day, else NULL.
+
+    The layout is chosen by cheap shape checks, so the date parser only sees
+    text of the right form (a failed parse costs far more than a check).
+    """
     s = col(c)
-    return (F.when(s.rlike(ISO_DATE_RE), F.try_to_date(s, "yyyy-MM-dd"))
-            .when(s.rlike(DAY_FIRST_DATE_RE), F.try_to_date(s, "dd-MM-yyyy")))
+    return (F.when(_shaped(s, 5, 8), F.try_to_date(s, "yyyy-MM-dd"))
+            .when(_shaped(s, 3, 6), F.try_to_date(s, "dd-MM-yyyy")))
 
 
 def day_first_date(c: str | Column) -> Column:
     """Text that is exactly dd-MM-yyyy naming a real day, else NULL."""
     s = col(c)
-    return F.when(s.rlike(DAY_FIRST_DATE_RE), F.try_to_date(s, "dd-MM-yyyy"))
+    return F.when(_shaped(s, 3, 6), F.try_to_date(s, "dd-MM-yyyy"))
 
 
 def month_start(c: str | Column) -> Column:
@@ -48,12 +66,17 @@ def month_start(c: str | Column) -> Column:
 
 
 def to_number(c: str | Column, drop_commas: bool = True) -> Column:
-    """Decimal text to double; anything non-numeric or non-finite gives NULL."""
+    """Decimal text to double; anything non-numeric or non-finite gives NULL.
+
+    A cheap character check rejects words (N.A., nan, Infinity) before the
+    exact pattern check, so most rows never reach the regular expression.
+    """
     s = col(c)
     if drop_commas:
-        s = F.regexp_replace(s, ",", "")
-    s = F.regexp_replace(s, r"^\s+|\s+$", "")
-    v = F.when(s.rlike(DECIMAL_RE), s.try_cast("double"))
+        s = F.replace(s, F.lit(","), F.lit(""))
+    s = strip(s)
+    plain = F.translate(s, DECIMAL_CHARS, "") == ""
+    v = F.when(plain & s.rlike(DECIMAL_RE), s.try_cast("double"))
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 

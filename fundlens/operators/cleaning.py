@@ -80,14 +80,22 @@ def dedupe_by_key(parsed: DataFrame, keep: str = "first") -> DataFrame:
     return parsed.groupBy("amfi_code", "date").agg(*aggs).select("amfi_code", "date", "line_no", "nav")
 
 
-def _by_fund_daily(rows: DataFrame, *aggs) -> DataFrame:
-    """Rows hashed by fund once, then reduced to one row per (fund, date).
+def _by_fund_daily(lines: DataFrame, *aggs) -> DataFrame:
+    """Lines hashed by fund once, parsed, then reduced to one row per (fund, date).
 
     Hashing on the fund alone also satisfies the (fund, date) aggregation and
     the per-fund windows that follow, so the whole clean runs on one shuffle
-    and its output stays partitioned by fund for the metrics downstream.
+    and its output stays partitioned by fund for the metrics downstream. Dates
+    and prices are parsed after the shuffle, spread over all tasks. Lines with
+    an invalid date fall into a (fund, NULL) group whose aggregates are masked
+    to NULL here and which the caller drops after its windows.
     """
-    return rows.repartition("amfi_code").groupBy("amfi_code", "date").agg(*aggs)
+    extra = [c for c in lines.columns if c not in ("line_no", "amfi_code", "date", "nav")]
+    parsed = lines.repartition("amfi_code").select(
+        "line_no", "amfi_code", strict_date("date").alias("date"), to_number("nav").alias("nav"), *extra)
+    daily = parsed.groupBy("amfi_code", "date").agg(*aggs)
+    names = [c for c in daily.columns if c not in ("amfi_code", "date")]
+    return daily.select("amfi_code", "date", *[F.when(F.col("date").isNotNull(), F.col(c)).alias(c) for c in names])
 
 
 def _first_and_last_valid(prefix: str, cond=None) -> list:
@@ -98,37 +106,42 @@ def _first_and_last_valid(prefix: str, cond=None) -> list:
             F.max_by("nav", F.when(valid, F.col("line_no"))).alias(f"{prefix}_last")]
 
 
-def clean_nav(rows: DataFrame) -> DataFrame:
-    """Fill, keep first, keep positive, over one source's rows (amfi_code, date, nav, line_no).
+def _kept(df: DataFrame) -> DataFrame:
+    return df.filter(F.col("date").isNotNull() & (F.col("nav") > 0))
 
-    Per fund, rows are ordered by (date, line_no). The first row of a date keeps
-    its price, or, when NULL, takes the last non-NULL price of the nearest
-    earlier date. Rows whose result is not positive are dropped.
+
+def clean_nav(lines: DataFrame) -> DataFrame:
+    """Fill, keep first, keep positive, over one source's lines (line_no, amfi_code, date, nav).
+
+    Dates and prices may be raw text or already typed. Per fund, rows are
+    ordered by (date, line_no). The first row of a date keeps its price, or,
+    when NULL, takes the last non-NULL price of the nearest earlier date. Rows
+    whose result is not positive are dropped.
     Output: amfi_code, date, nav, line_no (of the kept row).
     """
-    daily = _by_fund_daily(rows, *_first_and_last_valid("d"))
+    daily = _by_fund_daily(lines.select("line_no", "amfi_code", "date", "nav"), *_first_and_last_valid("d"))
     w = Window.partitionBy("amfi_code").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     filled = F.coalesce(F.col("d_first"), F.last("d_last", ignorenulls=True).over(w))
-    return (daily.select("amfi_code", "date", filled.alias("nav"), F.col("d_line").alias("line_no"))
-            .filter(F.col("nav") > 0))
+    return _kept(daily.select("amfi_code", "date", filled.alias("nav"), F.col("d_line").alias("line_no")))
 
 
 def clean_nav_history(nav_raw: DataFrame, with_line_no: bool = False) -> DataFrame:
     """Clean the main NAV file: valid dates, numeric prices, forward fill, first line, nav > 0."""
-    out = clean_nav(parse_nav_lines(main_nav_lines(nav_raw)))
+    out = clean_nav(main_nav_lines(nav_raw))
     return out if with_line_no else out.drop("line_no")
 
 
 def nav_source_lines(nav_raw: DataFrame) -> DataFrame:
-    """Main-file and per-fund-file lines from one scan, typed, with a ``per_fund`` flag."""
+    """Main-file and per-fund-file lines from one scan, keyed by fund, with a ``per_fund`` flag.
+
+    Dates and prices stay text here; they are parsed after the shuffle by fund.
+    """
     is_main = (F.col("source_file") == MAIN_NAV_FILE) & F.col("amfi_code").isNotNull()
     is_per_fund = F.col("source_file").rlike(PER_FUND_NAV_FILE_RE)
     code = F.when(is_main, F.col("amfi_code")).otherwise(
         F.regexp_extract("source_file", PER_FUND_NAV_FILE_RE, 1))
     return (nav_raw.filter(is_main | is_per_fund)
-            .select("line_no", code.alias("amfi_code"), strict_date("date").alias("date"),
-                    to_number("nav").alias("nav"), (~is_main).alias("per_fund"))
-            .filter(F.col("date").isNotNull()))
+            .select("line_no", code.alias("amfi_code"), "date", "nav", (~is_main).alias("per_fund")))
 
 
 def merge_nav_sources(nav_raw: DataFrame, with_line_no: bool = False) -> DataFrame:
@@ -153,10 +166,9 @@ def merge_nav_sources(nav_raw: DataFrame, with_line_no: bool = False) -> DataFra
     staged = staged.withColumn("_union_last", F.coalesce(F.col("_main"), F.col("p_last")))
     per_fund_value = F.coalesce(F.col("p_first"), F.last("_union_last", ignorenulls=True).over(before))
     has_pf = F.col("p_line").isNotNull()
-    out = (staged.select("amfi_code", "date",
-                         F.when(has_pf, per_fund_value).otherwise(F.col("_main")).alias("nav"),
-                         F.when(has_pf, F.col("p_line")).otherwise(F.col("m_line")).alias("line_no"))
-           .filter(F.col("nav") > 0))
+    out = _kept(staged.select("amfi_code", "date",
+                              F.when(has_pf, per_fund_value).otherwise(F.col("_main")).alias("nav"),
+                              F.when(has_pf, F.col("p_line")).otherwise(F.col("m_line")).alias("line_no")))
     return out if with_line_no else out.drop("line_no")
 
 

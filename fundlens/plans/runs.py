@@ -21,7 +21,7 @@ from fundlens.plans import reports as Q
 from fundlens.plans import warehouse as W
 from fundlens.session import work_root
 from fundlens.sources import payloads as S
-from fundlens.sources.store import TableStore
+from fundlens.sources.store import TableStore, stage
 from fundlens.sources.tables import Tables
 
 PASS_THROUGH = ["fund_master", "aum_by_fund_house", "monthly_sip_inflows", "category_inflows",
@@ -41,10 +41,24 @@ def file_name(report_name: str) -> str:
     return "".join(ch if ("a" <= ch <= "z" or "0" <= ch <= "9") else "_" for ch in report_name.lower())
 
 
-def _clean_inputs(spark: SparkSession, data_dir: str):
+def _clean_inputs(spark: SparkSession, data_dir: str, freeze: bool = False):
+    """Raw tables plus cleaned NAV (with line numbers), transactions and scheme metrics.
+
+    With ``freeze`` the cleaned frames are written once to the shared folder,
+    so every output built from them reads one stored copy instead of
+    re-cleaning, and a lost executor recomputes from that copy.
+    """
     t = Tables(spark, data_dir)
-    return (t, C.merge_nav_sources(t.nav_history, with_line_no=True),
-            C.clean_transactions(t.investor_transactions), C.clean_scheme_performance(t.scheme_performance))
+    nav = C.merge_nav_sources(t.nav_history, with_line_no=True)
+    txn = C.clean_transactions(t.investor_transactions)
+    perf = C.clean_scheme_performance(t.scheme_performance)
+    if freeze:
+        nav, txn, perf = (_stage(spark, df, n) for df, n in ((nav, "nav"), (txn, "txn"), (perf, "perf")))
+    return t, nav, txn, perf
+
+
+def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    return stage(spark, work_root(spark), df, name)
 
 
 def write_processed_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,19 +71,25 @@ def write_processed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts(spark, rows, "dataset")
 
 
-def _write_star(spark: SparkSession, star: W.Star, store: TableStore) -> list[tuple[str, int]]:
-    """Dimensions first, then facts built from the stored dimensions (keys are read back)."""
-    rows = []
-    for name in ["dim_fund", "dim_date", "dim_investor", "fact_nav", "fact_transactions", "fact_performance"]:
-        rows.append((name, store.write(name, star.tables()[name])))
+def _write_star(master: DataFrame, nav: DataFrame, txn: DataFrame, perf: DataFrame,
+                store: TableStore) -> list[tuple[str, int]]:
+    """Dimensions first; facts are then built against the stored dimensions, so the
+    keys they carry are exactly the stored ones and the dimension work is not repeated."""
+    rows = [("dim_fund", store.write("dim_fund", W.build_dim_fund(master))),
+            ("dim_date", store.write("dim_date", W.build_dim_date(nav, txn))),
+            ("dim_investor", store.write("dim_investor", W.build_dim_investor(txn)))]
+    dim_fund, dim_date, dim_investor = (store.read(n) for n in ("dim_fund", "dim_date", "dim_investor"))
+    rows += [("fact_nav", store.write("fact_nav", W.build_fact_nav(nav, dim_fund, dim_date))),
+             ("fact_transactions", store.write("fact_transactions",
+                                               W.build_fact_transactions(txn, dim_fund, dim_investor, dim_date))),
+             ("fact_performance", store.write("fact_performance", W.build_fact_performance(perf, dim_fund)))]
     return rows
 
 
 def write_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the six star tables; counts are read back from storage."""
-    t, nav, txn, perf = _clean_inputs(spark, data_dir)
-    store = store_for(spark, "warehouse")
-    rows = _write_star(spark, W.Star(t.fund_master, nav, txn, perf), store)
+    t, nav, txn, perf = _clean_inputs(spark, data_dir, freeze=True)
+    rows = _write_star(t.fund_master, nav, txn, perf, store_for(spark, "warehouse"))
     return _counts(spark, rows, "table_name")
 
 
@@ -81,10 +101,9 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     staged.write("investor_transactions", txn)
     staged.write("fund_master", t.fund_master)
     staged.write("scheme_performance", perf)
-    star = W.Star(staged.read("fund_master"), staged.read("nav_history"),
-                  staged.read("investor_transactions"), staged.read("scheme_performance"))
     store = store_for(spark, "warehouse")
-    written = dict(_write_star(spark, star, store))
+    written = dict(_write_star(staged.read("fund_master"), staged.read("nav_history"),
+                               staged.read("investor_transactions"), staged.read("scheme_performance"), store))
     stored = {name: store.read(name) for name in W.STAR_TABLES}
     checked = {r["table_name"]: r["row_count"] for r in W.table_row_counts(stored).collect()}
     for name, n in written.items():
@@ -95,8 +114,8 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ten warehouse reports over the star, one CSV each; failures are recorded, not raised."""
-    t, nav, txn, perf = _clean_inputs(spark, data_dir)
-    tables = W.Star(t.fund_master, nav, txn, perf).tables()
+    t, nav, txn, perf = _clean_inputs(spark, data_dir, freeze=True)
+    tables = {name: _stage(spark, df, name) for name, df in W.Star(t.fund_master, nav, txn, perf).tables().items()}
     store = store_for(spark, "reports")
     rows = []
     for name, report in Q.REPORTS.items():
@@ -111,11 +130,11 @@ def export_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def performance_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecard and alpha-beta report written as CSV, plus the top-five cumulative returns."""
     t = Tables(spark, data_dir)
-    nav = C.merge_nav_sources(t.nav_history).checkpoint()
+    nav = _stage(spark, C.merge_nav_sources(t.nav_history), "nav")
     indices = t.benchmark_indices
     rets = P.daily_returns(nav)
     ab = P.alpha_beta(rets, P.align_benchmark(rets, indices))
-    scorecard = P.fund_scorecard(P.performance_summary(nav, indices), t.fund_master).checkpoint()
+    scorecard = _stage(spark, P.fund_scorecard(P.performance_summary(nav, indices), t.fund_master), "scorecard")
     store = store_for(spark, "performance")
     store.write("fund_scorecard", scorecard, fmt="csv", sort_by=["amfi_code"], single_file=True)
     store.write("alpha_beta", P.alpha_beta_report(ab, t.fund_master), fmt="csv", sort_by=["amfi_code"],
@@ -128,17 +147,17 @@ def performance_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advanced_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """VaR report (written) and the risk, cohort, continuity, recommendation and concentration outputs."""
-    t, nav, txn, perf = _clean_inputs(spark, data_dir)
-    nav = nav.drop("line_no").checkpoint()
+    t, nav, txn, perf = _clean_inputs(spark, data_dir, freeze=True)
+    nav = nav.drop("line_no")
     master = t.fund_master
-    aligned = R.aligned_returns(nav).checkpoint()
-    var = R.var_cvar(aligned, master, perf).checkpoint()
+    aligned = _stage(spark, R.aligned_returns(nav), "aligned")
+    var = _stage(spark, R.var_cvar(aligned, master, perf), "var")
     store = store_for(spark, "advanced")
     store.write("var_cvar_report", var, fmt="csv", sort_by=["amfi_code"], single_file=True)
     rolling = R.rolling_sharpe(aligned, master, perf)
     cohorts = I.cohort_summary(I.assign_cohorts(txn), master)
-    continuity = I.investment_continuity(txn).checkpoint()
-    hhi = R.portfolio_hhi(t.portfolio_holdings, master, perf).checkpoint()
+    continuity = _stage(spark, I.investment_continuity(txn), "continuity")
+    hhi = _stage(spark, R.portfolio_hhi(t.portfolio_holdings, master, perf), "hhi")
     outputs = {
         "var_summary": R.var_summary(var), "riskiest_funds": R.riskiest_funds(var),
         "rolling_sharpe": rolling, "rolling_sharpe_stats": R.rolling_sharpe_stats(rolling),
@@ -156,8 +175,8 @@ def advanced_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every chart table written as CSV; returns (dataset, row_count)."""
-    t, nav, txn, _ = _clean_inputs(spark, data_dir)
-    trend = E.nav_trend(nav.drop("line_no"), t.fund_master).checkpoint()
+    t, nav, txn, _ = _clean_inputs(spark, data_dir, freeze=True)
+    trend = _stage(spark, E.nav_trend(nav.drop("line_no"), t.fund_master), "trend")
     by_year = E.aum_by_house_year(t.aum_by_fund_house)
     charts = {
         "nav_trend": trend, "aum_by_house_year": by_year, "top_fund_houses": E.top_fund_houses(by_year),

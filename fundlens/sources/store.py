@@ -80,3 +80,15 @@ class TableStore:
         if cur is None:
             raise FileNotFoundError(f"no committed version of {name!r} under {self.root}")
         return self._read_path(cur["path"], cur["format"], schema)
+
+
+def stage(spark: SparkSession, root: str, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under ``<root>/_staged`` and return the stored copy.
+
+    Unlike an RDD checkpoint, which evaluates the plan a second time to save it,
+    this evaluates it once; readers of the copy start from stored data, so the
+    lineage is cut and a lost executor rereads the files instead of recomputing.
+    """
+    path = f"{root.rstrip('/')}/_staged/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
