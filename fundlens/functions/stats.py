@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 # Value buckets used to split each group before exact ranking; each bucket
 # holds about 1/QUANTILE_BUCKETS of its group.
-QUANTILE_BUCKETS = 128
+QUANTILE_BUCKETS = 1024
+# Up to this many groups, quantile bucket edges are used as constants rather than joined.
+MAX_CONSTANT_GROUPS = 64
 # Hash buckets for surrogate-key numbering.
 ID_BUCKETS = 256
 
@@ -26,23 +28,39 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: dict[str, float],
                     by: Sequence[str] = ()) -> DataFrame:
     """Exact percentiles with linear interpolation at position q * (n - 1).
 
-    Works in three distributed passes: approximate bucket edges per group, counts
-    per (group, bucket), then exact ranks only inside the buckets that hold a
-    wanted position, over (value, count) pairs so a value repeated a billion
-    times is one row. Returns one row per group with a column per quantile name.
+    Three distributed passes, none of which holds a group's values in one task:
+    approximate bucket edges per group (a bounded sketch), counts per (group,
+    bucket, value) with map-side combining, and exact ranks only inside the few
+    buckets that hold a wanted position, taken over (value, count) pairs so a
+    value repeated a billion times is one row. The edges (groups x buckets
+    numbers) are brought to the driver and used as constants, so no row carries
+    them. Returns one row per group with a column per quantile name.
     """
     pooled = not by
     by = list(by) or ["_all"]
     src = df.withColumn("_all", F.lit(0)) if pooled else df
     base = src.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    n_edges = QUANTILE_BUCKETS - 1
     edges_q = [i / QUANTILE_BUCKETS for i in range(1, QUANTILE_BUCKETS)]
-    # Edges per group: one row per group, an array of QUANTILE_BUCKETS - 1 values.
-    edges = base.groupBy(*by).agg(
-        F.percentile_approx("_v", edges_q, 10000).alias("_edges"),
-        F.count("*").alias("_n"))
-    bucketed = base.join(edges, by, "inner")
-    bucketed = bucketed.withColumn(
-        "_b", F.size(F.filter("_edges", lambda e: e < F.col("_v"))))
+    sketch = base.groupBy(*by).agg(F.percentile_approx("_v", edges_q, 10000).alias("_edges"),
+                                   F.count("*").alias("_n"))
+    groups = sketch.limit(MAX_CONSTANT_GROUPS + 1).collect()
+    if len(groups) <= MAX_CONSTANT_GROUPS:
+        edge_expr = None
+        for g in groups:
+            arr = F.array(*[F.lit(float(e)) for e in g["_edges"]])
+            match = None
+            for k in by:
+                c = F.col(k).eqNullSafe(F.lit(g[k]))
+                match = c if match is None else match & c
+            edge_expr = F.when(match, arr) if edge_expr is None else edge_expr.when(match, arr)
+        if edge_expr is None:
+            edge_expr = F.array().cast("array<double>")
+        counts = sketch.sparkSession.createDataFrame([tuple(g[k] for k in by) + (g["_n"],) for g in groups],
+                                                     sketch.select(*by, "_n").schema)
+        bucketed = _with_count_below(base.join(F.broadcast(counts), by), edge_expr, "_v", n_edges, "_b")
+    else:
+        bucketed = _with_count_below(base.join(sketch, by), F.col("_edges"), "_v", n_edges, "_b")
     # Distinct values with multiplicities, per bucket.
     vc = bucketed.groupBy(*by, "_n", "_b", "_v").agg(F.count("*").alias("_c"))
     per_bucket = vc.groupBy(*by, "_n", "_b").agg(F.sum("_c").alias("_bc"))
@@ -76,6 +94,23 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: dict[str, float],
     return out.drop("_all") if pooled else out
 
 
+def _with_count_below(df: DataFrame, edges: Column, v: str, n_edges: int, out: str) -> DataFrame:
+    """Adds ``out``: how many of the sorted ``edges`` lie strictly below ``v``.
+
+    A binary search folded over log2(n_edges) steps with ``aggregate``, so the
+    work per row is logarithmic and the expression stays small.
+    """
+    levels = max(1, n_edges.bit_length())
+    steps = F.array(*[F.lit(1 << k) for k in range(levels - 1, -1, -1)])
+    value = F.col(v)
+
+    def step(acc, width):
+        probe = acc + width
+        return F.when((probe <= n_edges) & (F.try_element_at(edges, probe) < value), probe).otherwise(acc)
+
+    return df.withColumn(out, F.aggregate(steps, F.lit(0), step))
+
+
 def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     """Equal-width histogram of a column's non-NULL values.
 

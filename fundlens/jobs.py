@@ -18,17 +18,29 @@ from fundlens.operators import risk as R
 from fundlens.plans import reports as Q
 from fundlens.plans import warehouse as W
 from fundlens.sources import payloads as S
+from fundlens.session import work_root
+from fundlens.sources.store import stage
 from fundlens.sources.tables import Tables
 
 
 class Inputs:
-    """Cleaned inputs of one data folder, each built once per job."""
+    """Cleaned inputs of one data folder, each built once per job.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``shared=True`` the cleaned NAV series and the aligned return grid are
+    written once to the shared work folder and read back, for jobs whose plan
+    consumes them several times (each metric branch would otherwise repeat
+    the cleaning); the stored copy also cuts lineage for executor loss.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, shared: bool = False):
         self.raw = Tables(spark, data_dir)
         self.spark = spark
+        self.shared = shared
         self._cache: dict[str, DataFrame] = {}
 
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        return stage(self.spark, work_root(self.spark), df, name) if self.shared else df
+
     def _get(self, key, build):
         if key not in self._cache:
             self._cache[key] = build()
@@ -40,7 +52,8 @@ class Inputs:
 
     @property
     def nav_lined(self) -> DataFrame:
-        return self._get("nav_lined", lambda: C.merge_nav_sources(self.raw.nav_history, with_line_no=True))
+        return self._get("nav_lined", lambda: self._shared(
+            C.merge_nav_sources(self.raw.nav_history, with_line_no=True), "nav"))
 
     @property
     def nav(self) -> DataFrame:
@@ -64,7 +77,7 @@ class Inputs:
 
     @property
     def aligned(self) -> DataFrame:
-        return self._get("aligned", lambda: R.aligned_returns(self.nav))
+        return self._get("aligned", lambda: self._shared(R.aligned_returns(self.nav), "aligned"))
 
     @property
     def scorecard(self) -> DataFrame:
@@ -89,7 +102,7 @@ class Inputs:
 
     @property
     def trend(self) -> DataFrame:
-        return self._get("trend", lambda: E.nav_trend(self.nav, self.master))
+        return self._get("trend", lambda: self._shared(E.nav_trend(self.nav, self.master), "trend"))
 
     @property
     def rolling(self) -> DataFrame:
@@ -292,7 +305,7 @@ def alpha_beta(spark, data_dir):
 
 
 def alpha_beta_report(spark, data_dir):
-    x = Inputs(spark, data_dir)
+    x = Inputs(spark, data_dir, shared=True)
     return P.alpha_beta_report(_alpha_beta(x), x.master)
 
 
@@ -301,26 +314,26 @@ def max_drawdown(spark, data_dir):
 
 
 def performance_summary(spark, data_dir):
-    x = Inputs(spark, data_dir)
+    x = Inputs(spark, data_dir, shared=True)
     return P.performance_summary(x.nav, x.raw.benchmark_indices)
 
 
 def fund_scorecard(spark, data_dir):
-    return Inputs(spark, data_dir).scorecard
+    return Inputs(spark, data_dir, shared=True).scorecard
 
 
 def tracking_error(spark, data_dir):
-    x = Inputs(spark, data_dir)
+    x = Inputs(spark, data_dir, shared=True)
     return P.tracking_error(x.returns, x.raw.benchmark_indices, P.top_scored_funds(x.scorecard))
 
 
 def cumulative_returns(spark, data_dir):
-    x = Inputs(spark, data_dir)
+    x = Inputs(spark, data_dir, shared=True)
     return P.cumulative_returns(x.returns, x.raw.benchmark_indices, P.top_scored_funds(x.scorecard))
 
 
 def return_distribution(spark, data_dir):
-    return P.return_distribution(Inputs(spark, data_dir).returns)
+    return P.return_distribution(Inputs(spark, data_dir, shared=True).returns)
 
 
 def return_distribution_approx(spark, data_dir):
@@ -338,27 +351,27 @@ def aligned_returns(spark, data_dir):
 
 
 def var_cvar(spark, data_dir):
-    return Inputs(spark, data_dir).var
+    return Inputs(spark, data_dir, shared=True).var
 
 
 def var_cvar_approx(spark, data_dir):
-    return R.var_cvar_approx(Inputs(spark, data_dir).aligned)
+    return R.var_cvar_approx(Inputs(spark, data_dir, shared=True).aligned)
 
 
 def var_summary(spark, data_dir):
-    return R.var_summary(Inputs(spark, data_dir).var)
+    return R.var_summary(Inputs(spark, data_dir, shared=True).var)
 
 
 def riskiest_funds(spark, data_dir):
-    return R.riskiest_funds(Inputs(spark, data_dir).var)
+    return R.riskiest_funds(Inputs(spark, data_dir, shared=True).var)
 
 
 def rolling_sharpe(spark, data_dir):
-    return Inputs(spark, data_dir).rolling
+    return Inputs(spark, data_dir, shared=True).rolling
 
 
 def rolling_sharpe_stats(spark, data_dir):
-    return R.rolling_sharpe_stats(Inputs(spark, data_dir).rolling)
+    return R.rolling_sharpe_stats(Inputs(spark, data_dir, shared=True).rolling)
 
 
 def portfolio_hhi(spark, data_dir):
@@ -463,7 +476,7 @@ def folio_growth(spark, data_dir):
 
 
 def return_correlation(spark, data_dir):
-    return E.return_correlation(Inputs(spark, data_dir).trend)
+    return E.return_correlation(Inputs(spark, data_dir, shared=True).trend)
 
 
 def sector_allocation(spark, data_dir):
