@@ -67,23 +67,31 @@ def write_processed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_for(spark, "processed")
     frames = {"nav_history": nav.drop("line_no"), "investor_transactions": txn, "scheme_performance": perf}
     frames.update({name: getattr(t, name) for name in PASS_THROUGH})
-    rows = [(name, store.write(name, df, fmt="csv")) for name, df in frames.items()]
-    return _counts(spark, rows, "dataset")
+    entries = {name: store.put(name, df, fmt="csv") for name, df in frames.items()}
+    store.commit(list(entries.values()))
+    return _counts(spark, [(n, e["row_count"]) for n, e in entries.items()], "dataset")
 
 
 def _write_star(master: DataFrame, nav: DataFrame, txn: DataFrame, perf: DataFrame,
                 store: TableStore) -> list[tuple[str, int]]:
-    """Dimensions first; facts are then built against the stored dimensions, so the
-    keys they carry are exactly the stored ones and the dimension work is not repeated."""
-    rows = [("dim_fund", store.write("dim_fund", W.build_dim_fund(master))),
-            ("dim_date", store.write("dim_date", W.build_dim_date(nav, txn))),
-            ("dim_investor", store.write("dim_investor", W.build_dim_investor(txn)))]
-    dim_fund, dim_date, dim_investor = (store.read(n) for n in ("dim_fund", "dim_date", "dim_investor"))
-    rows += [("fact_nav", store.write("fact_nav", W.build_fact_nav(nav, dim_fund, dim_date))),
-             ("fact_transactions", store.write("fact_transactions",
-                                               W.build_fact_transactions(txn, dim_fund, dim_investor, dim_date))),
-             ("fact_performance", store.write("fact_performance", W.build_fact_performance(perf, dim_fund)))]
-    return rows
+    """Write the six star tables and make them current together.
+
+    Dimensions are written first and the facts are built against the written
+    dimensions, so the keys they carry are exactly the stored ones and the
+    dimension work is not repeated. Nothing becomes current until all six are
+    written, so a failure part-way leaves the previous warehouse in place.
+    """
+    dims = {"dim_fund": store.put("dim_fund", W.build_dim_fund(master)),
+            "dim_date": store.put("dim_date", W.build_dim_date(nav, txn)),
+            "dim_investor": store.put("dim_investor", W.build_dim_investor(txn))}
+    dim_fund, dim_date, dim_investor = (store.read_entry(dims[n]) for n in ("dim_fund", "dim_date", "dim_investor"))
+    facts = {"fact_nav": store.put("fact_nav", W.build_fact_nav(nav, dim_fund, dim_date)),
+             "fact_transactions": store.put("fact_transactions",
+                                            W.build_fact_transactions(txn, dim_fund, dim_investor, dim_date)),
+             "fact_performance": store.put("fact_performance", W.build_fact_performance(perf, dim_fund))}
+    entries = {**dims, **facts}
+    store.commit([entries[n] for n in W.STAR_TABLES])
+    return [(n, entries[n]["row_count"]) for n in W.STAR_TABLES]
 
 
 def write_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,13 +105,14 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, store the cleaned inputs, build the star from the stored copies, store it, verify counts."""
     t, nav, txn, perf = _clean_inputs(spark, data_dir)
     staged = store_for(spark, "staged")
-    staged.write("nav_history", nav)
-    staged.write("investor_transactions", txn)
-    staged.write("fund_master", t.fund_master)
-    staged.write("scheme_performance", perf)
+    cleaned = {name: staged.put(name, df) for name, df in
+               [("nav_history", nav), ("investor_transactions", txn), ("fund_master", t.fund_master),
+                ("scheme_performance", perf)]}
+    staged.commit(list(cleaned.values()))
     store = store_for(spark, "warehouse")
-    written = dict(_write_star(staged.read("fund_master"), staged.read("nav_history"),
-                               staged.read("investor_transactions"), staged.read("scheme_performance"), store))
+    written = dict(_write_star(*(staged.read_entry(cleaned[n]) for n in
+                                 ("fund_master", "nav_history", "investor_transactions", "scheme_performance")),
+                               store))
     stored = {name: store.read(name) for name in W.STAR_TABLES}
     checked = {r["table_name"]: r["row_count"] for r in W.table_row_counts(stored).collect()}
     for name, n in written.items():
@@ -117,13 +126,16 @@ def export_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     t, nav, txn, perf = _clean_inputs(spark, data_dir, freeze=True)
     tables = {name: _stage(spark, df, name) for name, df in W.Star(t.fund_master, nav, txn, perf).tables().items()}
     store = store_for(spark, "reports")
-    rows = []
+    rows, written = [], []
     for name, report in Q.REPORTS.items():
         try:
-            n = store.write(file_name(name), report(tables), fmt="csv", single_file=True)
-            rows.append((name, "ok", n))
+            entry = store.put(file_name(name), report(tables), fmt="csv", single_file=True)
+            written.append(entry)
+            rows.append((name, "ok", entry["row_count"]))
         except Exception:  # a failed report is recorded and the rest still run
             rows.append((name, "failed", None))
+    if written:
+        store.commit(written)
     return spark.createDataFrame(rows, "report_name string, status string, row_count bigint")
 
 
@@ -136,12 +148,13 @@ def performance_run(spark: SparkSession, data_dir: str) -> DataFrame:
     ab = P.alpha_beta(rets, P.align_benchmark(rets, indices))
     scorecard = _stage(spark, P.fund_scorecard(P.performance_summary(nav, indices), t.fund_master), "scorecard")
     store = store_for(spark, "performance")
-    store.write("fund_scorecard", scorecard, fmt="csv", sort_by=["amfi_code"], single_file=True)
-    store.write("alpha_beta", P.alpha_beta_report(ab, t.fund_master), fmt="csv", sort_by=["amfi_code"],
-                single_file=True)
     top = P.top_scored_funds(scorecard)
-    store.write("cumulative_returns", P.cumulative_returns(rets, indices, top), fmt="csv",
-                sort_by=["series", "date"], single_file=True)
+    store.commit([
+        store.put("fund_scorecard", scorecard, fmt="csv", sort_by=["amfi_code"], single_file=True),
+        store.put("alpha_beta", P.alpha_beta_report(ab, t.fund_master), fmt="csv", sort_by=["amfi_code"],
+                  single_file=True),
+        store.put("cumulative_returns", P.cumulative_returns(rets, indices, top), fmt="csv",
+                  sort_by=["series", "date"], single_file=True)])
     return scorecard
 
 
@@ -168,8 +181,7 @@ def advanced_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "portfolio_hhi": hhi, "hhi_extremes": R.hhi_extremes(hhi),
         "concentration_summary": R.concentration_summary(hhi), "top_sector_frequency": R.top_sector_frequency(hhi),
     }
-    for name, df in outputs.items():
-        store.write(name, df)
+    store.commit([store.put(name, df) for name, df in outputs.items()])
     return var
 
 
@@ -188,8 +200,9 @@ def chart_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "sector_allocation": E.sector_allocation(t.portfolio_holdings), "rolling_nav": E.rolling_nav(trend),
     }
     store = store_for(spark, "charts")
-    rows = [(name, store.write(name, df, fmt="csv")) for name, df in charts.items()]
-    return _counts(spark, rows, "dataset")
+    entries = {name: store.put(name, df, fmt="csv") for name, df in charts.items()}
+    store.commit(list(entries.values()))
+    return _counts(spark, [(n, e["row_count"]) for n, e in entries.items()], "dataset")
 
 
 def payload_upsert_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ Each write goes to a new folder ``<root>/<name>/v=<version>`` and is made
 current by appending one row to a manifest table only after the data is fully
 written and counted. Readers resolve the latest manifest row, so they never see
 a half-written table, and a failed run leaves the previous version current.
+Several tables can be written first and made current together by one manifest
+append (``put`` then ``commit``), so a multi-table refresh is all-or-nothing.
 Nothing is deleted: replaced versions stay on storage until the owner prunes them.
 """
 
@@ -34,29 +36,41 @@ class TableStore:
             return None
 
     def write(self, name: str, df: DataFrame, fmt: str = "parquet", sort_by: list[str] | None = None,
-              single_file: bool = False, schema_for_count: str | None = None) -> int:
+              single_file: bool = False) -> int:
         """Store ``df`` as the new current version of ``name``; returns the row count read back."""
+        staged = self.put(name, df, fmt, sort_by, single_file)
+        self.commit([staged])
+        return staged["row_count"]
+
+    def put(self, name: str, df: DataFrame, fmt: str = "parquet", sort_by: list[str] | None = None,
+            single_file: bool = False) -> dict:
+        """Write a new version of ``name`` without making it current; see ``commit``.
+
+        Returns the version's manifest entry, whose ``path`` can be read at once.
+        """
         version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         path = f"{self.root}/{name}/v={version}"
-        out = df
-        if single_file:
-            out = out.coalesce(1)
+        out = df.coalesce(1) if single_file else df
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
         writer = out.write.mode("errorifexists")
         if fmt == "csv":
-            writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
-                      .option("ignoreTrailingWhiteSpace", False))
-            writer.csv(path)
-            count = self._read_path(path, fmt, df.schema).count()
+            (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+             .option("ignoreTrailingWhiteSpace", False).csv(path))
         else:
             writer.parquet(path)
-            count = self.spark.read.parquet(path).count()
-        row = [(name, path, fmt, int(count), version,
-                _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
-        (self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1)
+        count = self._read_path(path, fmt, df.schema if fmt == "csv" else None).count()
+        return {"name": name, "path": path, "format": fmt, "row_count": int(count), "version": version}
+
+    def commit(self, entries: list[dict]) -> None:
+        """Make the written versions current together, with one manifest append."""
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        rows = [(e["name"], e["path"], e["format"], e["row_count"], e["version"], now) for e in entries]
+        (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._manifest_path()))
-        return int(count)
+
+    def read_entry(self, entry: dict, schema=None) -> DataFrame:
+        return self._read_path(entry["path"], entry["format"], schema)
 
     def _read_path(self, path: str, fmt: str, schema=None) -> DataFrame:
         if fmt == "csv":
