@@ -21,7 +21,7 @@ QUANTILE_BUCKETS = 1024
 # Up to this many groups, quantile bucket edges are used as constants rather than joined.
 MAX_CONSTANT_GROUPS = 64
 # Hash buckets for surrogate-key numbering.
-ID_BUCKETS = 4096
+ID_BUCKETS = 1024
 
 
 def exact_quantiles(df: DataFrame, value: str, quantiles: dict[str, float],
