@@ -184,7 +184,7 @@ def coerce_numeric(spark, data_dir):
 
 def forward_fill(spark, data_dir):
     nav = Tables(spark, data_dir).nav_history
-    return C.forward_fill(C.parse_nav_lines(C.main_nav_lines(nav)))
+    return C.forward_fill(C.main_nav_lines(nav))
 
 
 def dedupe_by_key(spark, data_dir):

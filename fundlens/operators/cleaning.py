@@ -1,9 +1,10 @@
 """Cleaning and data-quality operators for landed NAV, transactions and scheme metrics.
 
-NAV cleaning is written so that no task ever holds a whole fund's raw lines:
-raw lines are first reduced to one row per (fund, date) with a partial
-aggregation, and the forward fill then runs over those daily rows, whose number
-per fund is bounded by the calendar.
+NAV cleaning first reduces landed lines to one row per (fund, date) with a
+partial aggregation, so repeated lines collapse before any shuffle; the
+forward fill then runs as a window over those daily rows, whose number per
+fund is bounded by the calendar. Only the per-row ``forward_fill`` view keeps
+every line, as one spillable window per fund.
 """
 
 from __future__ import annotations
@@ -52,23 +53,19 @@ def parse_nav_lines(lines: DataFrame) -> DataFrame:
             .filter(F.col("date").isNotNull()))
 
 
-def forward_fill(parsed: DataFrame) -> DataFrame:
+def forward_fill(lines: DataFrame) -> DataFrame:
     """Fill a NULL price from the nearest earlier non-NULL line of the fund, per row.
 
-    Order is (date, line_no) within a fund; no row is added or removed. The
-    carry from earlier days comes from a window over one row per (fund, date),
-    the carry within a day from a window over that day's lines.
+    Order is (date, line_no) within a fund; no row is added or removed. Lines
+    are hashed by fund and parsed after the shuffle; a fund's lines number about
+    one per calendar day, and the running fill is one spillable window.
+    Input: line_no, amfi_code, date and nav as text or typed; invalid dates dropped.
     """
-    valid_line = F.when(F.col("nav").isNotNull(), F.col("line_no"))
-    daily = parsed.groupBy("amfi_code", "date").agg(F.max_by("nav", valid_line).alias("last_valid"))
-    w_days = Window.partitionBy("amfi_code").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    carry = daily.select("amfi_code", "date",
-                         F.last("last_valid", ignorenulls=True).over(w_days).alias("carry_in"))
-    w_day = (Window.partitionBy("amfi_code", "date").orderBy("line_no")
-             .rowsBetween(Window.unboundedPreceding, 0))
-    return (parsed.join(carry, ["amfi_code", "date"], "left")
-            .select("line_no", "amfi_code", "date",
-                    F.coalesce(F.last("nav", ignorenulls=True).over(w_day), F.col("carry_in")).alias("nav")))
+    parsed = (lines.repartition("amfi_code")
+              .select("line_no", "amfi_code", strict_date("date").alias("date"), to_number("nav").alias("nav"))
+              .filter(F.col("date").isNotNull()))
+    w = Window.partitionBy("amfi_code").orderBy("date", "line_no").rowsBetween(Window.unboundedPreceding, 0)
+    return parsed.select("line_no", "amfi_code", "date", F.last("nav", ignorenulls=True).over(w).alias("nav"))
 
 
 def dedupe_by_key(parsed: DataFrame, keep: str = "first") -> DataFrame:
@@ -81,21 +78,17 @@ def dedupe_by_key(parsed: DataFrame, keep: str = "first") -> DataFrame:
 
 
 def _by_fund_daily(lines: DataFrame, *aggs) -> DataFrame:
-    """Lines hashed by fund once, parsed, then reduced to one row per (fund, date).
-
-    Hashing on the fund alone also satisfies the (fund, date) aggregation and
-    the per-fund windows that follow, so the whole clean runs on one shuffle
-    and its output stays partitioned by fund for the metrics downstream. Dates
-    and prices are parsed after the shuffle, spread over all tasks. Lines with
-    an invalid date fall into a (fund, NULL) group whose aggregates are masked
-    to NULL here and which the caller drops after its windows.
+    """Lines parsed and reduced to one row per (fund, date).
+
+    The reduction is a partial aggregation, so repeated lines (however many
+    copies of one fund and date) collapse before the shuffle; the per-fund
+    windows that follow then see at most one row per calendar day.
     """
     extra = [c for c in lines.columns if c not in ("line_no", "amfi_code", "date", "nav")]
-    parsed = lines.repartition("amfi_code").select(
-        "line_no", "amfi_code", strict_date("date").alias("date"), to_number("nav").alias("nav"), *extra)
-    daily = parsed.groupBy("amfi_code", "date").agg(*aggs)
-    names = [c for c in daily.columns if c not in ("amfi_code", "date")]
-    return daily.select("amfi_code", "date", *[F.when(F.col("date").isNotNull(), F.col(c)).alias(c) for c in names])
+    parsed = (lines.select("line_no", "amfi_code", strict_date("date").alias("date"),
+                           to_number("nav").alias("nav"), *extra)
+              .filter(F.col("date").isNotNull()))
+    return parsed.groupBy("amfi_code", "date").agg(*aggs)
 
 
 def _first_and_last_valid(prefix: str, cond=None) -> list:
@@ -107,7 +100,7 @@ def _first_and_last_valid(prefix: str, cond=None) -> list:
 
 
 def _kept(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("date").isNotNull() & (F.col("nav") > 0))
+    return df.filter(F.col("nav") > 0)
 
 
 def clean_nav(lines: DataFrame) -> DataFrame:
@@ -134,7 +127,7 @@ def clean_nav_history(nav_raw: DataFrame, with_line_no: bool = False) -> DataFra
 def nav_source_lines(nav_raw: DataFrame) -> DataFrame:
     """Main-file and per-fund-file lines from one scan, keyed by fund, with a ``per_fund`` flag.
 
-    Dates and prices stay text here; they are parsed after the shuffle by fund.
+    Dates and prices stay text here; they are parsed by the cleaner.
     """
     is_main = (F.col("source_file") == MAIN_NAV_FILE) & F.col("amfi_code").isNotNull()
     is_per_fund = F.col("source_file").rlike(PER_FUND_NAV_FILE_RE)
@@ -237,18 +230,30 @@ def cleaning_audit(nav_raw: DataFrame, txn_raw: DataFrame, perf_raw: DataFrame)
     One row per (dataset, rule) with zero counts included; for scheme metrics
     rows are counted per flag, and the expense range is reported as values.
     """
-    nav_lines = main_nav_lines(nav_raw).select("line_no", "amfi_code",
-                                               strict_date("date").alias("date"), to_number("nav").alias("nav"))
-    valid = nav_lines.filter(F.col("date").isNotNull())
-    filled = forward_fill(valid).withColumnRenamed("nav", "filled")
-    firsts = dedupe_by_key(valid).select("line_no", F.lit(True).alias("is_first"))
-    nav_tagged = (nav_lines.join(filled.select("line_no", "filled"), "line_no", "left")
-                  .join(firsts, "line_no", "left")
-                  .select(_first_failed([
-                      ("bad_date", F.col("date").isNull()),
-                      ("unfilled_nav", F.col("filled").isNull()),
-                      ("duplicate", F.col("is_first").isNull()),
-                      ("nav_not_positive", F.col("filled") <= 0)]).alias("rule")))
+    # Main-file counts per rule from one row per (fund, date): repeated lines collapse
+    # in partial aggregations, and the fill carry is a window over those daily rows.
+    lines = main_nav_lines(nav_raw).select("line_no", "amfi_code", strict_date("date").alias("date"),
+                                           to_number("nav").alias("nav"))
+    bad_dates = lines.agg(F.count_if(F.col("date").isNull()).alias("bad_date"))
+    valid = lines.filter(F.col("date").isNotNull())
+    nonnull_line = F.when(F.col("nav").isNotNull(), F.col("line_no"))
+    day = valid.groupBy("amfi_code", "date").agg(
+        F.count("*").alias("cnt"), F.min_by("nav", "line_no").alias("first_nav"),
+        F.min(nonnull_line).alias("first_nonnull"), F.max_by("nav", nonnull_line).alias("last_valid"))
+    leading = (valid.join(day.select("amfi_code", "date", "first_nonnull"), ["amfi_code", "date"])
+               .groupBy("amfi_code", "date")
+               .agg(F.count_if(F.col("first_nonnull").isNull() | (F.col("line_no") < F.col("first_nonnull")))
+                    .alias("lead")))
+    before = Window.partitionBy("amfi_code").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    days = (day.join(leading, ["amfi_code", "date"])
+            .withColumn("_earlier", F.max(F.col("first_nonnull").isNotNull().cast("int")).over(before))
+            .withColumn("_carry", F.last("last_valid", ignorenulls=True).over(before)))
+    unfilled = F.when(F.coalesce(F.col("_earlier"), F.lit(0)) == 1, F.lit(0)).otherwise(F.col("lead"))
+    first_ok = unfilled == 0
+    nav_counts = days.agg(
+        F.sum(unfilled).alias("unfilled_nav"),
+        F.sum(F.col("cnt") - unfilled - F.when(first_ok, 1).otherwise(0)).alias("duplicate"),
+        F.count_if(first_ok & (F.coalesce(F.col("first_nav"), F.col("_carry")) <= 0)).alias("nav_not_positive"))
     nav_rules = ["bad_date", "unfilled_nav", "duplicate", "nav_not_positive"]
 
     ctype = canonical_type("transaction_type")
@@ -278,7 +283,10 @@ def cleaning_audit(nav_raw: DataFrame, txn_raw: DataFrame, perf_raw: DataFrame)
         *[F.struct(F.lit(r).alias("rule"), F.lit(None).cast("long").alias("rows"),
                    F.col(r).alias("value")) for r in ["expense_min", "expense_max"]])).alias("x")
     ).select("dataset", "x.rule", "x.rows", "x.value")
-    return (rule_counts(nav_tagged, "nav", nav_rules)
+    nav_rows = bad_dates.crossJoin(nav_counts).select(F.lit("nav").alias("dataset"), F.explode(F.array(*[
+        F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).cast("long").alias("rows"))
+        for r in nav_rules])).alias("x")).select("dataset", "x.rule", "x.rows", F.lit(None).cast("double").alias("value"))
+    return (nav_rows
             .unionByName(rule_counts(txn_tagged, "transactions", txn_rules))
             .unionByName(perf_rows))
 

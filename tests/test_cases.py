@@ -230,3 +230,41 @@ def test_merge_matches_literal_two_pass_definition(spark, seed):
                           for ln, f, c, d, p in lines])
     got = {(r.amfi_code, (r.date - D0).days): r.nav for r in C.merge_nav_sources(raw).collect()}
     assert got == _literal_merge(lines)
+
+
+def _literal_nav_audit(lines):
+    """First failed rule per main-file line, in plain Python, over (line, code, day or None, price)."""
+    counts = dict.fromkeys(["bad_date", "unfilled_nav", "duplicate", "nav_not_positive"], 0)
+    valid = sorted((c, d, ln, p) for ln, c, d, p in lines if d is not None)
+    counts["bad_date"] = sum(1 for _, _, d, _ in lines if d is None)
+    last, seen = {}, set()
+    for c, d, ln, p in valid:
+        if p is not None:
+            last[c] = p
+        filled = last.get(c)
+        first = (c, d) not in seen
+        seen.add((c, d))
+        if filled is None:
+            counts["unfilled_nav"] += 1
+        elif not first:
+            counts["duplicate"] += 1
+        elif filled <= 0:
+            counts["nav_not_positive"] += 1
+    return counts
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_nav_audit_counts_match_row_by_row_rules(spark, seed):
+    import random
+    from fundlens.operators.cleaning import cleaning_audit
+    rnd = random.Random(seed)
+    # Made-up main-file lines: repeated days, missing and non-positive prices, some invalid dates.
+    lines = [(ln, rnd.choice(["7", "8"]), rnd.choice([None] + list(range(8))),
+              rnd.choice([None, None, None, 0.0, -1.0, 5.0, 6.0])) for ln in range(150)]
+    raw = raw_nav(spark, [(ln, "nav_history.csv", c, "31-02-2024" if d is None else
+                           (D0 + dt.timedelta(days=d)).isoformat(), None if p is None else str(p))
+                          for ln, c, d, p in lines])
+    txn = spark.createDataFrame([], RAW_SCHEMAS["investor_transactions"])
+    perf = spark.createDataFrame([], RAW_SCHEMAS["scheme_performance"])
+    got = {r.rule: r.rows for r in cleaning_audit(raw, txn, perf).filter("dataset = 'nav'").collect()}
+    assert got == _literal_nav_audit(lines)
