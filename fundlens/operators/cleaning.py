@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions import sqltext as _q
+from fundlens.sources.tables import RAW_SCHEMAS
 from fundlens.functions.columns import (KYC_STATES, canonical_kyc, canonical_type,
                                         strict_date, strip, to_number)
 
@@ -482,3 +483,21 @@ UNION ALL SELECT 'performance', 'expense_out_of_range', count(*) FILTER (WHERE e
   FROM clean_perf
 UNION ALL SELECT 'performance', 'expense_min', NULL, min(expense_ratio_pct) FROM clean_perf
 UNION ALL SELECT 'performance', 'expense_max', NULL, max(expense_ratio_pct) FROM clean_perf"""
+
+
+def _profile_sql(table: str) -> str:
+    fields = RAW_SCHEMAS[table].fields
+    parts = []
+    for f in fields:
+        c = f'"{f.name}"'
+        floating = f.dataType.typeName() in ("double", "float")
+        nulls = f"{c} IS NULL OR isnan({c})" if floating else f"{c} IS NULL"
+        inf = f"count(*) FILTER (WHERE isinf({c}))::BIGINT" if floating else "NULL::BIGINT"
+        parts.append(f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+                     f"count(*)::BIGINT AS row_count, count(*) FILTER (WHERE {nulls})::BIGINT AS null_count, "
+                     f"{inf} AS inf_count, (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})))"
+                     f"::BIGINT AS duplicate_rows, count(*) = 0 AS is_empty FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+PROFILE_TABLE_SQL = _profile_sql("investor_transactions")

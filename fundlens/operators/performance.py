@@ -529,3 +529,30 @@ SELECT series, kind, label, d AS date,
        CASE WHEN r IS NOT NULL THEN exp(sum(ln(1 + r)) OVER (PARTITION BY series ORDER BY d
          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) - 1 END AS cum_return
 FROM both_rows"""
+
+
+# The t-test p-value stated with closed-form series terms: for even nu the terms are
+# c^k * Gamma(k + 1/2) / (Gamma(1/2) * Gamma(k + 1)), k < nu/2; for odd nu they are
+# c^k * Gamma(k + 1) * Gamma(3/2) / Gamma(k + 3/2), k <= (nu - 3)/2.
+_P_VALUE_SQL = """CASE
+  WHEN n - 2 < 1 OR r IS NULL THEN NULL
+  WHEN abs(r) >= 1 THEN 0.0
+  WHEN (n - 2) % 2 = 0 THEN greatest(0.0, least(1.0, 1 - abs(r) * list_sum(list_transform(
+    range(0, CAST((n - 2) / 2 AS BIGINT)),
+    lambda k: exp(k * ln(1 - r * r) + lgamma(k + 0.5) - lgamma(0.5) - lgamma(k + 1))))))
+  ELSE greatest(0.0, least(1.0, 1 - 2 / pi() * (asin(abs(r)) + CASE WHEN n - 2 >= 3 THEN
+    abs(r) * sqrt(1 - r * r) * list_sum(list_transform(range(0, CAST((n - 3) / 2 AS BIGINT)),
+    lambda k: exp(k * ln(1 - r * r) + lgamma(k + 1) + lgamma(1.5) - lgamma(k + 1.5)))) ELSE 0 END)))
+END"""
+
+ALPHA_BETA_REPORT_SQL = f"""WITH {ALPHA_BETA_SQL_CTES},
+fit AS (
+  SELECT amfi_code, n, CASE WHEN n >= 2 AND sxx > 0 THEN b END AS beta,
+         CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS r,
+         CASE WHEN n >= 2 AND sxx > 0 THEN a * {TRADING_DAYS} END AS alpha_ann, sxx, syy
+  FROM ab)
+SELECT amfi_code, scheme_name, fund_house, beta, r AS r_value,
+       CASE WHEN n >= 3 AND r IS NOT NULL THEN {_P_VALUE_SQL} END AS p_value,
+       CASE WHEN n >= 3 AND r IS NOT NULL THEN sqrt((1 - r * r) * syy / sxx / (n - 2)) END AS stderr,
+       n::BIGINT AS n_obs, alpha_ann * 100 AS alpha_annual_pct
+FROM (SELECT f.*, m.scheme_name, m.fund_house FROM fit f LEFT JOIN fund_master m USING (amfi_code))"""
