@@ -57,6 +57,14 @@ def _clean_inputs(spark: SparkSession, data_dir: str, freeze: bool = False):
     return t, nav, txn, perf
 
 
+def _all_written(results: dict) -> dict:
+    """Entries of a ``put_many``; any failure is raised, so nothing partial is committed."""
+    for name, entry in results.items():
+        if isinstance(entry, Exception):
+            raise RuntimeError(f"writing {name} failed") from entry
+    return results
+
+
 def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return stage(spark, work_root(spark), df, name)
 
@@ -67,7 +75,7 @@ def write_processed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_for(spark, "processed")
     frames = {"nav_history": nav.drop("line_no"), "investor_transactions": txn, "scheme_performance": perf}
     frames.update({name: getattr(t, name) for name in PASS_THROUGH})
-    entries = {name: store.put(name, df, fmt="csv") for name, df in frames.items()}
+    entries = _all_written(store.put_many(frames, fmt="csv"))
     store.commit(list(entries.values()))
     return _counts(spark, [(n, e["row_count"]) for n, e in entries.items()], "dataset")
 
@@ -126,14 +134,21 @@ def export_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     t, nav, txn, perf = _clean_inputs(spark, data_dir, freeze=True)
     tables = {name: _stage(spark, df, name) for name, df in W.Star(t.fund_master, nav, txn, perf).tables().items()}
     store = store_for(spark, "reports")
-    rows, written = [], []
+    frames, rows, written = {}, [], []
     for name, report in Q.REPORTS.items():
         try:
-            entry = store.put(file_name(name), report(tables), fmt="csv", single_file=True)
+            frames[name] = report(tables)
+        except Exception as exc:  # a report that cannot even be planned is recorded as failed
+            frames[name] = exc
+    planned = {file_name(n): df for n, df in frames.items() if not isinstance(df, Exception)}
+    results = store.put_many(planned, fmt="csv", single_file=True)
+    for name in Q.REPORTS:
+        entry = results.get(file_name(name), frames[name])
+        if isinstance(entry, Exception):
+            rows.append((name, "failed", None))
+        else:
             written.append(entry)
             rows.append((name, "ok", entry["row_count"]))
-        except Exception:  # a failed report is recorded and the rest still run
-            rows.append((name, "failed", None))
     if written:
         store.commit(written)
     return spark.createDataFrame(rows, "report_name string, status string, row_count bigint")
@@ -181,7 +196,7 @@ def advanced_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "portfolio_hhi": hhi, "hhi_extremes": R.hhi_extremes(hhi),
         "concentration_summary": R.concentration_summary(hhi), "top_sector_frequency": R.top_sector_frequency(hhi),
     }
-    store.commit([store.put(name, df) for name, df in outputs.items()])
+    store.commit(list(_all_written(store.put_many(outputs)).values()))
     return var
 
 
@@ -200,7 +215,7 @@ def chart_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "sector_allocation": E.sector_allocation(t.portfolio_holdings), "rolling_nav": E.rolling_nav(trend),
     }
     store = store_for(spark, "charts")
-    entries = {name: store.put(name, df, fmt="csv") for name, df in charts.items()}
+    entries = _all_written(store.put_many(charts, fmt="csv"))
     store.commit(list(entries.values()))
     return _counts(spark, [(n, e["row_count"]) for n, e in entries.items()], "dataset")
 

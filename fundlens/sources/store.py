@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,22 @@ class TableStore:
         count = self._read_path(path, fmt, df.schema if fmt == "csv" else None).count()
         return {"name": name, "path": path, "format": fmt, "row_count": int(count), "version": version}
 
+    def put_many(self, items: dict[str, DataFrame], fmt: str = "parquet", single_file: bool = False,
+                 workers: int = 4) -> dict[str, dict | Exception]:
+        """``put`` several independent outputs as concurrent Spark jobs.
+
+        Small outputs leave most cores idle when written one after another;
+        Spark schedules jobs submitted from several threads side by side. The
+        result maps each name to its entry, or to the exception it raised.
+        """
+        def one(name: str):
+            try:
+                return self.put(name, items[name], fmt=fmt, single_file=single_file)
+            except Exception as exc:  # returned to the caller, which decides
+                return exc
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            return dict(zip(items, pool.map(one, list(items))))
+
     def commit(self, entries: list[dict]) -> None:
         """Make the written versions current together, with one manifest append."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
