@@ -9,6 +9,8 @@ a lost executor then recomputes from the stored copy, not from the raw scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +55,8 @@ def _clean_inputs(spark: SparkSession, data_dir: str, freeze: bool = False):
     txn = C.clean_transactions(t.investor_transactions)
     perf = C.clean_scheme_performance(t.scheme_performance)
     if freeze:
-        nav, txn, perf = (_stage(spark, df, n) for df, n in ((nav, "nav"), (txn, "txn"), (perf, "perf")))
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            nav, txn, perf = pool.map(lambda item: _stage(spark, *item), [(nav, "nav"), (txn, "txn"), (perf, "perf")])
     return t, nav, txn, perf
 
 
@@ -89,14 +92,14 @@ def _write_star(master: DataFrame, nav: DataFrame, txn: DataFrame, perf: DataFra
     dimension work is not repeated. Nothing becomes current until all six are
     written, so a failure part-way leaves the previous warehouse in place.
     """
-    dims = {"dim_fund": store.put("dim_fund", W.build_dim_fund(master)),
-            "dim_date": store.put("dim_date", W.build_dim_date(nav, txn)),
-            "dim_investor": store.put("dim_investor", W.build_dim_investor(txn))}
+    dims = _all_written(store.put_many({"dim_fund": W.build_dim_fund(master),
+                                        "dim_date": W.build_dim_date(nav, txn),
+                                        "dim_investor": W.build_dim_investor(txn)}))
     dim_fund, dim_date, dim_investor = (store.read_entry(dims[n]) for n in ("dim_fund", "dim_date", "dim_investor"))
-    facts = {"fact_nav": store.put("fact_nav", W.build_fact_nav(nav, dim_fund, dim_date)),
-             "fact_transactions": store.put("fact_transactions",
-                                            W.build_fact_transactions(txn, dim_fund, dim_investor, dim_date)),
-             "fact_performance": store.put("fact_performance", W.build_fact_performance(perf, dim_fund))}
+    facts = _all_written(store.put_many({
+        "fact_nav": W.build_fact_nav(nav, dim_fund, dim_date),
+        "fact_transactions": W.build_fact_transactions(txn, dim_fund, dim_investor, dim_date),
+        "fact_performance": W.build_fact_performance(perf, dim_fund)}))
     entries = {**dims, **facts}
     store.commit([entries[n] for n in W.STAR_TABLES])
     return [(n, entries[n]["row_count"]) for n in W.STAR_TABLES]
@@ -113,9 +116,8 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, store the cleaned inputs, build the star from the stored copies, store it, verify counts."""
     t, nav, txn, perf = _clean_inputs(spark, data_dir)
     staged = store_for(spark, "staged")
-    cleaned = {name: staged.put(name, df) for name, df in
-               [("nav_history", nav), ("investor_transactions", txn), ("fund_master", t.fund_master),
-                ("scheme_performance", perf)]}
+    cleaned = _all_written(staged.put_many({"nav_history": nav, "investor_transactions": txn,
+                                            "fund_master": t.fund_master, "scheme_performance": perf}))
     staged.commit(list(cleaned.values()))
     store = store_for(spark, "warehouse")
     written = dict(_write_star(*(staged.read_entry(cleaned[n]) for n in
