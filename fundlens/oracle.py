@@ -18,7 +18,7 @@ def _collect() -> dict[str, str]:
     out = {}
     for module in _MODULES:
         for name, value in vars(module).items():
-            if name.endswith("_SQL") and isinstance(value, str) and not name.endswith("_CTE_SQL"):
+            if name.endswith("_SQL") and not name.startswith("_") and isinstance(value, str):
                 out[name[:-4].lower()] = value
     return out
 
