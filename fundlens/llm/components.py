@@ -26,14 +26,19 @@ def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             root = further
 
 
-def _smallest(links: DataFrame, vertex: str, other: str) -> DataFrame:
-    """The smallest neighbour by vertex, summed up before the shuffle.
+def join_apart(rows: DataFrame, summed: DataFrame, key: str) -> DataFrame:
+    """Inner join of rows with an aggregate by the same key, in which both sides are shuffled.
 
-    The key is computed anew so that the join shuffles both of its sides, which
-    lets adaptive execution split the links of a vertex that has very many.
+    Spark would reuse the aggregate's partitions and leave all rows of a key to one task. With the key spelled
+    differently it deals both sides anew, and adaptive execution can then split the rows of a key that has very many.
     """
-    least = links.groupBy(F.col(vertex).alias("v")).agg(F.min(other).alias("least"))
-    return least.select((F.col("v") + F.lit(0)).alias(vertex), "least")
+    inverted = summed.withColumn(key, F.bitwise_not(key)).withColumnRenamed(key, "inverted_key")
+    return rows.join(inverted, F.col(key) == F.bitwise_not("inverted_key")).drop("inverted_key")
+
+
+def _smallest(links: DataFrame, vertex: str, other: str) -> DataFrame:
+    """The smallest neighbour by vertex, summed up before the shuffle."""
+    return links.groupBy(F.col(vertex).alias("vertex")).agg(F.min(other).alias("least"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -56,11 +61,11 @@ def connected_components(links: DataFrame) -> DataFrame:
                     .union(current.select("lo", "lo")).distinct())
         before = state
         both = current.select(F.col("lo").alias("v"), F.col("hi").alias("n")).union(current.select("hi", "lo"))
-        nearest = _smallest(both, "v", "n").withColumnRenamed("v", "lo")
-        upper = current.join(nearest, "lo").select("hi", F.least("lo", "least").alias("lo")).distinct()
+        nearest = _smallest(both, "v", "n").withColumnRenamed("vertex", "lo")
+        upper = join_apart(current, nearest, "lo").select("hi", F.least("lo", "least").alias("lo")).distinct()
         upper = stage(spark, work_root(spark), upper, "links")
-        nearest = _smallest(upper, "hi", "lo")
-        lower = (upper.join(nearest, "hi").where(F.col("lo") != F.col("least"))
+        nearest = _smallest(upper, "hi", "lo").withColumnRenamed("vertex", "hi")
+        lower = (join_apart(upper, nearest, "hi").where(F.col("lo") != F.col("least"))
                  .select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
                  .union(nearest.select("hi", "least")).distinct())
         current = stage(spark, work_root(spark), lower, "links")

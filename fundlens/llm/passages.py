@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.llm.components import join_apart
 from fundlens.llm.words import owners, split_words, text_slices, word_hashes
 from fundlens.session import work_root
 from fundlens.sources.store import stage
@@ -75,14 +76,13 @@ def _seed_rows(docs: DataFrame) -> DataFrame:
 def _matches(found: DataFrame) -> DataFrame:
     """Each seed with the place of the same seed in the first document that has it.
 
-    So a passage in thousands of documents gives one match a seed and document. The key is computed anew
-    after the aggregation, which lets adaptive execution split the rows of a very common seed.
+    So a passage in thousands of documents gives one match a seed and document.
     """
     firsts = found.groupBy("seed").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"),
         F.min_by("at", F.when(F.col("first"), F.col("doc_id"))).alias("source_at")).where("source_id < last_id")
-    firsts = firsts.select((F.col("seed") + F.lit(0)).alias("seed"), "source_id", "source_at")
-    return found.join(firsts, "seed").where("doc_id <> source_id").select("doc_id", "source_id", "at", "source_at")
+    firsts = firsts.select("seed", "source_id", "source_at")
+    return join_apart(found, firsts, "seed").where("doc_id <> source_id").select("doc_id", "source_id", "at", "source_at")
 
 
 def chains(at: np.ndarray, source_at: np.ndarray) -> list[tuple[int, int, int, int]]:

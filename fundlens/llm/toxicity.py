@@ -117,7 +117,7 @@ def fit_toxicity(labelled: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1) of up to ``rows`` documents, chosen by a hash of ``doc_id``.
 
     The numbers of texts with each token are summed on the cluster into a table of fixed size. The extreme-value law is fitted to the best segments of
-    clean texts, and a logistic curve turns evidence into a probability. Without both labels every score is 0.
+    clean texts, and a logistic curve turns evidence into a probability. Without both labels every score is next to 0.
     """
     spark = labelled.sparkSession
     known = labelled.where(F.col("toxic").isin(0, 1)).select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
