@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.llm.words import split_words, text_slices
+from fundlens.llm.words import DISTINCT_BYTES, split_words, text_slices
 
 SAMPLE_CHARS = 40_000
 SAMPLE_DOCS = 200
@@ -142,7 +142,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = CrossParser.load(samples)
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=DISTINCT_BYTES):
             letters, costs = parser.costs(part.column("text"))
             order = np.sort(np.column_stack((costs, np.full((len(costs), 2), np.inf))), axis=1)
             known = (letters > 0) & bool(samples)

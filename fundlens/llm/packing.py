@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.tokens import WordTokenizer, tokenizer_path
-from fundlens.llm.words import text_slices
+from fundlens.llm.words import DISTINCT_BYTES, text_slices
 
 DIMENSIONS = 4
 CELL_BITS = 15
@@ -39,9 +39,13 @@ def directions(texts: pa.Array) -> np.ndarray:
     counts = np.maximum(np.diff(edges) - 3, 0)
     some = counts > 0
     begin = edges[:-1][some]
-    for k in range(DIMENSIONS):
-        ones = np.concatenate(([0], np.cumsum((grams >> np.uint32(31 - k)).astype(np.uint8) & 1, dtype=np.int64)))
-        out[some, k] = 2.0 * (ones[begin + counts[some]] - ones[begin]) - counts[some]
+    signs = grams >> np.uint32(32 - DIMENSIONS)
+    for k in range(0, DIMENSIONS, 2):  # two coordinates share a sum, 32 bits each
+        both = np.array([(n >> k & 1) << 32 | n >> k + 1 & 1 for n in range(1 << DIMENSIONS)], np.int64)
+        total = np.concatenate(([0], np.cumsum(both[signs])))
+        ones = total[begin + counts[some]] - total[begin]
+        out[some, k] = 2.0 * (ones >> 32) - counts[some]
+        out[some, k + 1] = 2.0 * (ones & 0xFFFFFFFF) - counts[some]
     out[some] /= np.sqrt(counts[some])[:, None]
     return out
 
@@ -134,7 +138,7 @@ def pack_sequences(docs: DataFrame, length: int = 2048, tokenizer: str | None =
             kinds = [pa.binary() if name == "tokens" else pa.int64() for name in names]
             columns = zip(*pieces) if pieces else [[]] * len(names)
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=DISTINCT_BYTES):
             ids, offsets = encoder.encode(part.column("text"))
             pieces: list[tuple] = []
             for k, doc_id in enumerate(part.column("doc_id").to_pylist()):

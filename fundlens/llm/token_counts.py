@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.tokens import WordTokenizer, tokenizer_path
-from fundlens.llm.words import text_slices
+from fundlens.llm.words import DISTINCT_BYTES, text_slices
 
 
 def token_lengths(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """One row a document with its encoded length in ``tokens``; null and empty texts have 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordTokenizer.load(tokenizer_path(tokenizer, "word_bpe_49k.json"))
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=DISTINCT_BYTES):
             yield pa.RecordBatch.from_arrays([pa.array(encoder.counts(part.column("text")), pa.int64())], ["tokens"])
     return docs.select(F.col("text").cast("string")).mapInArrow(run, "tokens long")
 

@@ -66,12 +66,10 @@ class WordTokenizer:
         found = [t.id for t in self._whole.model.tokenize(piece)]
         return found + self._encode(word[len(letters):]) if len(letters) < len(word) else found
 
-    def _place(self, word: str) -> int:
-        place = self._known.get(word)
-        if place is None:
-            ids = self._ids(word)
-            place = self._known[word] = len(self._flat) << _LENGTH_BITS | len(ids)
-            self._flat.extend(ids)
+    def _learn(self, word: str) -> int:
+        ids = self._ids(word)
+        place = self._known[word] = len(self._flat) << _LENGTH_BITS | len(ids)
+        self._flat.extend(ids)
         return place
 
     def _places(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,7 +78,9 @@ class WordTokenizer:
             self._forget()
         words, offsets = split_words(texts)
         encoded = words.dictionary_encode()
-        places = np.array([self._place(w) for w in encoded.dictionary.to_pylist()], np.int64)
+        distinct = encoded.dictionary.to_pylist()
+        known = map(self._known.get, distinct)
+        places = np.array([self._learn(w) if p is None else p for w, p in zip(distinct, known)], np.int64)
         places = places[encoded.indices.to_numpy()]
         return places >> _LENGTH_BITS, places & ((1 << _LENGTH_BITS) - 1), offsets
 

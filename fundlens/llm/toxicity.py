@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.words import owners, split_words, text_slices
+from fundlens.llm.words import DISTINCT_BYTES, owners, split_words, text_slices
 from fundlens.session import work_root
 from fundlens.sources.store import stage
 
@@ -127,7 +127,7 @@ def fit_toxicity(labelled: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, BUCKETS), np.int64)
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=DISTINCT_BYTES):
             buckets, places, offsets = _tokens(part.column("text"))
             toxic, text = part.column("toxic").to_numpy(), owners(offsets)
             for column in buckets.T:
@@ -145,7 +145,7 @@ def fit_toxicity(labelled: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
     model = ToxicityModel(_log_odds(counts) - np.float32(DRIFT))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=DISTINCT_BYTES):
             yield pa.RecordBatch.from_pylist([
                 {"toxic": toxic, "words": int(words), "scores": [s for *_, s in found]}
                 for toxic, (words, found) in zip(part.column("toxic").to_pylist(), _scored(part.column("text"), model.weights))
@@ -185,7 +185,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     passage = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64()), ("p", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=DISTINCT_BYTES):
             judged = [_evidence(n, found, model) for n, found in _scored(part.column("text"), model.weights)]
             chance = 1 / (1 + np.exp(-np.clip(model.slope * np.array([x for x, _ in judged]) + model.bias, -700, 700)))
             spans = [[dict(zip(("start", "end", "score", "p"), s)) for s in kept] for _, kept in judged]

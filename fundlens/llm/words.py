@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 2_000_000
+DISTINCT_BYTES = 8_000_000  # for work on distinct words, of which longer slices have fewer in proportion
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
