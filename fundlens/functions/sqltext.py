@@ -69,10 +69,11 @@ def histogram(values_sql: str, bins: int) -> str:
     w = f"((hi - lo) / {bins})"
     return f"""hv AS ({values_sql}),
 hb AS (SELECT min(x) AS lo, max(x) AS hi FROM hv WHERE x IS NOT NULL),
+he AS (SELECT range + 1 AS bin, lo + range * {w} AS low FROM range({bins}) CROSS JOIN hb),
 hc AS (
-  SELECT CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((x - lo) / {w}) AS INT) + 1, {bins}) END AS bin,
-         count(*) AS c
-  FROM hv, hb WHERE x IS NOT NULL GROUP BY 1),
+  SELECT bin, count(*) AS c FROM (
+    SELECT CASE WHEN hi = lo THEN 1 ELSE (SELECT max(he.bin) FROM he WHERE he.low <= x) END AS bin
+    FROM hv, hb WHERE x IS NOT NULL) GROUP BY 1),
 hist AS (
   SELECT CAST(g.range + 1 AS INT) AS bin, lo + g.range * {w} AS bin_start,
          CASE WHEN g.range + 1 = {bins} THEN hi ELSE lo + (g.range + 1) * {w} END AS bin_end,

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 # Value buckets used to split each group before exact ranking; each bucket
 # holds about 1/QUANTILE_BUCKETS of its group.
 QUANTILE_BUCKETS = 1024
-# Up to this many groups, quantile bucket edges are used as constants rather than joined.
-MAX_CONSTANT_GROUPS = 64
 # Hash buckets for surrogate-key numbering.
 ID_BUCKETS = 1024
 
@@ -32,9 +30,8 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: dict[str, float],
     approximate bucket edges per group (a bounded sketch), counts per (group,
     bucket, value) with map-side combining, and exact ranks only inside the few
     buckets that hold a wanted position, taken over (value, count) pairs so a
-    value repeated a billion times is one row. The edges (groups x buckets
-    numbers) are brought to the driver and used as constants, so no row carries
-    them. Returns one row per group with a column per quantile name.
+    value repeated a billion times is one row. The edges are joined to
+    their group's rows and dropped before the next shuffle. Returns one row per group with a column per quantile name.
     """
     pooled = not by
     by = list(by) or ["_all"]
@@ -44,23 +41,8 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: dict[str, float],
     edges_q = [i / QUANTILE_BUCKETS for i in range(1, QUANTILE_BUCKETS)]
     sketch = base.groupBy(*by).agg(F.percentile_approx("_v", edges_q, 10000).alias("_edges"),
                                    F.count("*").alias("_n"))
-    groups = sketch.limit(MAX_CONSTANT_GROUPS + 1).collect()
-    if len(groups) <= MAX_CONSTANT_GROUPS:
-        edge_expr = None
-        for g in groups:
-            arr = F.array(*[F.lit(float(e)) for e in g["_edges"]])
-            match = None
-            for k in by:
-                c = F.col(k).eqNullSafe(F.lit(g[k]))
-                match = c if match is None else match & c
-            edge_expr = F.when(match, arr) if edge_expr is None else edge_expr.when(match, arr)
-        if edge_expr is None:
-            edge_expr = F.array().cast("array<double>")
-        counts = sketch.sparkSession.createDataFrame([tuple(g[k] for k in by) + (g["_n"],) for g in groups],
-                                                     sketch.select(*by, "_n").schema)
-        bucketed = _with_count_below(base.join(F.broadcast(counts), by), edge_expr, "_v", n_edges, "_b")
-    else:
-        bucketed = _with_count_below(base.join(sketch, by), F.col("_edges"), "_v", n_edges, "_b")
+    sketch = F.broadcast(sketch) if pooled else sketch  # pooled: a single row
+    bucketed = _with_count_below(base.join(sketch, by), F.col("_edges"), "_v", n_edges, "_b")
     # Distinct values with multiplicities, per bucket.
     vc = bucketed.groupBy(*by, "_n", "_b", "_v").agg(F.count("*").alias("_c"))
     per_bucket = vc.groupBy(*by, "_n", "_b").agg(F.sum("_c").alias("_bc"))
@@ -121,16 +103,20 @@ def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     v = df.select(F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
     bounds = v.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
     w = (F.col("hi") - F.col("lo")) / F.lit(bins)
+    # Division may round a value on an edge into the bin beside it; the edges as returned decide.
+    guess = F.least(F.floor((F.col("_v") - F.col("lo")) / w).cast("int") + 1, F.lit(bins))
+    start = lambda b: F.col("lo") + (b - 1) * w
+    exact = (F.when((guess < bins) & (F.col("_v") >= start(guess + 1)), guess + 1)
+             .when((guess > 1) & (F.col("_v") < start(guess)), guess - 1).otherwise(guess))
     counted = (v.crossJoin(F.broadcast(bounds))
-               .withColumn("bin", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-                   F.least(F.floor((F.col("_v") - F.col("lo")) / w).cast("int") + 1, F.lit(bins))))
+               .withColumn("bin", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(exact))
                .groupBy("bin").agg(F.count("*").alias("count")))
     grid = (bounds.filter(F.col("lo").isNotNull())
             .select("lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
             .select("bin",
-                    (F.col("lo") + (F.col("bin") - 1) * w).alias("bin_start"),
+                    start(F.col("bin")).alias("bin_start"),
                     F.when(F.col("bin") == bins, F.col("hi"))
-                    .otherwise(F.col("lo") + F.col("bin") * w).alias("bin_end")))
+                    .otherwise(start(F.col("bin") + 1)).alias("bin_end")))
     return (grid.join(counted, "bin", "left")
             .select(F.col("bin").cast("int"), "bin_start", "bin_end",
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))

@@ -120,7 +120,8 @@ def read_nav_files(spark, data_dir):
 
 
 def parse_nav_payloads(spark, data_dir):
-    return S.parse_nav_payloads(Tables(spark, data_dir).nav_payloads)
+    from fundlens.plans.runs import payload_parse_run
+    return payload_parse_run(spark, data_dir)
 
 
 def nav_payload_upsert(spark, data_dir):
@@ -305,8 +306,9 @@ def alpha_beta(spark, data_dir):
 
 
 def alpha_beta_report(spark, data_dir):
+    from fundlens.plans.runs import report_run
     x = Inputs(spark, data_dir, shared=True)
-    return P.alpha_beta_report(_alpha_beta(x), x.master)
+    return report_run(spark, "performance", "alpha_beta", P.alpha_beta_report(_alpha_beta(x), x.master))
 
 
 def max_drawdown(spark, data_dir):
@@ -351,7 +353,8 @@ def aligned_returns(spark, data_dir):
 
 
 def var_cvar(spark, data_dir):
-    return Inputs(spark, data_dir, shared=True).var
+    from fundlens.plans.runs import report_run
+    return report_run(spark, "advanced", "var_cvar_report", Inputs(spark, data_dir, shared=True).var)
 
 
 def var_cvar_approx(spark, data_dir):
@@ -490,3 +493,17 @@ def rolling_nav(spark, data_dir):
 __all__ = [n for n in dir() if not n.startswith("_") and n not in
            ("annotations", "DataFrame", "SparkSession", "F", "C", "E", "I", "P", "R", "Q", "W", "S",
             "Tables", "Inputs")]
+
+
+def nav_staleness_report(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return C.nav_staleness_report(t.nav_history, t.fund_master)
+
+
+def investor_redemption_ratio(spark, data_dir):
+    return I.investor_redemption_ratio(C.clean_transactions(Tables(spark, data_dir).investor_transactions))
+
+
+def fund_flows_by_category(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return E.fund_flows_by_category(t.category_inflows, t.scheme_performance)

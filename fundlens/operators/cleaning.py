@@ -166,6 +166,29 @@ def merge_nav_sources(nav_raw: DataFrame, with_line_no: bool = False) -> DataFra
     return out if with_line_no else out.drop("line_no")
 
 
+def nav_staleness_report(nav_raw: DataFrame, master: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Per fund the last priced date and the longest run of days without a price up to ``as_of``.
+
+    ``as_of`` defaults to the latest priced date of any fund. Only prices of a line's own count, not filled ones. Of
+    equally long runs the earliest is given. Funds of the master that never had a price have NULLs.
+    """
+    priced = (nav_source_lines(nav_raw).select("amfi_code", strict_date("date").alias("date"), to_number("nav").alias("nav"))
+              .where("date is not null and nav > 0").select("amfi_code", "date").distinct())
+    if as_of is None:
+        priced = priced.crossJoin(F.broadcast(priced.agg(F.max("date").alias("as_of"))))  # one row
+    else:
+        priced = priced.withColumn("as_of", F.lit(as_of).cast("date")).where("date <= as_of")
+    following = F.lead("date").over(Window.partitionBy("amfi_code").orderBy("date"))
+    gap = F.datediff(F.coalesce(following, F.date_add("as_of", 1)), "date") - 1
+    runs = priced.withColumn("gap", gap).groupBy("amfi_code").agg(
+        F.max("date").alias("last_priced_date"), F.max("as_of").alias("as_of"),
+        F.min(F.struct((-F.col("gap")).alias("less"), F.date_add("date", 1).alias("start"))).alias("longest"))
+    return master.select("amfi_code").where("amfi_code is not null").distinct().join(runs, "amfi_code", "full").select(
+        "amfi_code", "last_priced_date", F.datediff("as_of", "last_priced_date").alias("days_since_price"),
+        (-F.col("longest.less")).alias("longest_gap_days"),
+        F.when(F.col("longest.less") < 0, F.col("longest.start")).alias("gap_start"))
+
+
 # ---------------------------------------------------------------- transactions
 
 def coerce_dates(txn_raw: DataFrame) -> DataFrame:
@@ -501,3 +524,18 @@ def _profile_sql(table: str) -> str:
 
 
 PROFILE_TABLE_SQL = _profile_sql("investor_transactions")
+
+NAV_STALENESS_REPORT_SQL = f"""WITH {NAV_SQL_CTES},
+priced AS (SELECT DISTINCT amfi_code, d FROM (
+  SELECT amfi_code, d, nav FROM main_lines UNION ALL SELECT amfi_code, d, nav FROM per_fund)
+  WHERE d IS NOT NULL AND nav > 0),
+latest AS (SELECT max(d) AS as_of FROM priced),
+gaps AS (
+  SELECT amfi_code, d, as_of, CAST(coalesce(lead(d) OVER (PARTITION BY amfi_code ORDER BY d), as_of + 1) - d AS INT) - 1 AS gap
+  FROM priced, latest),
+longest AS (SELECT *, row_number() OVER (PARTITION BY amfi_code ORDER BY gap DESC, d) AS k,
+                   max(d) OVER (PARTITION BY amfi_code) AS last_d FROM gaps),
+codes AS (SELECT amfi_code FROM fund_master WHERE amfi_code IS NOT NULL UNION SELECT amfi_code FROM priced)
+SELECT c.amfi_code, last_d AS last_priced_date, CAST(as_of - last_d AS INT) AS days_since_price, gap AS longest_gap_days,
+       CASE WHEN gap > 0 THEN d + 1 END AS gap_start
+FROM codes c LEFT JOIN (SELECT * FROM longest WHERE k = 1) l ON l.amfi_code = c.amfi_code"""

@@ -87,6 +87,15 @@ def category_inflow_matrix(inflows: DataFrame) -> DataFrame:
     return stacked.select("category", "x.month", F.col("x.v").cast("double").alias("net_inflow_crore"))
 
 
+def fund_flows_by_category(inflows: DataFrame, perf_raw: DataFrame) -> DataFrame:
+    """Net inflow per category and month beside the category's supplied assets, which carry no date."""
+    assets = (perf_raw.select("amfi_code", "category", "aum_crore").distinct()
+              .groupBy("category").agg(F.sum("aum_crore").alias("aum_crore")))
+    return category_inflow_matrix(inflows).join(assets, "category", "left").select(
+        "category", "month", "net_inflow_crore", "aum_crore",
+        (F.try_divide("net_inflow_crore", "aum_crore") * 100).alias("flow_to_aum_pct"))
+
+
 def demographic_shares(txn_clean: DataFrame) -> DataFrame:
     """Transaction rows and their share by age group (NULL left out), gender and city tier."""
     dims = F.array(
@@ -303,3 +312,9 @@ SELECT a.amfi_code AS fund_a, b.amfi_code AS fund_b,
                  IS NOT NULL THEN 1.0
             ELSE covar_samp(a.r, b.r) / nullif(stddev_samp(a.r) * stddev_samp(b.r), 0) END AS corr
 FROM used a JOIN used b USING (d) GROUP BY a.amfi_code, b.amfi_code"""
+
+FUND_FLOWS_BY_CATEGORY_SQL = f"""WITH flows AS ({CATEGORY_INFLOW_MATRIX_SQL}),
+assets AS (SELECT category, sum(aum_crore) AS aum_crore
+           FROM (SELECT DISTINCT amfi_code, category, aum_crore FROM scheme_performance) GROUP BY 1)
+SELECT f.category, f.month, f.net_inflow_crore, a.aum_crore, f.net_inflow_crore / nullif(a.aum_crore, 0) * 100 AS flow_to_aum_pct
+FROM flows f LEFT JOIN assets a ON a.category = f.category"""

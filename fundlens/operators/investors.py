@@ -81,6 +81,19 @@ def cohort_highlights(summary: DataFrame) -> DataFrame:
                     "modal_top_fund"))
 
 
+def investor_redemption_ratio(txn_clean: DataFrame) -> DataFrame:
+    """Per investor, redemptions over purchases (SIP and lump sum) by amount and by count, flagging net sellers."""
+    sold = F.col("transaction_type") == "Redemption"
+    amount = F.col("amount_inr").cast("decimal(30,8)")
+    money = lambda which: F.coalesce(F.round(F.sum(F.when(which, amount)), 2), F.lit(0)).cast("double")
+    per = txn_clean.where("investor_id is not null").groupBy("investor_id").agg(
+        F.count_if(~sold).alias("purchase_count"), F.count_if(sold).alias("redemption_count"),
+        money(~sold).alias("purchase_amount_inr"), money(sold).alias("redemption_amount_inr"))
+    return per.select("*", F.try_divide("redemption_count", "purchase_count").alias("count_ratio"),
+                      F.try_divide("redemption_amount_inr", "purchase_amount_inr").alias("amount_ratio"),
+                      (F.col("redemption_amount_inr") > F.col("purchase_amount_inr")).alias("net_seller"))
+
+
 def investment_continuity(txn_clean: DataFrame, txn_type: str = "Lumpsum", min_count: int = 6,
                           max_gap: int = 35) -> DataFrame:
     """Gaps between consecutive purchases of investors with at least ``min_count`` purchases.
@@ -100,7 +113,7 @@ def investment_continuity(txn_clean: DataFrame, txn_type: str = "Lumpsum", min_c
     min_g = F.when(F.col("_max_c") > 1, F.lit(0)).otherwise(F.coalesce(F.col("_min_gap"), F.lit(0)))
     return (per.filter(F.col("n") >= min_count)
             .select("investor_id", F.col("n").cast("long").alias("investment_transaction_count"),
-                    (F.datediff("_last", "_first") / (F.col("n") - 1)).alias("avg_gap_days"),
+                    F.try_divide(F.datediff("_last", "_first"), F.col("n") - 1).alias("avg_gap_days"),
                     max_g.cast("int").alias("max_gap_days"), min_g.cast("int").alias("min_gap_days"),
                     F.when(max_g > max_gap, F.lit("YES")).otherwise(F.lit("NO")).alias("at_risk_flag"),
                     F.col("total").alias("total_investment_amount_inr")))
@@ -294,3 +307,14 @@ GROUP BY a.risk_appetite"""
 
 GAP_HISTOGRAM_SQL = f"""WITH {CONTINUITY_SQL_CTES}, {_q.histogram("SELECT avg_gap_days AS x FROM continuity", 30)}
 SELECT * FROM hist"""
+
+INVESTOR_REDEMPTION_RATIO_SQL = f"""WITH {TXN_SQL_CTE},
+per AS (
+  SELECT investor_id, count(*) FILTER (transaction_type <> 'Redemption') AS purchase_count,
+         count(*) FILTER (transaction_type = 'Redemption') AS redemption_count,
+         coalesce({_q.exact_sum("CASE WHEN transaction_type <> 'Redemption' THEN amount_inr END", 2)}, 0) AS purchase_amount_inr,
+         coalesce({_q.exact_sum("CASE WHEN transaction_type = 'Redemption' THEN amount_inr END", 2)}, 0) AS redemption_amount_inr
+  FROM clean_txn WHERE investor_id IS NOT NULL GROUP BY 1)
+SELECT *, redemption_count / nullif(purchase_count, 0) AS count_ratio,
+       redemption_amount_inr / nullif(purchase_amount_inr, 0) AS amount_ratio,
+       redemption_amount_inr > purchase_amount_inr AS net_seller FROM per"""

@@ -139,7 +139,9 @@ def alpha_beta(returns: DataFrame, pairs: DataFrame, days: int = TRADING_DAYS) -
         F.regr_sxy(y, x).alias("_sxy"), F.regr_sxx(y, x).alias("_sxx"), F.regr_syy(y, x).alias("_syy"),
         F.count("*").alias("n_obs"))
     funds = returns.select("amfi_code").distinct()
-    r = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))
+    # Rounding can lift |r| of a fund that moves exactly with the index just above 1.
+    ratio = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))
+    r = F.when(ratio.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
     enough = F.col("n_obs") >= 2
     return (funds.join(stats, "amfi_code", "left")
             .select("amfi_code",

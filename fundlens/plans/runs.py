@@ -222,6 +222,20 @@ def chart_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts(spark, [(n, e["row_count"]) for n, e in entries.items()], "dataset")
 
 
+def payload_parse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listed price; payloads that can't be used are stored as ``rejected_payloads`` with a reason."""
+    payloads = Tables(spark, data_dir).nav_payloads
+    store_for(spark, "nav").write("rejected_payloads", S.rejected_payloads(payloads))
+    return S.parse_nav_payloads(payloads)
+
+
+def report_run(spark: SparkSession, group: str, name: str, report: DataFrame) -> DataFrame:
+    """Store one report as a CSV file and return its rows, computed once."""
+    rows = _stage(spark, report, name)
+    store_for(spark, group).write(name, rows, fmt="csv", sort_by=["amfi_code"], single_file=True)
+    return rows
+
+
 def payload_upsert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert parsed payload prices into the stored NAV table; rejected payloads are quarantined.
 

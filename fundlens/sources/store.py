@@ -22,6 +22,22 @@ MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "name string, path string, format string, row_count bigint, version string, committed_at timestamp"
 
 
+# A null differs from an empty text, and texts with quotes, line breaks or outer spaces read back as they were.
+CSV_OPTIONS = {"header": True, "nullValue": "\\N", "escape": '"',
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def file_status(spark: SparkSession, path: str):
+    """The Hadoop file status of ``path``, or None where nothing is; any other fault is raised."""
+    fs, location = _hadoop_path(spark, path)
+    return fs.getFileStatus(location) if fs.exists(location) else None
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -31,10 +47,9 @@ class TableStore:
         return f"{self.root}/{MANIFEST}"
 
     def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest_path())
-        except Exception:  # no manifest written yet
+        if file_status(self.spark, self._manifest_path()) is None:
             return None
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest_path())
 
     def write(self, name: str, df: DataFrame, fmt: str = "parquet", sort_by: list[str] | None = None,
               single_file: bool = False) -> int:
@@ -51,13 +66,12 @@ class TableStore:
         """
         version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         path = f"{self.root}/{name}/v={version}"
-        out = df.coalesce(1) if single_file else df
+        out = df.repartition(1) if single_file else df  # only finished rows move to one task
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
         writer = out.write.mode("errorifexists")
         if fmt == "csv":
-            (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
-             .option("ignoreTrailingWhiteSpace", False).csv(path))
+            writer.options(**CSV_OPTIONS).csv(path)
         else:
             writer.parquet(path)
         count = self._read_path(path, fmt, df.schema if fmt == "csv" else None).count()
@@ -91,7 +105,7 @@ class TableStore:
 
     def _read_path(self, path: str, fmt: str, schema=None) -> DataFrame:
         if fmt == "csv":
-            reader = self.spark.read.option("header", True)
+            reader = self.spark.read.options(multiLine=True, **CSV_OPTIONS)
             if schema is not None:
                 reader = reader.schema(schema)
             return reader.csv(path)
@@ -119,7 +133,10 @@ def stage(spark: SparkSession, root: str, df: DataFrame, name: str) -> DataFrame
     Unlike an RDD checkpoint, which evaluates the plan a second time to save it,
     this evaluates it once; readers of the copy start from stored data, so the
     lineage is cut and a lost executor rereads the files instead of recomputing.
+    The copy is deleted when the session's JVM ends.
     """
     path = f"{root.rstrip('/')}/_staged/{name}-{uuid.uuid4().hex[:12]}"
+    fs, location = _hadoop_path(spark, path)
+    fs.deleteOnExit(location)
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fundlens.operators.cleaning import merge_nav_sources
 from fundlens.session import work_root
 from fundlens.sources import payloads as S
-from fundlens.sources.store import TableStore
+from fundlens.sources.store import TableStore, file_status
 from fundlens.sources.tables import RAW_SCHEMAS, Tables
 
 UPDATE_SCHEMA = "payload_id bigint, position int, amfi_code string, fetched_at timestamp_ntz, date date, nav double"
@@ -35,11 +35,28 @@ def stream_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def payload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payload table of ``data_dir`` as a file stream."""
+    """The payload table of ``data_dir``, a file or a folder of part files, as a file stream."""
+    path = _payload_path(data_dir)
+    status = file_status(spark, path)
+    if status is not None and not status.isDirectory():
+        path = f"{path[:-1]}[{path[-1]}]"  # a file stream takes a single file only as a pattern that matches it
     return (spark.readStream.schema(RAW_SCHEMAS["nav_payloads"])
-            .option("pathGlobFilter", "nav_payloads.parquet")
-            .option("maxFilesPerTrigger", 1)
-            .parquet(data_dir))
+            .option("maxFilesPerTrigger", 1000).parquet(path))
+
+
+def _payload_path(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/nav_payloads.parquet"
+
+
+def _checkpoint(spark: SparkSession, root: str, data_dir: str) -> str:
+    """The stream's checkpoint. A file stream never reads a path twice, so a single file that is replaced starts a new one.
+
+    Payloads that were consumed before then come again, which changes nothing.
+    """
+    status = file_status(spark, _payload_path(data_dir))
+    if status is None or status.isDirectory():
+        return f"{root}/checkpoint"
+    return f"{root}/checkpoint-{status.getModificationTime()}-{status.getLen()}"
 
 
 def _append_batch(root: str):
@@ -50,21 +67,22 @@ def _append_batch(root: str):
     return handle
 
 
+def _appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows appended at ``path``; none before the first batch."""
+    if file_status(spark, path) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def stored_updates(spark: SparkSession, root: str) -> DataFrame:
     """All parsed payload prices appended so far (replays collapse: rows are keyed by payload and position)."""
-    try:
-        rows = spark.read.schema(UPDATE_SCHEMA).parquet(f"{root}/updates")
-    except Exception:  # nothing consumed yet
-        rows = spark.createDataFrame([], UPDATE_SCHEMA)
+    rows = _appended(spark, f"{root}/updates", UPDATE_SCHEMA)
     return rows.select(*[c.split()[0] for c in UPDATE_SCHEMA.split(", ")]).dropDuplicates(["payload_id", "position"])
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:
     """Rejected payloads with their reason, one row per payload."""
-    try:
-        rows = spark.read.schema(REJECT_SCHEMA).parquet(f"{root}/rejected")
-    except Exception:  # nothing rejected yet
-        rows = spark.createDataFrame([], REJECT_SCHEMA)
+    rows = _appended(spark, f"{root}/rejected", REJECT_SCHEMA)
     return rows.select("payload_id", "amfi_code", "fetched_at", "reason").dropDuplicates(["payload_id"])
 
 
@@ -73,7 +91,7 @@ def run_payload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = stream_root(spark, data_dir)
     query = (payload_stream(spark, data_dir).writeStream
              .foreachBatch(_append_batch(root))
-             .option("checkpointLocation", f"{root}/checkpoint")
+             .option("checkpointLocation", _checkpoint(spark, root, data_dir))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
