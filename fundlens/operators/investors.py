@@ -27,9 +27,14 @@ AT_RISK_LEVELS = [(50.0, "High"), (30.0, "Moderate")]
 
 
 def assign_cohorts(txn_clean: DataFrame) -> DataFrame:
-    """Tag each transaction with the year of its investor's first transaction of any type."""
+    """Tag each transaction with the year of its investor's first transaction of any type.
+
+    The joined key is spelled backwards on the aggregated side: Spark then shuffles both sides anew and can split the
+    rows of a very active investor, which it can't while it reuses the aggregate's partitions.
+    """
     first = txn_clean.groupBy("investor_id").agg(F.year(F.min("transaction_date")).alias("cohort_year"))
-    return (txn_clean.join(first, "investor_id")
+    first = first.select(F.reverse("investor_id").alias("reversed_id"), "cohort_year")
+    return (txn_clean.join(first, F.col("investor_id") == F.reverse("reversed_id"))
             .select("line_no", "investor_id", "transaction_date", "transaction_type", "amfi_code",
                     "amount_inr", F.col("cohort_year").cast("int")))
 
