@@ -507,3 +507,35 @@ def investor_redemption_ratio(spark, data_dir):
 def fund_flows_by_category(spark, data_dir):
     t = Tables(spark, data_dir)
     return E.fund_flows_by_category(t.category_inflows, t.scheme_performance)
+
+
+def aum_last_snapshot(spark, data_dir):
+    return E.aum_last_snapshot(Tables(spark, data_dir).aum_by_fund_house)
+
+
+def sector_hhi(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return R.sector_hhi(t.portfolio_holdings, t.fund_master)
+
+
+def var_cvar_own_history(spark, data_dir):
+    return R.var_cvar_own_history(Inputs(spark, data_dir).nav)
+
+
+def rolling_beta(spark, data_dir):
+    x = Inputs(spark, data_dir, shared=True)
+    return R.rolling_beta(x.nav, x.raw.benchmark_indices)
+
+
+def reconcile_performance(spark, data_dir):
+    x = Inputs(spark, data_dir, shared=True)
+    return P.reconcile_performance(x.perf, P.performance_summary(x.nav, x.raw.benchmark_indices))
+
+
+def investor_address_history(spark, data_dir):
+    return I.address_history(Inputs(spark, data_dir).txn)
+
+
+def investor_statements(spark, data_dir):
+    from fundlens.plans.runs import statement_run
+    return statement_run(spark, data_dir)

@@ -48,6 +48,17 @@ def top_fund_houses(by_year: DataFrame, n: int = 10) -> DataFrame:
                       (F.col("total_aum") / F.sum("total_aum").over(Window.partitionBy()) * 100).alias("share_pct"))
 
 
+def aum_last_snapshot(aum: DataFrame) -> DataFrame:
+    """Each house's assets at its last snapshot of a year, its share of that year and growth on the year before."""
+    levels = aum.groupBy("fund_house", F.year("date").alias("year")).agg(
+        F.max("date").alias("snapshot_date"), F.max_by("aum_crore", "date").alias("aum_crore"))
+    year_before = Window.partitionBy("fund_house").orderBy("year").rangeBetween(-1, -1)
+    return levels.select(
+        "fund_house", "year", "snapshot_date", "aum_crore",
+        (F.try_divide("aum_crore", F.sum("aum_crore").over(Window.partitionBy("year"))) * 100).alias("share_pct"),
+        ((F.try_divide("aum_crore", F.max("aum_crore").over(year_before)) - 1) * 100).alias("growth_pct"))
+
+
 def _months_in_range(df: DataFrame, first: str, last: str) -> DataFrame:
     m = month_start("month")
     return (df.withColumn("month_date", m)
@@ -318,3 +329,10 @@ assets AS (SELECT category, sum(aum_crore) AS aum_crore
            FROM (SELECT DISTINCT amfi_code, category, aum_crore FROM scheme_performance) GROUP BY 1)
 SELECT f.category, f.month, f.net_inflow_crore, a.aum_crore, f.net_inflow_crore / nullif(a.aum_crore, 0) * 100 AS flow_to_aum_pct
 FROM flows f LEFT JOIN assets a ON a.category = f.category"""
+
+AUM_LAST_SNAPSHOT_SQL = """WITH levels AS (
+  SELECT fund_house, year(date)::INT AS year, max(date) AS snapshot_date, arg_max(aum_crore, date) AS aum_crore
+  FROM aum_by_fund_house GROUP BY 1, 2)
+SELECT l.*, l.aum_crore / nullif(sum(l.aum_crore) OVER (PARTITION BY l.year), 0) * 100 AS share_pct,
+       (l.aum_crore / nullif(b.aum_crore, 0) - 1) * 100 AS growth_pct
+FROM levels l LEFT JOIN levels b ON b.fund_house = l.fund_house AND b.year = l.year - 1"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fundlens.functions import sqltext as _q
 from fundlens.functions.columns import exact_mean, exact_sum
 from fundlens.functions.stats import exact_quantiles, histogram
-from fundlens.operators.cleaning import PERF_SQL_CTE, TXN_SQL_CTE
+from fundlens.operators.cleaning import NAV_SQL_CTES, PERF_SQL_CTE, TXN_SQL_CTE
 
 # Risk appetite -> the supplied risk grades it may be offered.
 APPETITE_GRADES = {"Low": ["Moderate", "Conservative"], "Moderate": ["Moderate"],
@@ -39,6 +39,62 @@ def assign_cohorts(txn_clean: DataFrame) -> DataFrame:
                     "amount_inr", F.col("cohort_year").cast("int")))
 
 
+def address_history(txn_clean: DataFrame) -> DataFrame:
+    """Dated versions of each investor's state and city: ``valid_from`` is in a version, ``valid_to`` no longer.
+
+    A day's last line counts. White space around a name and its case make no new version. Versions are found over one
+    row an investor and date, which the calendar bounds.
+    """
+    bare = lambda c: F.regexp_replace(c, r"^\s+|\s+$", "")
+    days = (txn_clean.select("investor_id", "transaction_date", "line_no", bare("state").alias("state"), bare("city").alias("city"))
+            .where("state <> '' and city <> ''").groupBy("investor_id", "transaction_date")
+            .agg(F.max_by(F.struct("state", "city"), "line_no").alias("at")))
+    by_date = Window.partitionBy("investor_id").orderBy("transaction_date")
+    place = F.struct(F.lower("at.state").alias("state"), F.lower("at.city").alias("city"))
+    moves = days.withColumn("place", place).withColumn("before", F.lag("place").over(by_date)).where(
+        ~F.col("place").eqNullSafe(F.col("before")))
+    until = F.lead("transaction_date").over(by_date)
+    return moves.select("investor_id", F.row_number().over(by_date).alias("version_no"), "at.state", "at.city",
+                        F.col("transaction_date").alias("valid_from"), until.alias("valid_to"), until.isNull().alias("is_current"))
+
+
+def price_transactions(txn_clean: DataFrame, nav: DataFrame) -> DataFrame:
+    """Transactions with ``price``, their fund's NAV on or before their date, and its latest ``nav_date`` and ``current_nav``.
+
+    Prices are looked up once for each fund and date that occurs, and joined on both, which spreads a popular fund's rows.
+    """
+    asked = txn_clean.where("amfi_code is not null").select("amfi_code", F.col("transaction_date").alias("date")).distinct()
+    days = (nav.select("amfi_code", "date", "nav").unionByName(asked, allowMissingColumns=True)
+            .groupBy("amfi_code", "date").agg(F.max("nav").alias("nav")))
+    fund = Window.partitionBy("amfi_code")
+    priced_on = F.when(F.col("nav").isNotNull(), F.col("date"))
+    prices = days.select(
+        "amfi_code", F.col("date").alias("transaction_date"),
+        F.last("nav", ignorenulls=True).over(fund.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)).alias("price"),
+        F.max(priced_on).over(fund).alias("nav_date"), F.max_by("nav", priced_on).over(fund).alias("current_nav"))
+    return txn_clean.join(prices, ["amfi_code", "transaction_date"], "left")
+
+
+def investor_statements(priced: DataFrame) -> DataFrame:
+    """Units, value and gain of each investor in each fund, from priced transactions."""
+    amount, redeemed = F.col("amount_inr"), F.col("transaction_type") == "Redemption"
+    held = priced.where("price is not null").groupBy("investor_id", "amfi_code").agg(
+        F.sum(F.when(redeemed, 0.0).otherwise(amount)).alias("invested_inr"),
+        F.sum(F.when(redeemed, amount).otherwise(0.0)).alias("redeemed_inr"),
+        F.sum(F.when(redeemed, -amount).otherwise(amount) / F.col("price")).alias("units"),
+        F.max("nav_date").alias("nav_date"), F.max("current_nav").alias("current_nav"))
+    value = F.col("units") * F.col("current_nav")
+    return held.withColumn("value_inr", value).withColumn(
+        "gain_inr", F.col("value_inr") + F.col("redeemed_inr") - F.col("invested_inr"))
+
+
+def unpriced_transactions(priced: DataFrame) -> DataFrame:
+    """``line_no`` of the transactions without a price, and why they have none."""
+    reason = (F.when(F.col("amfi_code").isNull(), "no_fund").when(F.col("current_nav").isNull(), "fund_without_price")
+              .otherwise("before_first_price"))
+    return priced.where("price is null").select("line_no", "investor_id", "amfi_code", "transaction_date", reason.alias("reason"))
+
+
 def _mode_per(df: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """Most frequent non-NULL value per group, smallest on a tie."""
     counts = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_c"))
@@ -323,3 +379,27 @@ per AS (
 SELECT *, redemption_count / nullif(purchase_count, 0) AS count_ratio,
        redemption_amount_inr / nullif(purchase_amount_inr, 0) AS amount_ratio,
        redemption_amount_inr > purchase_amount_inr AS net_seller FROM per"""
+
+INVESTOR_ADDRESS_HISTORY_SQL = f"""WITH {TXN_SQL_CTE},
+days AS (
+  SELECT investor_id, transaction_date AS d, arg_max({_q.strip('state')}, line_no) AS state, arg_max({_q.strip('city')}, line_no) AS city
+  FROM clean_txn WHERE {_q.strip('state')} <> '' AND {_q.strip('city')} <> '' GROUP BY 1, 2),
+marked AS (
+  SELECT *, lag(lower(state)) OVER w IS DISTINCT FROM lower(state) OR lag(lower(city)) OVER w IS DISTINCT FROM lower(city) AS moved
+  FROM days WINDOW w AS (PARTITION BY investor_id ORDER BY d))
+SELECT investor_id, (row_number() OVER w)::INT AS version_no, state, city, d AS valid_from, lead(d) OVER w AS valid_to,
+       lead(d) OVER w IS NULL AS is_current
+FROM marked WHERE moved WINDOW w AS (PARTITION BY investor_id ORDER BY d)"""
+
+INVESTOR_STATEMENTS_SQL = f"""WITH {NAV_SQL_CTES}, {TXN_SQL_CTE},
+latest AS (SELECT amfi_code, max(d) AS nav_date, arg_max(nav, d) AS current_nav FROM merged GROUP BY 1),
+priced AS (
+  SELECT t.*, m.nav AS price, transaction_type = 'Redemption' AS sold
+  FROM clean_txn t ASOF JOIN merged m ON t.amfi_code = m.amfi_code AND t.transaction_date >= m.d),
+held AS (
+  SELECT investor_id, amfi_code, coalesce(sum(amount_inr) FILTER (NOT sold), 0) AS invested_inr,
+         coalesce(sum(amount_inr) FILTER (sold), 0) AS redeemed_inr,
+         sum(CASE WHEN sold THEN -amount_inr ELSE amount_inr END / price) AS units
+  FROM priced GROUP BY 1, 2)
+SELECT h.*, nav_date, current_nav, units * current_nav AS value_inr, units * current_nav + redeemed_inr - invested_inr AS gain_inr
+FROM held h JOIN latest USING (amfi_code)"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.stats import exact_quantiles, histogram, t_test_p_value
 from fundlens.functions import sqltext as _q
-from fundlens.operators.cleaning import NAV_SQL_CTES
+from fundlens.operators.cleaning import NAV_SQL_CTES, PERF_SQL_CTE
 
 # Annual risk-free rate and trading days per year used for annualisation.
 RISK_FREE_RATE = 0.065
@@ -24,6 +24,10 @@ TRADING_DAYS = 252
 # Score weights of the five ranked scorecard factors.
 SCORE_WEIGHTS = {"3yr_return": 30, "sharpe": 25, "alpha": 20, "expense": 15, "max_drawdown": 10}
 DEFAULT_INDEX = "NIFTY100"
+# The vendor's metrics and the computed ones they are compared with.
+RECONCILED = {"return_1yr_pct": "cagr_1yr_pct", "return_3yr_pct": "cagr_3yr_pct", "return_5yr_pct": "cagr_5yr_pct",
+              "sharpe_ratio": "sharpe_ratio", "sortino_ratio": "sortino_ratio", "beta": "beta",
+              "max_drawdown_pct": "max_drawdown_pct"}
 TRACKING_INDICES = ("NIFTY50", "NIFTY100")
 # Percentiles reported for the pooled return distribution.
 DISTRIBUTION_QUANTILES = {"p01": 0.01, "p05": 0.05, "p25": 0.25, "p50": 0.50,
@@ -193,6 +197,16 @@ def performance_summary(nav: DataFrame, indices: DataFrame, index_name: str = DE
                     "drawdown_peak_date", "drawdown_trough_date"))
 
 
+def reconcile_performance(perf_clean: DataFrame, summary: DataFrame) -> DataFrame:
+    """The vendor's metrics beside those computed from prices: one row for each metric of a fund found on either side."""
+    supplied = perf_clean.groupBy("amfi_code").agg(*[F.max(c).alias(c) for c in RECONCILED])
+    computed = summary.select("amfi_code", *[F.col(c).alias(f"computed_{c}") for c in RECONCILED.values()])
+    pairs = F.array(*[F.struct(F.lit(s).alias("metric"), F.col(s).alias("supplied"), F.col(f"computed_{c}").alias("computed"))
+                      for s, c in RECONCILED.items()])
+    return (supplied.join(computed, "amfi_code", "full").select("amfi_code", F.inline(pairs))
+            .withColumn("difference", F.col("supplied") - F.col("computed")))
+
+
 def _min_rank(c: Column, ascending: bool) -> Column:
     # The scorecard has one row per fund, so a global window is bounded by the fund count.
     order = c.asc_nulls_last() if ascending else c.desc_nulls_last()
@@ -558,3 +572,10 @@ SELECT amfi_code, scheme_name, fund_house, beta, r AS r_value,
        CASE WHEN n >= 3 AND r IS NOT NULL THEN sqrt((1 - r * r) * syy / sxx / (n - 2)) END AS stderr,
        n::BIGINT AS n_obs, alpha_ann * 100 AS alpha_annual_pct
 FROM (SELECT f.*, m.scheme_name, m.fund_house FROM fit f LEFT JOIN fund_master m USING (amfi_code))"""
+
+RECONCILE_PERFORMANCE_SQL = f"""WITH {PERFORMANCE_SUMMARY_SQL_CTES}, {PERF_SQL_CTE},
+one AS (SELECT DISTINCT * FROM clean_perf),
+both_sides AS (SELECT coalesce(o.amfi_code, s.amfi_code) AS code, o, s FROM one o FULL JOIN summary s ON s.amfi_code = o.amfi_code)
+""" + " UNION ALL ".join(
+    f"SELECT code AS amfi_code, '{s}' AS metric, o.{s} AS supplied, s.{c} AS computed, o.{s} - s.{c} AS difference FROM both_sides"
+    for s, c in RECONCILED.items())

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions import sqltext as _q
+from fundlens.functions.columns import exact_sum
 from fundlens.functions.stats import histogram
 from fundlens.operators.cleaning import NAV_SQL_CTES, PERF_SQL_CTE
+from fundlens.operators.performance import DEFAULT_INDEX, index_closes
 
 TRADING_DAYS = 252
 ROLLING_WINDOW = 90
@@ -155,6 +157,48 @@ def rolling_sharpe_stats(rolling: DataFrame, last_n: int = 252, digits: int = 3)
                       F.round(F.col("_q")[2], digits).alias("p75"), F.round("max", digits).alias("max"))
 
 
+def var_cvar_own_history(nav: DataFrame, level: float = 0.05) -> DataFrame:
+    """VaR and CVaR of each fund over all its own returns, whatever dates other funds have, in %."""
+    r = F.col("return")
+    before = F.lag("nav").over(Window.partitionBy("amfi_code").orderBy("date"))
+    rets = nav.select("amfi_code", "date", (F.col("nav") / before - 1).alias("return")).where(r.isNotNull())
+    stats = rets.groupBy("amfi_code").agg(
+        F.count("*").alias("return_count"), F.min("date").alias("first_date"), F.percentile(r, level).alias("_var"),
+        F.avg(r).alias("_mean"), F.stddev_samp(r).alias("_std"))
+    tail = (rets.join(stats.select("amfi_code", "_var"), "amfi_code").where(r <= F.col("_var"))
+            .groupBy("amfi_code").agg(F.avg(r).alias("_cvar")))
+    return stats.join(tail, "amfi_code").select(
+        "amfi_code", "return_count", "first_date", (F.col("_var") * 100).alias("var_95_pct"),
+        (F.least("_cvar", "_var") * 100).alias("cvar_95_pct"),  # a mean of equal values may be rounded above them
+        (F.col("_mean") * 100).alias("mean_daily_pct"), (F.col("_std") * 100).alias("std_daily_pct"))
+
+
+def rolling_beta(nav: DataFrame, indices: DataFrame, index_name: str = DEFAULT_INDEX,
+                 window: int = TRADING_DAYS) -> DataFrame:
+    """Least-squares slope of a fund's padded returns on the index over its latest ``window`` shared grid dates.
+
+    Each fund joins the grid at its own first price. The index as of every grid date is computed over one row a day.
+    """
+    days = Window.orderBy("date")
+    dates = nav.select("date").distinct().withColumn("on_grid", F.lit(True))
+    filled = dates.join(index_closes(indices, index_name), "date", "full").select(
+        "date", "on_grid", F.last("close", ignorenulls=True).over(days.rowsBetween(Window.unboundedPreceding, 0)).alias("value"))
+    index = filled.where("on_grid").select("date", (F.col("value") / F.lag("value").over(days) - 1).alias("index_return"))
+    firsts = nav.groupBy("amfi_code").agg(F.min("date").alias("first_date"))
+    grid = (firsts.crossJoin(F.broadcast(_date_list(dates)))
+            .select("amfi_code", F.explode(F.filter("_dates", lambda d: d >= F.col("first_date"))).alias("date")))
+    by_fund = Window.partitionBy("amfi_code").orderBy("date")
+    padded = grid.join(nav, ["amfi_code", "date"], "left").select(
+        "amfi_code", "date",
+        F.last("nav", ignorenulls=True).over(by_fund.rowsBetween(Window.unboundedPreceding, 0)).alias("value"))
+    pairs = (padded.select("amfi_code", "date", (F.col("value") / F.lag("value").over(by_fund) - 1).alias("fund_return"))
+             .join(F.broadcast(index), "date").where("fund_return is not null and index_return is not null"))
+    latest = by_fund.rowsBetween(-(window - 1), 0)
+    return (pairs.select("amfi_code", "date", F.count("*").over(latest).alias("_n"),
+                         F.regr_slope("fund_return", "index_return").over(latest).alias("rolling_beta"))
+            .where(F.col("_n") == window).drop("_n"))
+
+
 # ---------------------------------------------------------------- concentration
 
 def concentration_level(hhi):
@@ -186,6 +230,22 @@ def portfolio_hhi(holdings: DataFrame, master: DataFrame, perf_clean: DataFrame)
                     F.col("_top.weight_pct").alias("top_sector_weight_pct"), "sharpe_ratio"))
 
 
+def sector_hhi(holdings: DataFrame, master: DataFrame) -> DataFrame:
+    """Herfindahl index of each fund's sector weights at the latest portfolio date, with its largest sector."""
+    latest = holdings.agg(F.max("portfolio_date").alias("_latest"))
+    rows = (holdings.crossJoin(F.broadcast(latest))
+            .where((F.col("portfolio_date") == F.col("_latest")) & F.col("sector").isNotNull())
+            .join(master.select("amfi_code"), "amfi_code", "left_semi"))
+    w = F.col("weight")
+    funds = (rows.groupBy("amfi_code", "sector").agg(exact_sum(F.coalesce("weight_pct", F.lit(0.0)), 2).alias("weight"))
+             .groupBy("amfi_code").agg(F.count("*").alias("sector_count"), F.sum(w).alias("_sum"), F.sum(w * w).alias("_squares"),
+                                       F.min(F.struct((-w).alias("negative"), "sector", "weight")).alias("_top")))
+    hhi = F.try_divide("_squares", F.col("_sum") * F.col("_sum"))
+    return funds.select("amfi_code", "sector_count", hhi.alias("sector_hhi"),
+                        concentration_level(hhi).alias("concentration_level"), F.col("_top.sector").alias("top_sector"),
+                        F.col("_top.weight").alias("top_sector_weight_pct"))
+
+
 def hhi_extremes(hhi: DataFrame, n: int = 10, category: str = "Equity") -> DataFrame:
     """The n most and n least concentrated funds of a category."""
     eq = hhi.filter((F.col("category") == category) & F.col("hhi_index").isNotNull())
@@ -374,3 +434,39 @@ HHI_HISTOGRAM_SQL = f"""WITH {HHI_SQL_CTES},
 SELECT * FROM hist"""
 
 ADVANCED_ANALYTICS_REPORTS_SQL = VAR_CVAR_SQL
+
+VAR_CVAR_OWN_HISTORY_SQL = f"""WITH {NAV_SQL_CTES},
+own AS (SELECT amfi_code, d, nav / lag(nav) OVER (PARTITION BY amfi_code ORDER BY d) - 1 AS r FROM merged),
+cut AS (SELECT amfi_code, quantile_cont(r, 0.05) AS q FROM own GROUP BY 1)
+SELECT amfi_code, count(r) AS return_count, min(d) FILTER (r IS NOT NULL) AS first_date, any_value(q) * 100 AS var_95_pct,
+       avg(r) FILTER (r <= q) * 100 AS cvar_95_pct, avg(r) * 100 AS mean_daily_pct, stddev_samp(r) * 100 AS std_daily_pct
+FROM own JOIN cut USING (amfi_code) GROUP BY 1 HAVING count(r) > 0"""
+
+ROLLING_BETA_SQL = f"""WITH {NAV_SQL_CTES},
+grid AS (SELECT DISTINCT d FROM merged),
+closes AS (SELECT date AS d, max(close_value) AS close FROM benchmark_indices
+           WHERE index_name = '{DEFAULT_INDEX}' AND close_value IS NOT NULL GROUP BY 1),
+idx AS (SELECT g.d, c.close / lag(c.close) OVER (ORDER BY g.d) - 1 AS x FROM grid g ASOF LEFT JOIN closes c ON g.d >= c.d),
+firsts AS (SELECT amfi_code, min(d) AS first_d FROM merged GROUP BY 1),
+padded AS (
+  SELECT f.amfi_code, g.d, last_value(m.nav IGNORE NULLS) OVER (
+    PARTITION BY f.amfi_code ORDER BY g.d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS v
+  FROM firsts f JOIN grid g ON g.d >= f.first_d LEFT JOIN merged m ON m.amfi_code = f.amfi_code AND m.d = g.d),
+rets AS (SELECT amfi_code, d, v / lag(v) OVER (PARTITION BY amfi_code ORDER BY d) - 1 AS y FROM padded),
+pairs AS (SELECT r.amfi_code, r.d, r.y, i.x FROM rets r JOIN idx i USING (d) WHERE r.y IS NOT NULL AND i.x IS NOT NULL)
+SELECT amfi_code, d AS date, rolling_beta FROM (
+  SELECT amfi_code, d, count(*) OVER w AS n, regr_slope(y, x) OVER w AS rolling_beta FROM pairs
+  WINDOW w AS (PARTITION BY amfi_code ORDER BY d ROWS BETWEEN {TRADING_DAYS - 1} PRECEDING AND CURRENT ROW))
+WHERE n = {TRADING_DAYS}"""
+
+SECTOR_HHI_SQL = f"""WITH sectors AS (
+  SELECT amfi_code, sector, {_q.exact_sum('coalesce(weight_pct, 0)', 2)} AS w FROM portfolio_holdings
+  WHERE portfolio_date = (SELECT max(portfolio_date) FROM portfolio_holdings) AND sector IS NOT NULL
+    AND amfi_code IN (SELECT amfi_code FROM fund_master) GROUP BY 1, 2),
+funds AS (
+  SELECT amfi_code, count(*) AS sector_count, sum(w * w) / nullif(sum(w) * sum(w), 0) AS sector_hhi FROM sectors GROUP BY 1),
+tops AS (SELECT *, row_number() OVER (PARTITION BY amfi_code ORDER BY w DESC, sector) AS k FROM sectors)
+SELECT f.*, CASE WHEN sector_hhi < 0.15 THEN 'Low (Diversified)' WHEN sector_hhi < 0.25 THEN 'Moderate'
+                 WHEN sector_hhi IS NOT NULL THEN 'High (Concentrated)' END AS concentration_level,
+       t.sector AS top_sector, t.w AS top_sector_weight_pct
+FROM funds f JOIN tops t ON t.amfi_code = f.amfi_code AND t.k = 1"""

@@ -236,6 +236,17 @@ def report_run(spark: SparkSession, group: str, name: str, report: DataFrame) ->
     return rows
 
 
+def statement_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price all transactions, store every investor's statements and, apart from them, the unpriced transactions."""
+    t = Tables(spark, data_dir)
+    priced = _stage(spark, I.price_transactions(C.clean_transactions(t.investor_transactions),
+                                                C.merge_nav_sources(t.nav_history)), "priced")
+    store = store_for(spark, "statements")
+    statements = store.put("investor_statements", I.investor_statements(priced))
+    store.commit([statements, store.put("unpriced_transactions", I.unpriced_transactions(priced))])
+    return store.read_entry(statements)
+
+
 def payload_upsert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert parsed payload prices into the stored NAV table; rejected payloads are quarantined.
 

@@ -268,3 +268,50 @@ def test_nav_audit_counts_match_row_by_row_rules(spark, seed):
     perf = spark.createDataFrame([], RAW_SCHEMAS["scheme_performance"])
     got = {r.rule: r.rows for r in cleaning_audit(raw, txn, perf).filter("dataset = 'nav'").collect()}
     assert got == _literal_nav_audit(lines)
+
+
+def transactions(spark, rows):
+    """Clean transactions from (line, investor, day offset, fund, type, amount, state, city)."""
+    fields = "line_no investor_id transaction_date amfi_code transaction_type amount_inr state city".split()
+    df = spark.createDataFrame([(n, i, D0 + dt.timedelta(days=d), *rest) for n, i, d, *rest in rows],
+                               "line_no long, investor_id string, transaction_date date, amfi_code string, "
+                               "transaction_type string, amount_inr double, state string, city string")
+    return df.select(*fields)
+
+
+def test_statement_units_value_and_gain(spark):
+    nav = nav_frame(spark, [("A", 0, 10), ("A", 5, 12), ("A", 9, 15)])
+    rows = [(1, "X", 1, "A", "SIP", 1000.0, "s", "c"), (2, "X", 7, "A", "Redemption", 600.0, "s", "c"),
+            (3, "X", -1, "A", "SIP", 5.0, "s", "c"), (4, "X", 1, None, "SIP", 5.0, "s", "c"), (5, "X", 1, "B", "SIP", 5.0, "s", "c")]
+    priced = I.price_transactions(transactions(spark, rows), nav)
+    found, = I.investor_statements(priced).collect()
+    assert (found["units"], found["value_inr"], found["gain_inr"], found["nav_date"]) == (50, 750, 350, D0 + dt.timedelta(days=9))
+    reasons = {r["line_no"]: r["reason"] for r in I.unpriced_transactions(priced).collect()}
+    assert reasons == {3: "before_first_price", 4: "no_fund", 5: "fund_without_price"}
+
+
+def test_address_versions_follow_dates_not_lines(spark):
+    rows = [(1, "X", 0, "A", "SIP", 1.0, "Goa", "Panaji"), (2, "X", 9, "A", "SIP", 1.0, "GOA ", "panaji"),
+            (3, "X", 5, "A", "SIP", 1.0, "Goa", "Margao"), (4, "X", 5, "A", "SIP", 1.0, " Kerala", "Kochi"),
+            (5, "X", 7, "A", "SIP", 1.0, None, "Pune"), (6, "X", 8, "A", "SIP", 1.0, " ", "Pune")]
+    found = [(r["version_no"], r["state"], r["city"], (r["valid_from"] - D0).days, r["is_current"])
+             for r in I.address_history(transactions(spark, rows)).orderBy("version_no").collect()]
+    assert found == [(1, "Goa", "Panaji", 0, False), (2, "Kerala", "Kochi", 5, False), (3, "GOA", "panaji", 9, True)]
+
+
+def test_fund_that_follows_the_index_has_rolling_beta_one(spark):
+    closes = [100 * (1 + 0.01 * math.sin(d)) for d in range(12)]
+    index = spark.createDataFrame([(D0 + dt.timedelta(days=d), P.DEFAULT_INDEX, v) for d, v in enumerate(closes)],
+                                  "date date, index_name string, close_value double")
+    nav = nav_frame(spark, [("A", d, 3 * v) for d, v in enumerate(closes)] + [("late", 9, 5), ("late", 10, 6)])
+    found = R.rolling_beta(nav, index, window=10).collect()
+    assert [(r["amfi_code"], (r["date"] - D0).days) for r in found] == [("A", 10), ("A", 11)]
+    assert all(math.isclose(r["rolling_beta"], 1) for r in found)
+
+
+def test_own_history_ignores_other_funds(spark):
+    one = [("A", d, v) for d, v in [(0, 100), (3, 90), (4, 99)]]
+    alone = R.var_cvar_own_history(nav_frame(spark, one)).collect()
+    both = R.var_cvar_own_history(nav_frame(spark, one + [("B", 4, 1), ("B", 5, 1)])).orderBy("amfi_code").collect()
+    assert alone[0] == both[0] and alone[0]["return_count"] == 2
+    assert both[1]["std_daily_pct"] is None and both[1]["var_95_pct"] == 0
