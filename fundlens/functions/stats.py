@@ -23,9 +23,11 @@ ID_BUCKETS = 1024
 
 
 def exact_quantiles(df: DataFrame, value: str, quantiles: dict[str, float],
-                    by: Sequence[str] = ()) -> DataFrame:
+                    by: Sequence[str] = (), interpolate: bool = True) -> DataFrame:
     """Exact percentiles with linear interpolation at position q * (n - 1).
 
+    Without ``interpolate``, the smallest value that at least a share q of all values doesn't exceed.
+
     Three distributed passes, none of which holds a group's values in one task:
     approximate bucket edges per group (a bounded sketch), counts per (group,
     bucket, value) with map-side combining, and exact ranks only inside the few
@@ -51,7 +53,7 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: dict[str, float],
     # Wanted 0-based ranks.
     wanted = []
     for name, q in quantiles.items():
-        pos = F.lit(q) * (F.col("_n") - 1)
+        pos = F.lit(q) * (F.col("_n") - 1) if interpolate else (F.ceil(F.lit(q) * F.col("_n")) - 1).cast("double")
         wanted.append(F.struct(F.lit(name).alias("name"), pos.alias("pos"),
                                F.floor(pos).cast("long").alias("lo"),
                                F.ceil(pos).cast("long").alias("hi")))

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from fundlens.operators import cleaning as C
 from fundlens.operators import explore as E
+from fundlens.operators import holdings as H
 from fundlens.operators import investors as I
 from fundlens.operators import performance as P
 from fundlens.operators import risk as R
+from fundlens.operators import savings as V
 from fundlens.plans import reports as Q
 from fundlens.plans import warehouse as W
 from fundlens.sources import payloads as S
@@ -491,7 +493,7 @@ def rolling_nav(spark, data_dir):
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in
-           ("annotations", "DataFrame", "SparkSession", "F", "C", "E", "I", "P", "R", "Q", "W", "S",
+           ("annotations", "DataFrame", "SparkSession", "F", "C", "E", "H", "I", "P", "R", "V", "Q", "W", "S",
             "Tables", "Inputs")]
 
 
@@ -539,3 +541,16 @@ def investor_address_history(spark, data_dir):
 def investor_statements(spark, data_dir):
     from fundlens.plans.runs import statement_run
     return statement_run(spark, data_dir)
+
+
+def fund_overlap(spark, data_dir):
+    return H.fund_overlap(Tables(spark, data_dir).portfolio_holdings)
+
+
+def investor_segments(spark, data_dir):
+    return V.investor_segments(Inputs(spark, data_dir).txn)
+
+
+def sip_plan_returns(spark, data_dir):
+    x = Inputs(spark, data_dir, shared=True)
+    return V.sip_plan_returns(I.price_transactions(x.txn, x.nav), x.nav)

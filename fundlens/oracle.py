@@ -7,11 +7,11 @@ The SQL reads the raw tables registered as views under their own names.
 
 from __future__ import annotations
 
-from fundlens.operators import cleaning, explore, investors, performance, risk
+from fundlens.operators import cleaning, explore, holdings, investors, performance, risk, savings
 from fundlens.plans import reports, warehouse
 from fundlens.sources import payloads
 
-_MODULES = [cleaning, payloads, warehouse, reports, performance, risk, investors, explore]
+_MODULES = [cleaning, payloads, warehouse, reports, performance, risk, investors, explore, holdings, savings]
 
 
 def _collect() -> dict[str, str]:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from fundlens.functions.columns import strict_date
 from fundlens.functions.stats import t_test_p_value
 from fundlens.operators import cleaning as C
+from fundlens.operators import holdings as H
 from fundlens.operators import investors as I
 from fundlens.operators import performance as P
 from fundlens.operators import risk as R
+from fundlens.operators import savings as V
 from fundlens.sources.tables import RAW_SCHEMAS
 
 D0 = dt.date(2024, 1, 1)
@@ -315,3 +317,35 @@ def test_own_history_ignores_other_funds(spark):
     both = R.var_cvar_own_history(nav_frame(spark, one + [("B", 4, 1), ("B", 5, 1)])).orderBy("amfi_code").collect()
     assert alone[0] == both[0] and alone[0]["return_count"] == 2
     assert both[1]["std_daily_pct"] is None and both[1]["var_95_pct"] == 0
+
+
+def test_plan_return_solves_its_equation(spark):
+    nav = nav_frame(spark, [("A", 0, 10), ("A", 200, 12), ("A", 365, 11), ("B", 0, 1), ("B", 364, 50)])
+    rows = [(1, "one", 0, "A", "SIP", 1000.0, "s", "c"), (2, "two", 0, "A", "SIP", 700.0, "s", "c"),
+            (3, "two", 200, "A", "SIP", 300.0, "s", "c"), (4, "two", 200, "A", "SIP", 50.0, "s", "c"),
+            (5, "two", 365, "A", "SIP", 500.0, "s", "c"), (6, "last day", 365, "A", "SIP", 9.0, "s", "c"),
+            (7, "one", 363, "B", "SIP", 3.0, "s", "c"), (8, "sold", 0, "A", "Redemption", 3.0, "s", "c")]
+    found = {(r["investor_id"], r["amfi_code"]): r for r in
+             V.sip_plan_returns(I.price_transactions(transactions(spark, rows), nav), nav).collect()}
+    assert len(found) == 4 and math.isclose(found["one", "A"]["xirr_pct"], 10, rel_tol=1e-12)
+    assert found["last day", "A"]["xirr_pct"] is None and found["last day", "A"]["value_inr"] == 9
+    two = found["two", "A"]
+    growth = 1 + two["xirr_pct"] / 100
+    assert two["instalments"] == 4 and two["invested_inr"] == 1550
+    assert math.isclose(700 * growth + 350 * growth ** (165 / 365) + 500, two["value_inr"], rel_tol=1e-12)
+    assert found["one", "B"]["xirr_pct"] is None  # 50 times in two days: beyond the range of a double
+
+
+def test_equal_investors_share_their_scores(spark):
+    rows = [(k, f"i{k}", 0, "A", "SIP", 5.0, "s", "c") for k in range(9)] + [(9, "best", 3, "A", "Lumpsum", 6.0, "s", "c")]
+    found = {r["investor_id"]: r["segment"] for r in V.investor_segments(transactions(spark, rows)).collect()}
+    assert found.pop("best") == "515" and set(found.values()) == {"111"}
+
+
+def test_overlap_of_weights_in_shared_stocks(spark):
+    day = dt.date(2024, 3, 31)
+    rows = [("A", "x", 10.0, day), ("A", "y", 30.0, day), ("A", "y", 30.0, day), ("B", "x", 20.0, day), ("B", "y", 25.0, day),
+            ("C", "x", 14.99, day), ("D", "y", 90.0, day - dt.timedelta(days=1)), ("E", "x", None, day)]
+    held = spark.createDataFrame(rows, "amfi_code string, stock_symbol string, weight_pct double, portfolio_date date")
+    assert [tuple(r) for r in H.fund_overlap(held).collect()] == [("A", "B", 2, 35.0)]
+    assert {tuple(r)[:2] for r in H.fund_overlap(held, 14.99).collect()} == {("A", "B"), ("B", "C")}
