@@ -85,8 +85,8 @@ def _matches(found: DataFrame) -> DataFrame:
     return join_apart(found, firsts, "seed").where("doc_id <> source_id").select("doc_id", "source_id", "at", "source_at")
 
 
-def chains(at: np.ndarray, source_at: np.ndarray) -> list[tuple[int, int, int, int]]:
-    """Chains of matches that go on in both documents, as the first and the last match of each: (at, source_at) twice.
+def chains(at: np.ndarray, source_at: np.ndarray) -> list[tuple[list[int], list[int]]]:
+    """Chains of matches that go on in both documents, as the places of each one's matches in either.
 
     A match adds ``SEED_GAIN`` to the best chain that ends before it in both documents, less ``GAP_COST`` for every word
     between in either. As that cost is a difference of terms of the two ends, the best chain is a prefix maximum over
@@ -114,25 +114,21 @@ def chains(at: np.ndarray, source_at: np.ndarray) -> list[tuple[int, int, int, i
             rank += rank & -rank
     used, found = [False] * len(x), []
     for end in sorted(range(len(x)), key=lambda i: -score[i]):
-        pieces, start, links = [], end, 0
-        while not used[start]:
-            used[start], links = True, links + 1
-            last = before[start]
-            if last < 0 or used[last]:
-                pieces.append((x[start], y[start], x[end], y[end]))
-                break
-            if max(x[start] - x[last], y[start] - y[last]) > LONGEST_GAP:
-                pieces.append((x[start], y[start], x[end], y[end]))
-                end = last
-            start = last
-        if links > 1:
-            found += pieces
+        pieces, k = [[]], end
+        while k >= 0 and not used[k]:
+            used[k] = True
+            if k != end and max(x[pieces[-1][-1]] - x[k], y[pieces[-1][-1]] - y[k]) > LONGEST_GAP:
+                pieces.append([])
+            pieces[-1].append(k)
+            k = before[k]
+        if sum(map(len, pieces)) > 1:
+            found += [([x[k] for k in piece[::-1]], [y[k] for k in piece[::-1]]) for piece in pieces]
     return found
 
 
 def _chain_rows(matches: DataFrame) -> DataFrame:
     """Chains of two matches or more, for each pair of documents; a document's matches lie together and in order."""
-    names = ["doc_id", "source_id", "start", "source_start", "end", "source_end"]
+    kinds = {"doc_id": pa.int64(), "source_id": pa.int64(), "at": pa.list_(pa.int64()), "source_at": pa.list_(pa.int64())}
 
     def link(rows: pa.Table) -> pa.RecordBatch:
         doc, source, at, source_at = (rows[c].to_numpy() for c in ("doc_id", "source_id", "at", "source_at"))
@@ -141,8 +137,8 @@ def _chain_rows(matches: DataFrame) -> DataFrame:
         for i, j in zip(edges.tolist(), [*edges[1:].tolist(), len(doc)]):
             if j - i > 1:
                 found += [(doc[i], source[i], *chain) for chain in chains(at[i:j], source_at[i:j])]
-        columns = zip(*found) if found else [[]] * 6
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+        columns = zip(*found) if found else [[]] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds.values())], [*kinds])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
@@ -158,7 +154,7 @@ def _chain_rows(matches: DataFrame) -> DataFrame:
         if kept is not None:
             yield link(kept)
     return matches.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "at", "source_at").mapInArrow(
-        run, ", ".join(f"{n} long" for n in names))
+        run, "doc_id long, source_id long, at array<long>, source_at array<long>")
 
 
 def _slices(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -200,17 +196,28 @@ def _runs(a: np.ndarray, b: np.ndarray, i: int, j: int) -> list[tuple[int, int,
     return runs
 
 
-def align(a: np.ndarray, b: np.ndarray, i: int, j: int, similarity: float) -> list[tuple[int, int, int, int, float]]:
-    """Passages along the alignment through a seed at (i, j): start and end in a, then in b, and the shingles' similarity.
+def _chain_runs(a: np.ndarray, b: np.ndarray, seeds: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """Equal runs along a chain of seeds; where they stop before the chain does, its next seed starts them again."""
+    runs, x, y = [], 0, 0
+    for i, j in seeds:
+        if i < x or j < y:
+            continue
+        runs += [(i - u - n, j - v - n, n) for u, v, n in _runs(a[x:i][::-1], b[y:j][::-1], 0, 0)[::-1]]
+        right = _runs(a, b, i, j)
+        if runs and right and runs[-1][0] + runs[-1][2] == right[0][0] and runs[-1][1] + runs[-1][2] == right[0][1]:
+            right[0] = (*runs[-1][:2], runs.pop()[2] + right[0][2])
+        runs += right
+        if runs:
+            x, y = runs[-1][0] + runs[-1][2], runs[-1][1] + runs[-1][2]
+    return runs
+
+
+def align(a: np.ndarray, b: np.ndarray, seeds: list[tuple[int, int]], similarity: float) -> list[tuple[int, int, int, int, float]]:
+    """Passages along the alignment through a chain of seeds: start and end in a, then in b, and the shingles' similarity.
 
     The longest stretch of equal runs that is similar enough comes first, then the longest of what is left on either side.
     """
-    left = [(len(a) - x - n, len(b) - y - n, n) for x, y, n in _runs(a[::-1], b[::-1], len(a) - i, len(b) - j)]
-    right = _runs(a, b, i, j)
-    if left and right and left[0][0] + left[0][2] == right[0][0] and left[0][1] + left[0][2] == right[0][1]:
-        right[0] = (left[0][0], left[0][1], left[0][2] + right[0][2])
-        left = left[1:]
-    runs = np.array(left[::-1] + right, np.int64).reshape(-1, 3)
+    runs = np.array(_chain_runs(a, b, seeds), np.int64).reshape(-1, 3)
     common = np.concatenate(([0], np.cumsum(np.maximum(runs[:, 2] - SHINGLE + 1, 0))))
     found, open_ranges = [], [(0, len(runs))]
     while open_ranges:
@@ -247,10 +254,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = stage(spark, root, _chain_rows(_matches(stage(spark, root, _seed_rows(texts), "seeds"))), "chains")
-    low = lambda c: (F.greatest(F.col(c) - MARGIN, F.lit(0)) / MARGIN).cast("long") * MARGIN
-    high = lambda c: ((F.col(c) + 3 * MARGIN) / MARGIN).cast("long") * MARGIN
-    placed = found.withColumns({"low": low("start"), "high": high("end"), "source_low": low("source_start"),
-                                "source_high": high("source_end")})
+    low = lambda at: (F.greatest(at - MARGIN, F.lit(0)) / MARGIN).cast("long") * MARGIN
+    high = lambda at: ((at + 3 * MARGIN) / MARGIN).cast("long") * MARGIN
+    placed = found.withColumns({"low": low(F.get("at", F.lit(0))), "high": high(F.element_at("at", -1)),
+                                "source_low": low(F.get("source_at", F.lit(0))), "source_high": high(F.element_at("source_at", -1))})
     source = placed.select(F.col("source_id").alias("doc_id"), F.col("source_low").alias("low"), F.col("source_high").alias("high"))
     slices = stage(spark, root, _slices(texts, placed.select("doc_id", "low", "high").union(source)), "slices")
     names = {"doc_id": "source_id", "low": "source_low", "high": "source_high", "words": "source_words"}
@@ -262,7 +269,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
             rows = []
             for r in part.to_pylist():
                 a, b = np.frombuffer(r["words"], "<u4"), np.frombuffer(r["source_words"], "<u4")
-                for x, x_end, y, y_end, alike in align(a, b, r["start"] - r["low"], r["source_start"] - r["source_low"], similarity):
+                chain = [(x - r["low"], y - r["source_low"]) for x, y in zip(r["at"], r["source_at"])]
+                for x, x_end, y, y_end, alike in align(a, b, chain, similarity):
                     if min(x_end - x, y_end - y) >= min_words:
                         rows.append((r["doc_id"], x + r["low"], x_end + r["low"], r["source_id"],
                                      y + r["source_low"], y_end + r["source_low"], alike))

@@ -237,3 +237,10 @@ def test_shared_passages_are_found_and_cut(spark, docs, empty):
     assert {(r["doc_id"], r["source_id"]) for r in odd.collect()} == {(2, 1)}
     assert passages.cut_repeats(docs, odd).count() == docs.count() - 2  # both rows of document 2 repeat document 1
     assert passages.repeated_passages(empty).count() == 0
+
+
+def test_passages_go_on_after_a_replaced_sentence(spark):
+    one, two = sentence(600, 60), sentence(601, 60)
+    rows = [(1, " ".join([one, sentence(602, 20), two])), (2, " ".join([one, sentence(603, 20), two]))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["start"], r["end"], r["source_start"], r["source_end"]) for r in found} == {(0, 60, 0, 60), (80, 140, 80, 140)}
