@@ -1,4 +1,4 @@
-"""Passages that documents share, exactly or nearly: seeds, collinear chains of seeds, and alignment of each chain."""
+"""Passages that documents share, exactly or nearly: seeds, collinear chains of seeds, alignment, and whole repeats."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.components import join_apart
@@ -25,6 +25,7 @@ RESYNC = 16
 LONGEST_GAP = 48
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+FACTOR = 0x9E3779B97F4A7C15
 
 
 def _running(values: np.ndarray, size: int, pick: np.ufunc, fill: np.uint64) -> np.ndarray:
@@ -47,7 +48,7 @@ def seeds(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     mixed = np.zeros(count, np.uint64)
     for k in range(SHINGLE):
-        mixed = (mixed ^ hashes[k:k + count]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ hashes[k:k + count]) * np.uint64(FACTOR)
         mixed ^= mixed >> np.uint64(29)
     text = owners(offsets)
     whole = text[:count] == text[SHINGLE - 1:]
@@ -59,42 +60,93 @@ def seeds(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, mixed[at]
 
 
+def _key_rows(keys: np.ndarray, docs: pa.Array, text: np.ndarray, at: np.ndarray, pair: np.ndarray) -> pa.RecordBatch:
+    """Keys with their documents and places there; ``first`` marks a key's first place in its text."""
+    order = np.lexsort((keys, text))
+    first = np.ones(len(keys), bool)
+    first[order[1:]] = (np.diff(text[order]) != 0) | (keys[order[1:]] != keys[order[:-1]])
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), docs.take(pa.array(text)), pa.array(at.astype(np.int32)),
+                                       pa.array(first), pa.array(pair)], ["seed", "doc_id", "at", "first", "pair"])
+
+
+KEY_TYPE = "seed long, doc_id long, at int, first boolean, pair boolean"
+
+
 def _seed_rows(docs: DataFrame) -> DataFrame:
+    """All seeds, and all pairs of neighbouring seeds at the place of the first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             words, offsets = split_words(pc.ascii_lower(part.column("text")))
             at, seed = seeds(word_hashes(words), offsets)
             text = owners(offsets)[at]
-            first = np.zeros(len(at), bool)
-            first[np.unique(np.stack((text, seed.view(np.int64))), axis=1, return_index=True)[1]] = True
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(seed.view(np.int64)), part.column("doc_id").take(pa.array(text)),
-                 pa.array((at - offsets[text]).astype(np.int32)), pa.array(first)], ["seed", "doc_id", "at", "first"])
-    return docs.mapInArrow(run, "seed long, doc_id long, at int, first boolean")
+            both = np.flatnonzero(text[1:] == text[:-1])
+            paired = (seed[both] * np.uint64(FACTOR) ^ seed[both + 1]) * np.uint64(FACTOR)
+            places = np.concatenate((np.arange(len(at)), both))
+            yield _key_rows(np.concatenate((seed, paired)), part.column("doc_id"), text[places], (at - offsets[text])[places],
+                            np.arange(len(places)) >= len(at))
+    return docs.mapInArrow(run, KEY_TYPE)
 
 
 def _matches(found: DataFrame) -> DataFrame:
-    """Each seed with the place of the same seed in the first document that has it.
+    """Each key that several documents have, with its place in the first of them.
 
-    So a passage in thousands of documents gives one match a seed and document.
+    So a passage in thousands of documents gives one match a key and document. The first document matches itself.
     """
     firsts = found.groupBy("seed").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"),
         F.min_by("at", F.when(F.col("first"), F.col("doc_id"))).alias("source_at")).where("source_id < last_id")
     firsts = firsts.select("seed", "source_id", "source_at")
-    return join_apart(found, firsts, "seed").where("doc_id <> source_id").select("doc_id", "source_id", "at", "source_at")
+    return join_apart(found, firsts, "seed").select("doc_id", "source_id", "at", "source_at", "pair")
+
 
+def _stretch_rows(docs: DataFrame, matches: DataFrame, size: int) -> DataFrame:
+    """Hashes of all stretches of ``size`` words that can be repeats: each window in them has a seed that matches."""
+    known = matches.where("not pair").groupBy("doc_id").agg(F.collect_list("at").alias("known"))
+    windows = max(size - SHINGLE - WINDOW + 2, 0)
 
-def chains(at: np.ndarray, source_at: np.ndarray) -> list[tuple[list[int], list[int]]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            words, offsets = split_words(pc.ascii_lower(part.column("text")))
+            hashes, text = word_hashes(words), owners(offsets)
+            if len(hashes) < max(size, WINDOW):
+                continue
+            row = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column("known")).to_numpy())
+            at = part.column("known").flatten().to_numpy() + offsets[row]
+            hit = np.zeros(len(hashes), np.int64)
+            hit[at[at < offsets[row + 1]]] = 1
+            passed = np.concatenate(([0], np.cumsum(hit)))
+            bare = np.concatenate(([0], np.cumsum(passed[WINDOW:] == passed[:-WINDOW])))
+            start = np.arange(len(hashes) - size + 1)
+            start = start[(text[start] == text[start + size - 1]) & (bare[np.minimum(start + windows, len(bare) - 1)] == bare[
+                np.minimum(start, len(bare) - 1)])]
+            power, inverse = (np.multiply.accumulate(np.full(len(hashes), f, np.uint64)) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * power, dtype=np.uint64)))
+            yield _key_rows((sums[start + size] - sums[start]) * inverse[start], part.column("doc_id"), text[start],
+                            start - offsets[text[start]], np.zeros(len(start), bool))
+    return docs.join(known.hint("merge"), "doc_id").select("doc_id", "text", "known").mapInArrow(run, KEY_TYPE)
+
+
+def _whole_repeats(matches: DataFrame, size: int) -> DataFrame:
+    """Exact repeats of ``size`` words or more, from the matches of all stretches of ``size`` words."""
+    shifted = matches.where("doc_id <> source_id").withColumn("shift", F.col("source_at") - F.col("at"))
+    nth = F.dense_rank().over(Window.partitionBy("doc_id", "source_id", "shift").orderBy("at"))
+    runs = shifted.withColumn("run", F.col("at") - nth).groupBy("doc_id", "source_id", "shift", "run").agg(
+        F.min("at").cast("long").alias("start"), (F.max("at") + size).cast("long").alias("end"))
+    return runs.select("doc_id", "start", "end", "source_id", (F.col("start") + F.col("shift")).alias("source_start"),
+                       (F.col("end") + F.col("shift")).alias("source_end"), F.lit(1.0).alias("similarity"))
+
+
+def chains(at: np.ndarray, source_at: np.ndarray, pair: np.ndarray) -> list[tuple[list[int], list[int]]]:
     """Chains of matches that go on in both documents, as the places of each one's matches in either.
 
     A match adds ``SEED_GAIN`` to the best chain that ends before it in both documents, less ``GAP_COST`` for every word
     between in either. As that cost is a difference of terms of the two ends, the best chain is a prefix maximum over
     source places, kept in a Fenwick tree. Chains are then taken best first; none uses a match twice.
-    A chain of two matches or more is cut where a gap exceeds ``LONGEST_GAP`` words.
+    A chain has two matches or more, or a match of a pair of seeds; it is cut where a gap exceeds ``LONGEST_GAP`` words.
     """
     order = np.lexsort((-source_at, at))  # at one place, later source places first: they can't follow each other
     x, y = at[order].tolist(), source_at[order].tolist()
+    paired = pair[order].tolist()
     ranks = (np.unique(source_at, return_inverse=True)[1][order] + 1).tolist()
     size = max(ranks)
     tree: list[tuple[float, int]] = [(0.0, -1)] * (size + 1)
@@ -121,22 +173,24 @@ def chains(at: np.ndarray, source_at: np.ndarray) -> list[tuple[list[int], list[
                 pieces.append([])
             pieces[-1].append(k)
             k = before[k]
-        if sum(map(len, pieces)) > 1:
+        if sum(map(len, pieces)) > 1 or any(paired[k] for k in pieces[0]):
             found += [([x[k] for k in piece[::-1]], [y[k] for k in piece[::-1]]) for piece in pieces]
     return found
 
 
 def _chain_rows(matches: DataFrame) -> DataFrame:
-    """Chains of two matches or more, for each pair of documents; a document's matches lie together and in order."""
+    """The chains of each pair of documents; a document's matches lie together and in order."""
     kinds = {"doc_id": pa.int64(), "source_id": pa.int64(), "at": pa.list_(pa.int64()), "source_at": pa.list_(pa.int64())}
 
     def link(rows: pa.Table) -> pa.RecordBatch:
-        doc, source, at, source_at = (rows[c].to_numpy() for c in ("doc_id", "source_id", "at", "source_at"))
+        table = [rows[c].to_numpy() for c in ("doc_id", "source_id", "at", "source_at", "pair")]
+        again = np.logical_and.reduce([np.diff(c, prepend=c[:1] - 1) == 0 for c in table[:4]])  # a pair's match comes first
+        doc, source, at, source_at, pair = (c[~again] for c in table)
         edges = np.flatnonzero((np.diff(doc, prepend=doc[:1] - 1) != 0) | (np.diff(source, prepend=source[:1] - 1) != 0))
         found = []
         for i, j in zip(edges.tolist(), [*edges[1:].tolist(), len(doc)]):
-            if j - i > 1:
-                found += [(doc[i], source[i], *chain) for chain in chains(at[i:j], source_at[i:j])]
+            if j - i > 1 or pair[i]:
+                found += [(doc[i], source[i], *chain) for chain in chains(at[i:j], source_at[i:j], pair[i:j])]
         columns = zip(*found) if found else [[]] * 4
         return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds.values())], [*kinds])
 
@@ -153,7 +207,8 @@ def _chain_rows(matches: DataFrame) -> DataFrame:
                     yield link(rows.slice(0, last))
         if kept is not None:
             yield link(kept)
-    return matches.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "at", "source_at").mapInArrow(
+    return matches.repartition("doc_id").sortWithinPartitions(
+        "doc_id", "source_id", "at", "source_at", F.desc("pair")).mapInArrow(
         run, "doc_id long, source_id long, at array<long>, source_at array<long>")
 
 
@@ -240,20 +295,11 @@ def align(a: np.ndarray, b: np.ndarray, seeds: list[tuple[int, int]], similarity
     return found
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
-    """Passages of ``min_words`` words or more that a document shares with an earlier one (by ``doc_id``).
-
-    Columns ``doc_id``, ``start``, ``end`` (word numbers, the end not included), ``source_id``, ``source_start``,
-    ``source_end`` and ``similarity``, the Jaccard similarity of the passages' five-word shingles, at least ``similarity``.
-    Letters A-Z count as lower case. Each seed is compared with the first document that has it, so the rows grow with
-    the repeated text, not with pairs of documents; a part of a document may match several sources. Repeats within one
-    document, null texts and rows without ``doc_id`` give nothing; of rows that repeat a ``doc_id`` each is searched.
-    """
-    spark = docs.sparkSession
+def _aligned(texts: DataFrame, matches: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """The passages of ``min_words`` words or more along the chains of these matches."""
+    spark = texts.sparkSession
     root = work_root(spark)
-    texts = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = stage(spark, root, _chain_rows(_matches(stage(spark, root, _seed_rows(texts), "seeds"))), "chains")
+    found = stage(spark, root, _chain_rows(matches), "chains")
     low = lambda at: (F.greatest(at - MARGIN, F.lit(0)) / MARGIN).cast("long") * MARGIN
     high = lambda at: ((at + 3 * MARGIN) / MARGIN).cast("long") * MARGIN
     placed = found.withColumns({"low": low(F.get("at", F.lit(0))), "high": high(F.element_at("at", -1)),
@@ -277,7 +323,38 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
             columns = zip(*rows) if rows else [[]] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64() if n == "similarity" else pa.int64())
                                               for c, n in zip(columns, out)], out)
-    return both.mapInArrow(run, ", ".join(f"{n} {'double' if n == 'similarity' else 'long'}" for n in out)).distinct()
+    kinds = ", ".join(f"{n} {'double' if n == 'similarity' else 'long'}" for n in out)
+    return stage(spark, root, both.mapInArrow(run, kinds).distinct(), "passages")
+
+
+def _unexplained(found: DataFrame, passages: DataFrame, start: str, end: str) -> DataFrame:
+    """What was found from ``start`` to ``end`` of a document and doesn't lie in one of its passages."""
+    known = passages.select(F.col("doc_id").alias("known_id"), F.col("start").alias("known_start"), F.col("end").alias("known_end"))
+    return found.join(known.distinct(), (F.col("doc_id") == F.col("known_id")) & (F.col(start) >= F.col("known_start"))
+                      & (F.col(end) <= F.col("known_end")), "left_anti")
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
+    """Passages of ``min_words`` words or more that a document shares with an earlier one (by ``doc_id``).
+
+    Columns ``doc_id``, ``start``, ``end`` (word numbers, the end not included), ``source_id``, ``source_start``,
+    ``source_end`` and ``similarity``, the Jaccard similarity of the passages' five-word shingles, at least ``similarity``.
+    Letters A-Z count as lower case. Each seed is compared with the first document that has it, and so is each pair of
+    neighbouring seeds outside the passages found by then. So the rows grow with the repeated text, not with pairs of
+    documents; a part of a document may match several sources. Exact repeats that this leaves out, as earlier documents
+    have their seeds in other contexts, are found by comparing every stretch of ``min_words`` words whose seeds recur
+    with the first document that has it. Repeats within one document, null texts and rows without ``doc_id`` give nothing; of rows that repeat a ``doc_id`` each is searched.
+    """
+    spark = docs.sparkSession
+    root = work_root(spark)
+    texts = docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    matches = stage(spark, root, _matches(stage(spark, root, _seed_rows(texts), "seeds")), "matches")
+    others = matches.where("doc_id <> source_id")
+    found = _aligned(texts, others.where("not pair"), min_words, similarity)
+    found = found.union(_aligned(texts, _unexplained(others.where("pair"), found, "at", "at"), min_words, similarity))
+    stretches = stage(spark, root, _stretch_rows(texts, matches, min_words), "stretches")
+    return found.union(_unexplained(_whole_repeats(_matches(stretches), min_words), found, "start", "end"))
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:

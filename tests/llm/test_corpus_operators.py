@@ -244,3 +244,16 @@ def test_passages_go_on_after_a_replaced_sentence(spark):
     rows = [(1, " ".join([one, sentence(602, 20), two])), (2, " ".join([one, sentence(603, 20), two]))]
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r["start"], r["end"], r["source_start"], r["source_end"]) for r in found} == {(0, 60, 0, 60), (80, 140, 80, 140)}
+
+
+def test_passages_whose_parts_occur_in_different_earlier_documents(spark):
+    rows = []
+    for k, (step, size) in enumerate([(5, 9), (10, 40), (5, 9)]):
+        passage = sentence(700 + k, 80).split()
+        parts = [passage[i:i + size] for i in range(0, 80, step)]
+        rows += [(100 * k + i, " ".join([sentence(1000 * k + 2000 + i, 30), *part, sentence(1000 * k + 2500 + i, 30)])) for i, part in enumerate(parts)]
+        rows.append((1000 + k, " ".join(passage)))
+        edited = passage[:40] + ["changed"] + passage[41:] if k == 2 else passage
+        rows.append((2000 + k, " ".join([sentence(710 + k, 30), *edited])))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["start"], r["end"], r["source_id"]) for r in found} == {(2000 + k, 30, 110, 1000 + k) for k in range(3)}
