@@ -101,7 +101,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_co
     ``size`` is the document's number of words, ``source_size`` and ``target`` are its source's, ``taken`` is
     copies times size. See ``source_targets`` for the targets and ``balance`` for the rates; rates are rounded so that a
     source's words stay within about one small document of its target. Where several documents of a source have the same
-    size, their copies are dealt out evenly in order of a hash of ``doc_id``, so runs agree; very many of them are dealt in groups. A null source is a source of
+    size, their copies are dealt out evenly in order of a hash of ``doc_id``, so runs agree; very many of them are numbered group by group. A null source is a source of
     its own; null and empty texts have size 0 and aren't taken. Repeated rows count each time.
     """
     spark = docs.sparkSession
@@ -119,8 +119,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_co
         _whole_copies(most_copies), "source_no int, size long, docs long, copies long")
     cells = numbered.drop("docs").join(copies, ["source_no", "size"]).withColumnsRenamed({"source": "name", "size": "words"})
     joined = rows.join(cells, F.col("source").eqNullSafe(F.col("name")) & (F.col("size") == F.col("words")))
-    group = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("docs") / GROUP_ROWS))
-    nth = F.row_number().over(Window.partitionBy("source_no", "size", group).orderBy(F.xxhash64(F.lit("copies"), "doc_id"), "doc_id"))
+    joined = joined.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("docs") / GROUP_ROWS)))
+    parts = joined.where(F.col("docs") > GROUP_ROWS).groupBy("source_no", "size", "part").agg(F.count("*").alias("part_docs"))
+    before = F.sum("part_docs").over(Window.partitionBy("source_no", "size").orderBy("part")) - F.col("part_docs")
+    joined = joined.join(parts.withColumn("before", before).drop("part_docs"), ["source_no", "size", "part"], "left")
+    nth = F.coalesce("before", F.lit(0)) + F.row_number().over(
+        Window.partitionBy("source_no", "size", "part").orderBy(F.xxhash64(F.lit("copies"), "doc_id"), "doc_id"))
     until = lambda n: F.floor(n * F.col("copies") / F.col("docs") + 1e-6)
     return (joined.withColumn("nth", nth).withColumn("copies", until(F.col("nth")) - until(F.col("nth") - 1))
             .select("doc_id", "source", "size", "source_size", "target", "copies",

@@ -257,3 +257,9 @@ def test_passages_whose_parts_occur_in_different_earlier_documents(spark):
         rows.append((2000 + k, " ".join([sentence(710 + k, 30), *edited])))
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["start"], r["end"], r["source_id"]) for r in found} == {(2000 + k, 30, 110, 1000 + k) for k in range(3)}
+
+
+def test_mixing_takes_all_copies_of_many_documents_of_one_size(spark):
+    rows = [(i, "w " * 10, "en", "ab"[i % 2], 0, 0) for i in range(6000)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, DOCS), weights=(1, 1999)).where("source = 'a'")
+    assert found.agg({"copies": "sum", "target": "max"}).first()[0] == 3
