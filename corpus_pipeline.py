@@ -25,7 +25,10 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: null texts and texts without a letter."""
-    found = identify_languages(docs, language_samples(docs))
+    samples = language_samples(docs)
+    if not samples:  # without labels no language is told from another, but texts with letters still stay
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    found = identify_languages(docs, samples)
     return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
 
 

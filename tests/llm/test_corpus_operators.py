@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+import corpus_pipeline
 from fundlens.llm import chat, fingerprints, language, mixing, near_duplicates, packing, passages, token_counts, topk_search, toxicity
 from fundlens.llm.components import connected_components
 from fundlens.llm.tokens import WordTokenizer
@@ -263,3 +264,9 @@ def test_mixing_takes_all_copies_of_many_documents_of_one_size(spark):
     rows = [(i, "w " * 10, "en", "ab"[i % 2], 0, 0) for i in range(6000)]
     found = mixing.mix_sources(spark.createDataFrame(rows, DOCS), weights=(1, 1999)).where("source = 'a'")
     assert found.agg({"copies": "sum", "target": "max"}).first()[0] == 3
+
+
+def test_texts_with_letters_stay_without_language_labels(spark, docs):
+    unlabelled = docs.withColumn("lang", docs["lang"].substr(1, 0)).replace("", None, ["lang"])
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()
+    assert Counter(r["doc_id"] for r in kept) == Counter([1, 2, 2, 6, 8, None])
