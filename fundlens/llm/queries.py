@@ -43,8 +43,7 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the labelled documents is held out of the fit."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(_fold(3) != 1)
-    return score_toxicity(docs, fit_toxicity(known)).select(
+    return score_toxicity(docs, fit_toxicity(docs, labels.where(_fold(3) != 1))).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
 
 

@@ -19,9 +19,9 @@ from fundlens.sources.store import stage
 BUCKETS = 1 << 18
 FIT_ROWS = 50_000
 PREFIXES = (4, 5, 6, None)
-PRIOR_TEXTS = 2.0
+PRIOR_TEXTS = 1.0
 DRIFT = 0.25
-ERRORS = 2.0
+ERRORS = 1.5
 SIGNIFICANT = 0.05
 
 
@@ -60,23 +60,25 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal-scoring stretches (start, end, score) of a sequence, in one pass from left to right.
 
     Only positive places can begin or end one, so the pass goes over those; the running total carries the rest.
-    Each candidate keeps the totals before and after it. A new one joins the nearest earlier candidate that began
-    lower, if that also ended lower than the new one; the joined one is tried again.
+    Each candidate keeps the totals before and after it, and a link to the nearest earlier candidate that began lower.
+    A new one joins that candidate if it also ended lower than the new one; the joined one is tried again. Following
+    links instead of single steps keeps the time in proportion to the sequence's length.
     """
     total = np.cumsum(scores)
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
         start, before, after = at, float(total[at] - scores[at]), float(total[at])
+        k = len(found) - 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= after:
                 break
-            start, before = found[k][0], found[k][2]
+            start, _, before, _, link = found[k]
             del found[k:]
-        found.append((start, at + 1, before, after))
-    return [(start, end, after - before) for start, end, before, after in found]
+            k = link
+        found.append((start, at + 1, before, after, k))
+    return [(start, end, after - before) for start, end, before, after, _ in found]
 
 
 def _scored(texts: pa.Array, weights: np.ndarray) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
@@ -113,17 +115,18 @@ def _log_odds(counts: np.ndarray) -> np.ndarray:
     return (np.sign(delta) * np.maximum(np.abs(delta) - ERRORS * error, 0)).astype(np.float32)
 
 
-def fit_toxicity(labelled: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of up to ``rows`` documents, chosen by a hash of ``doc_id``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
+    """Learn from the texts of up to ``rows`` labelled documents, chosen by a hash of ``doc_id``.
 
-    The numbers of texts with each token are summed on the cluster into a table of fixed size. The extreme-value law is fitted to the best segments of
-    clean texts, and a logistic curve turns evidence into a probability. Without both labels every score is next to 0.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with another label are left out, and repeated ones count once.
+    The numbers of texts with each token are summed on the cluster into a table of fixed size. The extreme-value law is
+    fitted to the best segments of clean texts, and a logistic curve turns evidence into a probability. Without both labels every score is next to 0.
     """
-    spark = labelled.sparkSession
-    known = labelled.where(F.col("toxic").isin(0, 1)).select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    chosen = known.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows)
-    sample = stage(spark, work_root(spark), known.join(
-        F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select("text", "toxic").distinct(), "labelled")
+    spark = docs.sparkSession
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    chosen = known.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows)
+    sample = stage(spark, work_root(spark), docs.select("doc_id", F.col("text").cast("string").alias("text")).join(
+        F.broadcast(chosen), "doc_id").select("text", "toxic").distinct(), "labelled")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, BUCKETS), np.int64)
@@ -147,17 +150,24 @@ def fit_toxicity(labelled: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=DISTINCT_BYTES):
             yield pa.RecordBatch.from_pylist([
-                {"toxic": toxic, "words": int(words), "scores": [s for *_, s in found]}
+                {"toxic": toxic, "words": int(words), "best": max((s for *_, s in found), default=0.0), "scores": [s for *_, s in found]}
                 for toxic, (words, found) in zip(part.column("toxic").to_pylist(), _scored(part.column("text"), model.weights))
-            ], pa.schema([("toxic", pa.int32()), ("words", pa.int64()), ("scores", pa.list_(pa.float64()))]))
-    scored = sample.mapInArrow(score, "toxic int, words long, scores array<double>").toArrow().to_pylist()
-    clean = [(r["words"], max(r["scores"], default=0.0)) for r in scored if not r["toxic"] and r["words"]]
-    words, best = np.array(clean).reshape(-1, 2).T
+            ], pa.schema([("toxic", pa.int32()), ("words", pa.int64()), ("best", pa.float64()), ("scores", pa.list_(pa.float64()))]))
+    scored = stage(spark, work_root(spark), sample.mapInArrow(
+        score, "toxic int, words long, best double, scores array<double>"), "segment-scores")
+    clean = scored.where("toxic = 0 and words > 0").select("words", "best").toArrow()  # two numbers a sampled text
+    words, best = clean["words"].to_numpy(), clean["best"].to_numpy()
     above = best[best > 0]
     model.rate = min(1.0, 1 / max(float(above.mean()), 1e-3)) if len(above) else 1.0
     model.scale = len(words) / float((words * np.exp(-model.rate * best)).sum())
-    x = np.array([_evidence(r["words"], [(0, 0, s) for s in r["scores"]], model)[0] for r in scored])
-    model.slope, model.bias = _logistic(x, np.array([r["toxic"] for r in scored], float))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_evidence(n, [(0, 0, s) for s in scores], model)[0]
+                     for n, scores in zip(batch.column("words").to_pylist(), batch.column("scores").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.float64())], ["toxic", "evidence"])
+    judged = scored.mapInArrow(judge, "toxic int, evidence double").toArrow()
+    model.slope, model.bias = _logistic(judged["evidence"].to_numpy(), judged["toxic"].to_numpy().astype(float))
     return model
 
 

@@ -186,6 +186,24 @@ def test_segments_match_the_recursive_definition():
         assert [(i, j) for i, j, _ in toxicity.segments(scores)] == recursive(scores)
 
 
+def test_segments_take_time_in_proportion_to_the_length(monkeypatch):
+    """Falling totals leave every positive place a candidate of its own, which single steps back would all visit."""
+    class Counted(float):
+        compared = 0
+
+        def __ge__(self, other):
+            Counted.compared += 1
+            return float(self) >= float(other)
+    monkeypatch.setattr(toxicity, "float", Counted, raising=False)
+    steps = []
+    for n in (2_000, 4_000):
+        Counted.compared = 0
+        assert len(toxicity.segments(np.tile([1.0, -3.0], n))) == n
+        assert len(toxicity.segments(np.concatenate([np.tile([2.0, -1.0], n), np.tile([1.0, -3.0], n)]))) == n + 1
+        steps.append(Counted.compared)
+    assert steps[1] < 2.1 * steps[0] < 40 * 2_000
+
+
 def test_toxicity_on_held_out_texts(spark, docs, empty):
     bad = ["grubbly", "snorkish"]  # made-up insults
     rows = []
@@ -195,12 +213,12 @@ def test_toxicity_on_held_out_texts(spark, docs, empty):
             words[i % 50:i % 50 + 2] = bad
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(table.where("doc_id < 300"))
+    model = toxicity.fit_toxicity(table, table.where("doc_id < 300"))
     found = {r["doc_id"]: r for r in toxicity.score_toxicity(table.where("doc_id >= 300"), model).collect()}
     assert all((r["score"] >= 0.7) == (i % 4 == 0) for i, r in found.items())
     assert all(any(p["start"] <= i % 50 < p["end"] for p in r["passages"]) for i, r in found.items() if i % 4 == 0)
     assert all(0 <= r["score"] < 0.7 for r in toxicity.score_toxicity(docs, model).collect())
-    none = toxicity.fit_toxicity(table.where("toxic = 0"))
+    none = toxicity.fit_toxicity(table, table.where("toxic = 0"))
     assert max(r["score"] for r in toxicity.score_toxicity(docs, none).collect()) < 1e-9
 
 
