@@ -23,6 +23,7 @@ GAP_COST = 0.15
 MARGIN = 64
 RESYNC = 16
 LONGEST_GAP = 48
+FILTER_BITS = 1 << 25
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 FACTOR = 0x9E3779B97F4A7C15
@@ -99,31 +100,89 @@ def _matches(found: DataFrame) -> DataFrame:
     return join_apart(found, firsts, "seed").select("doc_id", "source_id", "at", "source_at", "pair")
 
 
-def _stretch_rows(docs: DataFrame, matches: DataFrame, size: int) -> DataFrame:
-    """Hashes of all stretches of ``size`` words that can be repeats: each window in them has a seed that matches."""
-    known = matches.where("not pair").groupBy("doc_id").agg(F.collect_list("at").alias("known"))
+def _stretch_hashes(docs: DataFrame, matches: DataFrame, passages: DataFrame, size: int) -> DataFrame:
+    """One row a document with the stretches of ``size`` words that can be repeats: their places, hashes, and which are open.
+
+    Each window in such a stretch has a seed that matches. It is open if each has one that an earlier document has, and no
+    passage found so far holds the stretch.
+    """
+    place = F.when(F.col("doc_id") == F.col("source_id"), -F.col("at") - 1).otherwise(F.col("at"))  # own ones are negative
+    known = matches.where("not pair").groupBy("doc_id").agg(F.collect_list(place).alias("known"))
+    spans = passages.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
     windows = max(size - SHINGLE - WINDOW + 2, 0)
 
+    def covered(at: np.ndarray, start: np.ndarray, count: int) -> np.ndarray:
+        """Whether each window of the stretches from ``start`` holds one of the places ``at``."""
+        hit = np.zeros(count, np.int64)
+        hit[at] = 1
+        passed = np.concatenate(([0], np.cumsum(hit)))
+        bare = np.concatenate(([0], np.cumsum(passed[WINDOW:] == passed[:-WINDOW])))
+        return bare[np.minimum(start + windows, len(bare) - 1)] == bare[np.minimum(start, len(bare) - 1)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             words, offsets = split_words(pc.ascii_lower(part.column("text")))
-            hashes, text = word_hashes(words), owners(offsets)
+            hashes, text, rows = word_hashes(words), owners(offsets), []
             if len(hashes) < max(size, WINDOW):
                 continue
             row = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column("known")).to_numpy())
-            at = part.column("known").flatten().to_numpy() + offsets[row]
-            hit = np.zeros(len(hashes), np.int64)
-            hit[at[at < offsets[row + 1]]] = 1
-            passed = np.concatenate(([0], np.cumsum(hit)))
-            bare = np.concatenate(([0], np.cumsum(passed[WINDOW:] == passed[:-WINDOW])))
+            at = part.column("known").flatten().to_numpy().astype(np.int64)
+            earlier, at = at >= 0, np.where(at < 0, -at - 1, at) + offsets[row]
+            inside = at < offsets[row + 1]
             start = np.arange(len(hashes) - size + 1)
-            start = start[(text[start] == text[start + size - 1]) & (bare[np.minimum(start + windows, len(bare) - 1)] == bare[
-                np.minimum(start, len(bare) - 1)])]
+            start = start[(text[start] == text[start + size - 1]) & covered(at[inside], start, len(hashes))]
+            is_open = covered(at[inside & earlier], start, len(hashes))
+            change = np.zeros(len(hashes) + 2, np.int64)
+            for k, spans in enumerate(part.column("spans").to_pylist()):
+                for first, end in spans or []:
+                    if end - first >= size:
+                        change[[offsets[k] + first, offsets[k] + end - size + 1]] += (1, -1)
+            is_open &= np.cumsum(change)[start] == 0
             power, inverse = (np.multiply.accumulate(np.full(len(hashes), f, np.uint64)) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * power, dtype=np.uint64)))
-            yield _key_rows((sums[start + size] - sums[start]) * inverse[start], part.column("doc_id"), text[start],
-                            start - offsets[text[start]], np.zeros(len(start), bool))
-    return docs.join(known.hint("merge"), "doc_id").select("doc_id", "text", "known").mapInArrow(run, KEY_TYPE)
+            keys = (sums[start + size] - sums[start]) * inverse[start]
+            edges = np.searchsorted(start, offsets)
+            for k, doc_id in enumerate(part.column("doc_id").to_pylist()):
+                own = slice(edges[k], edges[k + 1])
+                if edges[k] < edges[k + 1]:
+                    rows.append((doc_id, (start[own] - offsets[k]).astype("<i4").tobytes(), keys[own].tobytes(), is_open[own].tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (
+                pa.int64(), pa.binary(), pa.binary(), pa.binary()))], ["doc_id", "places", "keys", "open"])
+    return docs.join(known.join(spans, "doc_id", "left").hint("merge"), "doc_id").select("doc_id", "text", "known", "spans").mapInArrow(
+        run, "doc_id long, places binary, keys binary, open binary")
+
+
+def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    for part in text_slices(batches, "keys"):
+        for doc_id, places, keys, is_open in zip(*(c.to_pylist() for c in part.columns)):
+            yield doc_id, np.frombuffer(places, "<i4"), np.frombuffer(keys, np.uint64), np.frombuffer(is_open, bool)
+
+
+def _open_stretches(stretches: DataFrame) -> DataFrame:
+    """Key rows of the open stretches and of all others that may equal one.
+
+    These are told by a bit map of ``FILTER_BITS`` bits, whatever the number of stretches: where it fills up, more stretches
+    are compared in vain, but none is missed.
+    """
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, keys, is_open in _arrays(batches):
+            bit = np.unique(keys[is_open] % np.uint64(FILTER_BITS))
+            if len(bit):
+                slot, start = np.unique(bit >> np.uint64(6), return_index=True)
+                bits = np.bitwise_or.reduceat(np.uint64(1) << (bit & np.uint64(63)), start)
+                yield pa.RecordBatch.from_arrays([pa.array(slot.view(np.int64)), pa.array(bits.view(np.int64))], ["slot", "bits"])
+    marked = stretches.mapInArrow(mark, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS >> 6, np.uint64)
+    table[marked["slot"].to_numpy()] = marked["bits"].to_numpy().view(np.uint64)
+    shared = stretches.sparkSession.sparkContext.broadcast(table)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_id, places, keys, _ in _arrays(batches):
+            bit = keys % np.uint64(FILTER_BITS)
+            at = np.flatnonzero(shared.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
+            if len(at):
+                yield _key_rows(keys[at], pa.array([doc_id]), np.zeros(len(at), np.int64), places[at], np.zeros(len(at), bool))
+    return stretches.mapInArrow(pick, KEY_TYPE)
 
 
 def _whole_repeats(matches: DataFrame, size: int) -> DataFrame:
@@ -179,20 +238,21 @@ def chains(at: np.ndarray, source_at: np.ndarray, pair: np.ndarray) -> list[tupl
 
 
 def _chain_rows(matches: DataFrame) -> DataFrame:
-    """The chains of each pair of documents; a document's matches lie together and in order."""
-    kinds = {"doc_id": pa.int64(), "source_id": pa.int64(), "at": pa.list_(pa.int64()), "source_at": pa.list_(pa.int64())}
+    """One row a document with the chains of its matches with each source."""
+    link_type = pa.struct([("source_id", pa.int64()), ("at", pa.list_(pa.int64())), ("source_at", pa.list_(pa.int64()))])
 
     def link(rows: pa.Table) -> pa.RecordBatch:
         table = [rows[c].to_numpy() for c in ("doc_id", "source_id", "at", "source_at", "pair")]
         again = np.logical_and.reduce([np.diff(c, prepend=c[:1] - 1) == 0 for c in table[:4]])  # a pair's match comes first
         doc, source, at, source_at, pair = (c[~again] for c in table)
         edges = np.flatnonzero((np.diff(doc, prepend=doc[:1] - 1) != 0) | (np.diff(source, prepend=source[:1] - 1) != 0))
-        found = []
+        found: dict[int, list] = {}
         for i, j in zip(edges.tolist(), [*edges[1:].tolist(), len(doc)]):
             if j - i > 1 or pair[i]:
-                found += [(doc[i], source[i], *chain) for chain in chains(at[i:j], source_at[i:j], pair[i:j])]
-        columns = zip(*found) if found else [[]] * 4
-        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds.values())], [*kinds])
+                for chain in chains(at[i:j], source_at[i:j], pair[i:j]):
+                    found.setdefault(int(doc[i]), []).append(dict(zip(("source_id", "at", "source_at"), (int(source[i]), *chain))))
+        return pa.RecordBatch.from_arrays([pa.array([*found], pa.int64()), pa.array([*found.values()], pa.list_(link_type))],
+                                          ["doc_id", "chains"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
@@ -209,24 +269,45 @@ def _chain_rows(matches: DataFrame) -> DataFrame:
             yield link(kept)
     return matches.repartition("doc_id").sortWithinPartitions(
         "doc_id", "source_id", "at", "source_at", F.desc("pair")).mapInArrow(
-        run, "doc_id long, source_id long, at array<long>, source_at array<long>")
+        run, "doc_id long, chains array<struct<source_id: long, at: array<long>, source_at: array<long>>>")
 
 
-def _slices(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Hashed words of the wanted parts (``doc_id``, ``low``, ``high``) of documents, from one shuffle of the texts."""
-    parts = wanted.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("parts"))
+REQUEST = {"doc_id": pa.int64(), "low": pa.int64(), "at": pa.list_(pa.int64()), "source_at": pa.list_(pa.int64()), "words": pa.binary()}
+REQUEST_TYPE = "doc_id long, low long, at array<long>, source_at array<long>, words binary"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _hashed_texts(part: pa.RecordBatch) -> list[np.ndarray]:
+    words, offsets = split_words(pc.ascii_lower(part.column("text")))
+    hashes = word_hashes(words).astype("<u4")
+    return [hashes[i:j] for i, j in zip(offsets[:-1], offsets[1:])]
+
+
+def _requests(texts: DataFrame, chained: DataFrame) -> DataFrame:
+    """Each chain with the hashed words around it in its document, in rows that hold several chains with one source.
+
+    A source's chains are brought together, but those of a source that very many documents share are split over tasks.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            words, offsets = split_words(pc.ascii_lower(part.column("text")))
-            hashes, rows = word_hashes(words), []
-            for k, (doc_id, spans) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("parts").to_pylist())):
-                own = hashes[offsets[k]:offsets[k + 1]].astype("<u4")
-                rows += [(doc_id, s["low"], s["high"], own[s["low"]:s["high"]].tobytes()) for s in spans]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                ["doc_id", "low", "high", "words"])
-    return docs.join(parts.hint("merge"), "doc_id").mapInArrow(run, "doc_id long, low long, high long, words binary")
+            rows = []
+            for doc_id, own, links in zip(part.column("doc_id").to_pylist(), _hashed_texts(part), part.column("chains").to_pylist()):
+                for c in links:
+                    low = max(c["at"][0] - MARGIN, 0)
+                    rows.append((c["source_id"], doc_id, low, c["at"], c["source_at"], own[low:c["at"][-1] + 2 * MARGIN].tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), *REQUEST.values()))],
+                                             ["source_id", *REQUEST])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "words"):
+            source = part.column("source_id").to_numpy()
+            starts = np.flatnonzero(np.diff(source, prepend=source[:1] - 1))
+            rows = pa.StructArray.from_arrays([part.column(c) for c in REQUEST], [*REQUEST])
+            yield pa.RecordBatch.from_arrays([pa.array(source[starts]), pa.ListArray.from_arrays(
+                pa.array(np.append(starts, len(source)).astype(np.int32)), rows)], ["source_id", "requests"])
+    own = texts.join(chained.hint("merge"), "doc_id").select("doc_id", "text", "chains").mapInArrow(cut, f"source_id long, {REQUEST_TYPE}")
+    fields = REQUEST_TYPE.replace("_id long", "_id: long").replace("low long", "low: long").replace(" array", ": array").replace(" binary", ": binary")
+    return own.hint("rebalance", "source_id").sortWithinPartitions("source_id").mapInArrow(
+        gather, f"source_id long, requests array<struct<{fields}>>")
 
 
 def _runs(a: np.ndarray, b: np.ndarray, i: int, j: int) -> list[tuple[int, int, int]]:
@@ -297,41 +378,35 @@ def align(a: np.ndarray, b: np.ndarray, seeds: list[tuple[int, int]], similarity
 
 def _aligned(texts: DataFrame, matches: DataFrame, min_words: int, similarity: float) -> DataFrame:
     """The passages of ``min_words`` words or more along the chains of these matches."""
-    spark = texts.sparkSession
-    root = work_root(spark)
-    found = stage(spark, root, _chain_rows(matches), "chains")
-    low = lambda at: (F.greatest(at - MARGIN, F.lit(0)) / MARGIN).cast("long") * MARGIN
-    high = lambda at: ((at + 3 * MARGIN) / MARGIN).cast("long") * MARGIN
-    placed = found.withColumns({"low": low(F.get("at", F.lit(0))), "high": high(F.element_at("at", -1)),
-                                "source_low": low(F.get("source_at", F.lit(0))), "source_high": high(F.element_at("source_at", -1))})
-    source = placed.select(F.col("source_id").alias("doc_id"), F.col("source_low").alias("low"), F.col("source_high").alias("high"))
-    slices = stage(spark, root, _slices(texts, placed.select("doc_id", "low", "high").union(source)), "slices")
-    names = {"doc_id": "source_id", "low": "source_low", "high": "source_high", "words": "source_words"}
-    both = placed.join(slices, ["doc_id", "low", "high"]).join(slices.withColumnsRenamed(names), list(names.values())[:3])
-    out = ["doc_id", "start", "end", "source_id", "source_start", "source_end", "similarity"]
+    root = work_root(texts.sparkSession)
+    requests = _requests(texts, stage(texts.sparkSession, root, _chain_rows(matches), "chains"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "words"):
+        for part in text_slices(batches):
             rows = []
-            for r in part.to_pylist():
-                a, b = np.frombuffer(r["words"], "<u4"), np.frombuffer(r["source_words"], "<u4")
-                chain = [(x - r["low"], y - r["source_low"]) for x, y in zip(r["at"], r["source_at"])]
-                for x, x_end, y, y_end, alike in align(a, b, chain, similarity):
-                    if min(x_end - x, y_end - y) >= min_words:
-                        rows.append((r["doc_id"], x + r["low"], x_end + r["low"], r["source_id"],
-                                     y + r["source_low"], y_end + r["source_low"], alike))
-            columns = zip(*rows) if rows else [[]] * 7
+            for source_id, source, requests in zip(part.column("doc_id").to_pylist(), _hashed_texts(part), part.column("requests")):
+                for r in requests.as_py():
+                    source_low = max(r["source_at"][0] - MARGIN, 0)
+                    a, b = np.frombuffer(r["words"], "<u4"), source[source_low:r["source_at"][-1] + 2 * MARGIN]
+                    chain = [(x - r["low"], y - source_low) for x, y in zip(r["at"], r["source_at"])]
+                    for x, x_end, y, y_end, alike in align(a, b, chain, similarity):
+                        if min(x_end - x, y_end - y) >= min_words:
+                            rows.append((r["doc_id"], x + r["low"], x_end + r["low"], source_id, y + source_low, y_end + source_low, alike))
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64() if n == "similarity" else pa.int64())
-                                              for c, n in zip(columns, out)], out)
-    kinds = ", ".join(f"{n} {'double' if n == 'similarity' else 'long'}" for n in out)
-    return stage(spark, root, both.mapInArrow(run, kinds).distinct(), "passages")
+                                              for c, n in zip(zip(*rows) if rows else [[]] * 7, PASSAGE)], PASSAGE)
+    kinds = ", ".join(f"{n} {'double' if n == 'similarity' else 'long'}" for n in PASSAGE)
+    both = texts.join(requests.withColumnRenamed("source_id", "doc_id").hint("merge"), "doc_id")
+    return both.select("doc_id", "text", "requests").mapInArrow(run, kinds).distinct()
+
+
+PASSAGE = ["doc_id", "start", "end", "source_id", "source_start", "source_end", "similarity"]
 
 
-def _unexplained(found: DataFrame, passages: DataFrame, start: str, end: str) -> DataFrame:
-    """What was found from ``start`` to ``end`` of a document and doesn't lie in one of its passages."""
-    known = passages.select(F.col("doc_id").alias("known_id"), F.col("start").alias("known_start"), F.col("end").alias("known_end"))
-    return found.join(known.distinct(), (F.col("doc_id") == F.col("known_id")) & (F.col(start) >= F.col("known_start"))
-                      & (F.col(end) <= F.col("known_end")), "left_anti")
+def _longest(passages: DataFrame) -> DataFrame:
+    """Passages that no other passage of their document holds; of equal ones the first source's."""
+    before = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_id", "source_start", F.desc("source_end")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    return passages.withColumn("reached", F.max("end").over(before)).where("reached is null or end > reached").drop("reached")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
@@ -339,22 +414,21 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
 
     Columns ``doc_id``, ``start``, ``end`` (word numbers, the end not included), ``source_id``, ``source_start``,
     ``source_end`` and ``similarity``, the Jaccard similarity of the passages' five-word shingles, at least ``similarity``.
-    Letters A-Z count as lower case. Each seed is compared with the first document that has it, and so is each pair of
-    neighbouring seeds outside the passages found by then. So the rows grow with the repeated text, not with pairs of
-    documents; a part of a document may match several sources. Exact repeats that this leaves out, as earlier documents
-    have their seeds in other contexts, are found by comparing every stretch of ``min_words`` words whose seeds recur
-    with the first document that has it. Repeats within one document, null texts and rows without ``doc_id`` give nothing; of rows that repeat a ``doc_id`` each is searched.
+    Letters A-Z count as lower case. Each seed, and each pair of neighbouring seeds, is compared with the first document
+    that has it. So the rows grow with the repeated text, not with pairs of documents. Exact repeats that this leaves out,
+    as earlier documents have their seeds in other contexts, are found by comparing the stretches of ``min_words`` words
+    whose seeds recur but which no passage explains. A passage within another one of its document is left out. Repeats
+    within one document, null texts and rows without ``doc_id`` give nothing; of rows that repeat a ``doc_id`` each is searched.
     """
     spark = docs.sparkSession
     root = work_root(spark)
     texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"))
     matches = stage(spark, root, _matches(stage(spark, root, _seed_rows(texts), "seeds")), "matches")
-    others = matches.where("doc_id <> source_id")
-    found = _aligned(texts, others.where("not pair"), min_words, similarity)
-    found = found.union(_aligned(texts, _unexplained(others.where("pair"), found, "at", "at"), min_words, similarity))
-    stretches = stage(spark, root, _stretch_rows(texts, matches, min_words), "stretches")
-    return found.union(_unexplained(_whole_repeats(_matches(stretches), min_words), found, "start", "end"))
+    found = stage(spark, root, _longest(_aligned(texts, matches.where("doc_id <> source_id"), min_words, similarity)), "passages")
+    stretches = stage(spark, root, _stretch_hashes(texts, matches, found, min_words), "stretches")
+    compared = stage(spark, root, _open_stretches(stretches), "open-stretches")
+    return _longest(found.union(_whole_repeats(_matches(compared), min_words)))
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
