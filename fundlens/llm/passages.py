@@ -42,7 +42,8 @@ def _running(values: np.ndarray, size: int, pick: np.ufunc, fill: np.uint64) ->
 def seeds(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word places and hashes of the seeds: the lowest of each ``WINDOW`` consecutive shingles.
 
-    Texts that share WINDOW + SHINGLE - 1 words in a row share a seed there. A shingle equal to the one before it is left out.
+    Texts that share WINDOW + SHINGLE - 1 words in a row share a seed there. A shingle equal to one of the ``WINDOW`` before
+    it is left out, so that words which go on repeating themselves have seeds only where they begin.
     """
     count = len(hashes) - SHINGLE + 1
     if count <= 0:
@@ -53,7 +54,8 @@ def seeds(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         mixed ^= mixed >> np.uint64(29)
     text = owners(offsets)
     whole = text[:count] == text[SHINGLE - 1:]
-    whole[1:] &= mixed[1:] != mixed[:-1]
+    for back in range(1, min(WINDOW, count - 1) + 1):
+        whole[back:] &= (mixed[back:] != mixed[:-back]) | (text[back:count] != text[:count - back])
     mixed = np.where(whole, mixed, NONE)
     lowest = _running(mixed, WINDOW, np.minimum, NONE)
     best = _running(lowest[::-1], WINDOW, np.maximum, np.uint64(0))[::-1]  # over the windows that hold a place
@@ -237,9 +239,20 @@ def chains(at: np.ndarray, source_at: np.ndarray, pair: np.ndarray) -> list[tupl
     return found
 
 
+def _mark_main(linked: list[dict]) -> None:
+    """Mark the chains that span a place which no chain before them does, the longest first."""
+    linked.sort(key=lambda c: (c["at"][0] - c["at"][-1], -len(c["at"]), c["source_id"], c["at"][0]))
+    places = np.unique(np.concatenate([c["at"] for c in linked]))
+    spanned = np.zeros(len(places), bool)
+    for chain in linked:
+        inside = slice(*np.searchsorted(places, (chain["at"][0], chain["at"][-1] + 1)))
+        chain["main"] = not spanned[inside].all()
+        spanned[inside] = True
+
+
 def _chain_rows(matches: DataFrame) -> DataFrame:
-    """One row a document with the chains of its matches with each source."""
-    link_type = pa.struct([("source_id", pa.int64()), ("at", pa.list_(pa.int64())), ("source_at", pa.list_(pa.int64()))])
+    """One row a document with the chains of its matches with each source; ``main`` ones together span all places that match."""
+    link_type = pa.struct([("source_id", pa.int64()), ("at", pa.list_(pa.int64())), ("source_at", pa.list_(pa.int64())), ("main", pa.bool_())])
 
     def link(rows: pa.Table) -> pa.RecordBatch:
         table = [rows[c].to_numpy() for c in ("doc_id", "source_id", "at", "source_at", "pair")]
@@ -251,6 +264,8 @@ def _chain_rows(matches: DataFrame) -> DataFrame:
             if j - i > 1 or pair[i]:
                 for chain in chains(at[i:j], source_at[i:j], pair[i:j]):
                     found.setdefault(int(doc[i]), []).append(dict(zip(("source_id", "at", "source_at"), (int(source[i]), *chain))))
+        for linked in found.values():
+            _mark_main(linked)
         return pa.RecordBatch.from_arrays([pa.array([*found], pa.int64()), pa.array([*found.values()], pa.list_(link_type))],
                                           ["doc_id", "chains"])
 
@@ -269,7 +284,7 @@ def _chain_rows(matches: DataFrame) -> DataFrame:
             yield link(kept)
     return matches.repartition("doc_id").sortWithinPartitions(
         "doc_id", "source_id", "at", "source_at", F.desc("pair")).mapInArrow(
-        run, "doc_id long, chains array<struct<source_id: long, at: array<long>, source_at: array<long>>>")
+        run, "doc_id long, chains array<struct<source_id: long, at: array<long>, source_at: array<long>, main: boolean>>")
 
 
 REQUEST = {"doc_id": pa.int64(), "low": pa.int64(), "at": pa.list_(pa.int64()), "source_at": pa.list_(pa.int64()), "words": pa.binary()}
@@ -304,7 +319,7 @@ def _requests(texts: DataFrame, chained: DataFrame) -> DataFrame:
             rows = pa.StructArray.from_arrays([part.column(c) for c in REQUEST], [*REQUEST])
             yield pa.RecordBatch.from_arrays([pa.array(source[starts]), pa.ListArray.from_arrays(
                 pa.array(np.append(starts, len(source)).astype(np.int32)), rows)], ["source_id", "requests"])
-    own = texts.join(chained.hint("merge"), "doc_id").select("doc_id", "text", "chains").mapInArrow(cut, f"source_id long, {REQUEST_TYPE}")
+    own = texts.join(chained, "doc_id").select("doc_id", "text", "chains").mapInArrow(cut, f"source_id long, {REQUEST_TYPE}")
     fields = REQUEST_TYPE.replace("_id long", "_id: long").replace("low long", "low: long").replace(" array", ": array").replace(" binary", ": binary")
     return own.hint("rebalance", "source_id").sortWithinPartitions("source_id").mapInArrow(
         gather, f"source_id long, requests array<struct<{fields}>>")
@@ -376,10 +391,9 @@ def align(a: np.ndarray, b: np.ndarray, seeds: list[tuple[int, int]], similarity
     return found
 
 
-def _aligned(texts: DataFrame, matches: DataFrame, min_words: int, similarity: float) -> DataFrame:
-    """The passages of ``min_words`` words or more along the chains of these matches."""
-    root = work_root(texts.sparkSession)
-    requests = _requests(texts, stage(texts.sparkSession, root, _chain_rows(matches), "chains"))
+def _aligned(texts: DataFrame, chained: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """The passages of ``min_words`` words or more along these chains."""
+    requests = stage(texts.sparkSession, work_root(texts.sparkSession), _requests(texts, chained), "requests")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -395,13 +409,22 @@ def _aligned(texts: DataFrame, matches: DataFrame, min_words: int, similarity: f
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64() if n == "similarity" else pa.int64())
                                               for c, n in zip(zip(*rows) if rows else [[]] * 7, PASSAGE)], PASSAGE)
     kinds = ", ".join(f"{n} {'double' if n == 'similarity' else 'long'}" for n in PASSAGE)
-    both = texts.join(requests.withColumnRenamed("source_id", "doc_id").hint("merge"), "doc_id")
+    both = texts.join(requests.withColumnRenamed("source_id", "doc_id"), "doc_id")
     return both.select("doc_id", "text", "requests").mapInArrow(run, kinds).distinct()
 
 
 PASSAGE = ["doc_id", "start", "end", "source_id", "source_start", "source_end", "similarity"]
 
 
+def _unexplained(chained: DataFrame, passages: DataFrame) -> DataFrame:
+    """The chains that aren't main ones and don't lie in a passage of their document, one row a document."""
+    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    inside = lambda c: F.exists("spans", lambda s: (s["start"] <= F.get(c["at"], F.lit(0))) & (s["end"] > F.element_at(c["at"], -1)))
+    others = chained.select("doc_id", F.filter("chains", lambda c: ~c["main"]).alias("chains")).where(F.size("chains") > 0)
+    return others.join(spans, "doc_id", "left").select("doc_id", F.filter(
+        "chains", lambda c: F.col("spans").isNull() | ~inside(c)).alias("chains")).where(F.size("chains") > 0)
+
+
 def _longest(passages: DataFrame) -> DataFrame:
     """Passages that no other passage of their document holds; of equal ones the first source's."""
     before = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_id", "source_start", F.desc("source_end")).rowsBetween(
@@ -415,9 +438,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     Columns ``doc_id``, ``start``, ``end`` (word numbers, the end not included), ``source_id``, ``source_start``,
     ``source_end`` and ``similarity``, the Jaccard similarity of the passages' five-word shingles, at least ``similarity``.
     Letters A-Z count as lower case. Each seed, and each pair of neighbouring seeds, is compared with the first document
-    that has it. So the rows grow with the repeated text, not with pairs of documents. Exact repeats that this leaves out,
+    that has it. So the rows grow with the repeated text, not with pairs of documents. Of the chains that span the same
+    places the longest is aligned first, and the others where it gives no passage. Exact repeats that this leaves out,
     as earlier documents have their seeds in other contexts, are found by comparing the stretches of ``min_words`` words
-    whose seeds recur but which no passage explains. A passage within another one of its document is left out. Repeats
+    whose seeds recur but which no passage explains. Words that repeat themselves at once match from their beginning only. A passage within another one of its document is left out. Repeats
     within one document, null texts and rows without ``doc_id`` give nothing; of rows that repeat a ``doc_id`` each is searched.
     """
     spark = docs.sparkSession
@@ -425,7 +449,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"))
     matches = stage(spark, root, _matches(stage(spark, root, _seed_rows(texts), "seeds")), "matches")
-    found = stage(spark, root, _longest(_aligned(texts, matches.where("doc_id <> source_id"), min_words, similarity)), "passages")
+    chained = stage(spark, root, _chain_rows(matches.where("doc_id <> source_id")), "chains")
+    main = chained.select("doc_id", F.filter("chains", lambda c: c["main"]).alias("chains"))
+    found = stage(spark, root, _aligned(texts, main, min_words, similarity), "passages")
+    others = stage(spark, root, _unexplained(chained, found), "other-chains")
+    found = stage(spark, root, _longest(found.union(_aligned(texts, others, min_words, similarity))), "passages")
     stretches = stage(spark, root, _stretch_hashes(texts, matches, found, min_words), "stretches")
     compared = stage(spark, root, _open_stretches(stretches), "open-stretches")
     return _longest(found.union(_whole_repeats(_matches(compared), min_words)))
