@@ -70,7 +70,10 @@ def _supplied_metrics(perf_clean: DataFrame) -> DataFrame:
 
 
 def var_cvar(aligned: DataFrame, master: DataFrame, perf_clean: DataFrame, level: float = 0.05) -> DataFrame:
-    """Historical VaR (linear 5th percentile) and CVaR (mean at or below it) per fund, in %."""
+    """Historical VaR (linear 5th percentile) and CVaR (mean at or below it) per fund, in %.
+
+    CVaR never exceeds VaR: where rounding of the mean of equal returns would put it above, it is VaR itself.
+    """
     r = F.col("return")
     stats = aligned.groupBy("amfi_code").agg(
         F.percentile(r, level).alias("_var"), F.avg(r).alias("_mean"), F.stddev_samp(r).alias("_std"))
@@ -85,7 +88,7 @@ def var_cvar(aligned: DataFrame, master: DataFrame, perf_clean: DataFrame, level
                     (F.col("_mean") * 100).alias("returns_mean_daily_pct"),
                     (F.col("_std") * 100).alias("returns_std_daily_pct"),
                     (F.col("_var") * 100).alias("var_95_pct"),
-                    (F.col("_cvar") * 100).alias("cvar_95_pct"),
+                    (F.least("_cvar", "_var") * 100).alias("cvar_95_pct"),
                     "sharpe_ratio", "max_drawdown_pct"))
 
 
@@ -98,7 +101,7 @@ def var_cvar_approx(aligned: DataFrame, level: float = 0.05, accuracy: int = 100
     tail = (aligned.join(stats.select("amfi_code", "_var"), "amfi_code")
             .groupBy("amfi_code").agg(F.avg(F.when(r <= F.col("_var"), r)).alias("_cvar")))
     return stats.join(tail, "amfi_code").select(
-        "amfi_code", (F.col("_var") * 100).alias("var_95_pct"), (F.col("_cvar") * 100).alias("cvar_95_pct"),
+        "amfi_code", (F.col("_var") * 100).alias("var_95_pct"), (F.least("_cvar", "_var") * 100).alias("cvar_95_pct"),
         (F.col("_mean") * 100).alias("returns_mean_daily_pct"), (F.col("_std") * 100).alias("returns_std_daily_pct"))
 
 

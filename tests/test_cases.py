@@ -349,3 +349,13 @@ def test_overlap_of_weights_in_shared_stocks(spark):
     held = spark.createDataFrame(rows, "amfi_code string, stock_symbol string, weight_pct double, portfolio_date date")
     assert [tuple(r) for r in H.fund_overlap(held).collect()] == [("A", "B", 2, 35.0)]
     assert {tuple(r)[:2] for r in H.fund_overlap(held, 14.99).collect()} == {("A", "B"), ("B", "C")}
+
+
+def test_cvar_never_exceeds_var(spark):
+    """A made-up price that swings between 90 and 81 loses a tenth every other day: the mean of equal losses may round up."""
+    nav = nav_frame(spark, [("1", d, 90 if d % 2 else 81) for d in range(23)])
+    aligned = R.aligned_returns(nav)
+    master = spark.createDataFrame([], RAW_SCHEMAS["fund_master"])
+    perf = C.clean_scheme_performance(spark.createDataFrame([], RAW_SCHEMAS["scheme_performance"]))
+    for found in (R.var_cvar(aligned, master, perf).first(), R.var_cvar_approx(aligned).first()):
+        assert found["cvar_95_pct"] <= found["var_95_pct"] and abs(found["var_95_pct"] + 10) < 1e-9
