@@ -554,3 +554,8 @@ def investor_segments(spark, data_dir):
 def sip_plan_returns(spark, data_dir):
     x = Inputs(spark, data_dir, shared=True)
     return V.sip_plan_returns(I.price_transactions(x.txn, x.nav), x.nav)
+
+
+def live_fund_flows(spark, data_dir):
+    from fundlens.streaming.fund_flows import run_fund_flows
+    return run_fund_flows(spark, data_dir)

@@ -10,8 +10,9 @@ from __future__ import annotations
 from fundlens.operators import cleaning, explore, holdings, investors, performance, risk, savings
 from fundlens.plans import reports, warehouse
 from fundlens.sources import payloads
+from fundlens.streaming import fund_flows
 
-_MODULES = [cleaning, payloads, warehouse, reports, performance, risk, investors, explore, holdings, savings]
+_MODULES = [cleaning, payloads, warehouse, reports, performance, risk, investors, explore, holdings, savings, fund_flows]
 
 
 def _collect() -> dict[str, str]:

@@ -23,8 +23,9 @@ from fundlens.plans import reports as Q
 from fundlens.plans import warehouse as W
 from fundlens.session import work_root
 from fundlens.sources import payloads as S
+from fundlens.sources.landed import landed_records, parse_records
 from fundlens.sources.store import TableStore, stage
-from fundlens.sources.tables import Tables
+from fundlens.sources.tables import RAW_SCHEMAS, Tables
 
 PASS_THROUGH = ["fund_master", "aum_by_fund_house", "monthly_sip_inflows", "category_inflows",
                 "industry_folio_count", "portfolio_holdings", "benchmark_indices"]
@@ -131,6 +132,32 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts(spark, [(n, checked[n]) for n in W.STAR_TABLES], "table_name")
 
 
+def etl_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean a landing folder of header CSV files and store the results; returns the merged NAV series.
+
+    Files are routed by name: ``nav_history.csv`` and the per-fund ``nav_history_<code>.csv`` are merged,
+    ``investor_transactions.csv`` and ``scheme_performance.csv`` have their cleaners, and all others are stored as they are.
+    Everything becomes current together, so a failed run leaves the previous data in place.
+    """
+    records = _stage(spark, landed_records(spark, folder), "landed-records")
+    names = [r["file"] for r in records.where("header").select("file").distinct().collect()]  # one row a file
+    is_nav = (F.col("file") == C.MAIN_NAV_FILE) | F.col("file").rlike(C.PER_FUND_NAV_FILE_RE)
+    nav = parse_records(records.where(is_nav), RAW_SCHEMAS["nav_history"]).withColumnRenamed("file", "source_file")
+    frames = {"nav_history": C.merge_nav_sources(nav)}
+    cleaners = {"investor_transactions": C.clean_transactions, "scheme_performance": C.clean_scheme_performance}
+    for name in sorted(n.removesuffix(".csv") for n in names if not n.startswith("nav_history")):
+        own = records.where(F.col("file") == f"{name}.csv")
+        if name in cleaners:
+            schema = RAW_SCHEMAS[name]
+            frames[name] = cleaners[name](parse_records(own, schema).select(*schema.names))
+        else:
+            frames[name] = parse_records(own).drop("file", "line_no")
+    store = store_for(spark, "landed")
+    entries = _all_written(store.put_many(frames))
+    store.commit(list(entries.values()))
+    return store.read_entry(entries["nav_history"]).select("amfi_code", "date", "nav")
+
+
 def export_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ten warehouse reports over the star, one CSV each; failures are recorded, not raised."""
     t, nav, txn, perf = _clean_inputs(spark, data_dir, freeze=True)

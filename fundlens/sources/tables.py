@@ -6,9 +6,13 @@ coerced by the cleaning operators; nothing is inferred at read time.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fundlens.sources.store import file_status
+
 S, D, L, I = T.StringType(), T.DoubleType(), T.LongType(), T.IntegerType()
 
 
@@ -64,6 +68,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> tuple[DataFrame, str]:
+    """``<data_dir>/<name>.parquet``, a file or a folder that files are added to, as a stream, and a tag of its source.
+
+    A file stream never reads a path twice, so a single file that is replaced has another tag, under which its
+    reader should start anew.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    status, tag = file_status(spark, path), path
+    if status is not None and not status.isDirectory():
+        tag = f"{path} {status.getModificationTime()} {status.getLen()}"
+        path = f"{path[:-1]}[{path[-1]}]"  # a file stream takes a single file only as a pattern that matches it
+    rows = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return rows, hashlib.sha1(tag.encode()).hexdigest()[:12]
+
+
 class Tables:
     """Lazy accessor for the raw tables of one data folder: ``Tables(spark, d).nav_history``."""
 

@@ -12,7 +12,6 @@ When the available input is consumed, the merged NAV table is published.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,44 +21,14 @@ from fundlens.operators.cleaning import merge_nav_sources
 from fundlens.session import work_root
 from fundlens.sources import payloads as S
 from fundlens.sources.store import TableStore, file_status
-from fundlens.sources.tables import RAW_SCHEMAS, Tables
+from fundlens.sources.tables import Tables, stream_table
 
 UPDATE_SCHEMA = "payload_id bigint, position int, amfi_code string, fetched_at timestamp_ntz, date date, nav double"
 REJECT_SCHEMA = "payload_id bigint, amfi_code string, fetched_at timestamp_ntz, reason string"
 
 
-def stream_root(spark: SparkSession, data_dir: str) -> str:
-    """Per-source folder for the stream's checkpoint and append-only tables."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/payload_stream/{tag}"
-
-
-def payload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payload table of ``data_dir``, a file or a folder of part files, as a file stream."""
-    path = _payload_path(data_dir)
-    status = file_status(spark, path)
-    if status is not None and not status.isDirectory():
-        path = f"{path[:-1]}[{path[-1]}]"  # a file stream takes a single file only as a pattern that matches it
-    return (spark.readStream.schema(RAW_SCHEMAS["nav_payloads"])
-            .option("maxFilesPerTrigger", 1000).parquet(path))
-
-
-def _payload_path(data_dir: str) -> str:
-    return f"{data_dir.rstrip('/')}/nav_payloads.parquet"
-
-
-def _checkpoint(spark: SparkSession, root: str, data_dir: str) -> str:
-    """The stream's checkpoint. A file stream never reads a path twice, so a single file that is replaced starts a new one.
-
-    Payloads that were consumed before then come again, which changes nothing.
-    """
-    status = file_status(spark, _payload_path(data_dir))
-    if status is None or status.isDirectory():
-        return f"{root}/checkpoint"
-    return f"{root}/checkpoint-{status.getModificationTime()}-{status.getLen()}"
-
-
-def _append_batch(root: str):
+def append_batch(root: str):
+    """Handler that appends a batch's parsed prices and its rejected payloads below ``root``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex[:12]
         S.parse_nav_payloads(batch).write.parquet(f"{root}/updates/batch={batch_id}/attempt={attempt}")
@@ -88,10 +57,11 @@ def quarantined(spark: SparkSession, root: str) -> DataFrame:
 
 def run_payload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume all available payloads, then publish and return the upserted NAV table."""
-    root = stream_root(spark, data_dir)
-    query = (payload_stream(spark, data_dir).writeStream
-             .foreachBatch(_append_batch(root))
-             .option("checkpointLocation", _checkpoint(spark, root, data_dir))
+    payloads, tag = stream_table(spark, data_dir, "nav_payloads")
+    root = f"{work_root(spark)}/payload_stream/{tag}"  # a single file that is replaced counts alone, not with what it held before
+    query = (payloads.writeStream
+             .foreachBatch(append_batch(root))
+             .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()

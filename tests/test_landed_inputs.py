@@ -54,6 +54,17 @@ def test_stream_equals_upsert_after_each_arrival(spark, tmp_path, parts):
         assert sum(r[3] == "payload" for r in streamed) == first + 2
 
 
+def test_a_replaced_payload_file_counts_with_its_corrected_prices(spark, tmp_path):
+    """The same payloads again, one of them with another price."""
+    price = lambda nav: json.dumps({"data": [{"date": "03-01-2024", "nav": str(nav)}]})
+    spark.createDataFrame([(1, "nav_history.csv", "100", "2024-01-01", "10")], RAW_SCHEMAS["nav_history"]).write.parquet(
+        str(tmp_path / "nav_history.parquet"))
+    for nav in (20, 21.25):
+        payload_rows(spark, [price(5), price(nav)]).toPandas().astype({"fetched_at": "datetime64[us]"}).to_parquet(
+            tmp_path / "nav_payloads.parquet")
+        assert {r["nav"] for r in run_payload_stream(spark, str(tmp_path)).collect()} == {10, nav}
+
+
 def test_csv_keeps_nulls_empty_texts_and_line_breaks(spark, tmp_path):
     rows = spark.createDataFrame([(1, None), (2, ""), (3, 'a "b",\nc'), (4, " x ")], "id int, text string")
     store = TableStore(spark, str(tmp_path / "store"))
