@@ -17,6 +17,7 @@ from fundlens.operators import investors as I
 from fundlens.operators import performance as P
 from fundlens.operators import risk as R
 from fundlens.operators import savings as V
+from fundlens.operators.forecast import nav_forecast
 from fundlens.plans import reports as Q
 from fundlens.plans import warehouse as W
 from fundlens.sources import payloads as S
@@ -559,3 +560,7 @@ def sip_plan_returns(spark, data_dir):
 def live_fund_flows(spark, data_dir):
     from fundlens.streaming.fund_flows import run_fund_flows
     return run_fund_flows(spark, data_dir)
+
+
+def fund_nav_forecast(spark, data_dir):
+    return nav_forecast(Inputs(spark, data_dir, shared=True).nav)
