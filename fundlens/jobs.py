@@ -18,6 +18,7 @@ from fundlens.operators import performance as P
 from fundlens.operators import risk as R
 from fundlens.operators import savings as V
 from fundlens.operators.forecast import nav_forecast
+from fundlens.operators.lapse import lapse_probabilities
 from fundlens.plans import reports as Q
 from fundlens.plans import warehouse as W
 from fundlens.sources import payloads as S
@@ -564,3 +565,7 @@ def live_fund_flows(spark, data_dir):
 
 def fund_nav_forecast(spark, data_dir):
     return nav_forecast(Inputs(spark, data_dir, shared=True).nav)
+
+
+def investor_lapse_model(spark, data_dir):
+    return lapse_probabilities(Inputs(spark, data_dir).txn)
