@@ -15,10 +15,12 @@ from fundlens.operators import explore as E
 from fundlens.operators import holdings as H
 from fundlens.operators import investors as I
 from fundlens.operators import performance as P
+from fundlens.operators import purchases as B
 from fundlens.operators import risk as R
 from fundlens.operators import savings as V
 from fundlens.operators.forecast import nav_forecast
 from fundlens.operators.lapse import lapse_probabilities
+from fundlens.operators.price_groups import group_by_prices
 from fundlens.plans import reports as Q
 from fundlens.plans import warehouse as W
 from fundlens.sources import payloads as S
@@ -569,3 +571,17 @@ def fund_nav_forecast(spark, data_dir):
 
 def investor_lapse_model(spark, data_dir):
     return lapse_probabilities(Inputs(spark, data_dir).txn)
+
+
+def trailing_year_buyers(spark, data_dir):
+    from fundlens.plans.runs import purchase_summary_run
+    return purchase_summary_run(spark, data_dir)
+
+
+def funds_bought_together(spark, data_dir):
+    return B.funds_bought_together(Inputs(spark, data_dir).txn)
+
+
+def fund_price_groups(spark, data_dir):
+    x = Inputs(spark, data_dir, shared=True)
+    return group_by_prices(P.sharpe_sortino(x.returns), P.max_drawdown(x.nav))

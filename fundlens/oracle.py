@@ -7,12 +7,13 @@ The SQL reads the raw tables registered as views under their own names.
 
 from __future__ import annotations
 
-from fundlens.operators import cleaning, explore, holdings, investors, performance, risk, savings
+from fundlens.operators import cleaning, explore, holdings, investors, performance, purchases, risk, savings
 from fundlens.plans import reports, warehouse
 from fundlens.sources import payloads
 from fundlens.streaming import fund_flows
 
-_MODULES = [cleaning, payloads, warehouse, reports, performance, risk, investors, explore, holdings, savings, fund_flows]
+_MODULES = [cleaning, payloads, warehouse, reports, performance, risk, investors, explore, holdings, savings, purchases,
+            fund_flows]
 
 
 def _collect() -> dict[str, str]:

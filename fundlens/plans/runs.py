@@ -18,6 +18,7 @@ from fundlens.operators import cleaning as C
 from fundlens.operators import explore as E
 from fundlens.operators import investors as I
 from fundlens.operators import performance as P
+from fundlens.operators import purchases as B
 from fundlens.operators import risk as R
 from fundlens.plans import reports as Q
 from fundlens.plans import warehouse as W
@@ -274,6 +275,15 @@ def statement_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_entry(statements)
 
 
+def purchase_summary_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one summary per fund and month of purchases, and answer the year up to every month from them."""
+    store = store_for(spark, "purchases")
+    summaries = B.monthly_summaries(C.clean_transactions(Tables(spark, data_dir).investor_transactions))
+    entry = store.put("monthly_purchases", summaries)
+    store.commit([entry])
+    return B.trailing_buyers(store.read_entry(entry))
+
+
 def payload_upsert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert parsed payload prices into the stored NAV table; rejected payloads are quarantined.
 
