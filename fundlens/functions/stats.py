@@ -3,6 +3,7 @@
 * ``exact_quantiles``: exact linear-interpolation percentiles of a column, pooled
   or per group, without holding a group's values in one task.
 * ``histogram``: equal-width bins from minimum to maximum, empty bins included.
+* ``count_before`` and ``min_ranks``: places in a total order without sorting all rows in one task.
 * ``dense_ids``: distinct positive surrogate keys, deterministic across reruns.
 * ``t_test_p_value``: two-sided p-value of a correlation's t-test as a column.
 """
@@ -15,6 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.session import work_root
+from fundlens.sources.store import stage
+
 # Value buckets used to split each group before exact ranking; each bucket
 # holds about 1/QUANTILE_BUCKETS of its group.
 QUANTILE_BUCKETS = 1024
@@ -23,10 +27,11 @@ ID_BUCKETS = 1024
 
 
 def exact_quantiles(df: DataFrame, value: str, quantiles: dict[str, float],
-                    by: Sequence[str] = (), interpolate: bool = True) -> DataFrame:
+                    by: Sequence[str] = (), interpolate: bool = True, few_groups: bool = False) -> DataFrame:
     """Exact percentiles with linear interpolation at position q * (n - 1).
 
     Without ``interpolate``, the smallest value that at least a share q of all values doesn't exceed.
+    ``few_groups`` says that there are at most some hundred groups; their edges then go to the rows instead of rows to the groups.
 
     Three distributed passes, none of which holds a group's values in one task:
     approximate bucket edges per group (a bounded sketch), counts per (group,
@@ -43,7 +48,7 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: dict[str, float],
     edges_q = [i / QUANTILE_BUCKETS for i in range(1, QUANTILE_BUCKETS)]
     sketch = base.groupBy(*by).agg(F.percentile_approx("_v", edges_q, 10000).alias("_edges"),
                                    F.count("*").alias("_n"))
-    sketch = F.broadcast(sketch) if pooled else sketch  # pooled: a single row
+    sketch = F.broadcast(sketch) if pooled or few_groups else sketch  # 8 KB a group
     bucketed = _with_count_below(base.join(sketch, by), F.col("_edges"), "_v", n_edges, "_b")
     # Distinct values with multiplicities, per bucket.
     vc = bucketed.groupBy(*by, "_n", "_b", "_v").agg(F.count("*").alias("_c"))
@@ -124,6 +129,39 @@ def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
+def count_before(df: DataFrame, order: Sequence[Column], name: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """Adds ``name``: how many rows (or how much ``weight``) come before each row in ``order``, within its group ``by``.
+
+    Rows are partitioned by ranges of the order and stored with their range's number. A row's count is that of the
+    earlier ranges plus that of earlier rows in its own, so no task sorts more than a range. Equal rows take places one after another.
+    """
+    spark = df.sparkSession
+    ranged = stage(spark, work_root(spark), df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    size = F.col(weight) if weight else F.lit(1)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    if by:
+        earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row a range and group: a task's range holds several groups only where these are small.
+    offsets = ranged.groupBy(*by, "_range").agg(F.sum(size).alias("_size")).withColumn(
+        "_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size")
+    return (ranged.withColumn("_within", F.coalesce(F.sum(size).over(within), F.lit(0))).join(offsets, [*by, "_range"])
+            .withColumn(name, F.col("_offset") + F.col("_within")).drop("_range", "_within", "_offset"))
+
+
+def min_ranks(df: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
+    """``key`` and one rank per entry of ``values``, smallest value first; ties share the lowest rank, NULL has none.
+
+    Each different value is counted once, whatever the number of rows that have it. ``key`` must be unique.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("measure"), v.cast("double").alias("value")) for n, v in values.items()]))
+    rows = df.select(key, pairs.alias("pair")).select(key, "pair.*").where("value is not null")
+    counts = rows.groupBy("measure", "value").agg(F.count("*").alias("n"))
+    ranked = count_before(counts, [F.col("value")], "before", by=["measure"], weight="n")
+    return rows.join(ranked, ["measure", "value"]).groupBy(key).agg(*[
+        (F.max(F.when(F.col("measure") == n, F.col("before"))) + 1).cast("int").alias(n) for n in values])
+
+
 def dense_ids(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Number the distinct key tuples of ``df`` 1..n (order not meaningful).
 

@@ -81,6 +81,10 @@ class Inputs:
     def star(self) -> W.Star:
         return self._get("star", lambda: W.Star(self.master, self.nav_lined, self.txn, self.perf))
 
+    @property
+    def report_tables(self) -> dict[str, DataFrame]:
+        return self._get("report_tables", lambda: W.natural_star(self.master, self.nav_lined, self.txn, self.perf))
+
     @property
     def aligned(self) -> DataFrame:
         return self._get("aligned", lambda: self._shared(R.aligned_returns(self.nav), "aligned"))
@@ -256,12 +260,12 @@ def build_fact_performance(spark, data_dir):
 
 
 def table_row_counts(spark, data_dir):
-    return W.table_row_counts(Inputs(spark, data_dir).star.tables())
+    return W.table_row_counts(Inputs(spark, data_dir, shared=True).report_tables)
 
 
 def _report(name):
     def job(spark, data_dir):
-        return Q.REPORTS[name](Inputs(spark, data_dir).star.tables())
+        return Q.REPORTS[name](Inputs(spark, data_dir).report_tables)
     job.__name__ = name
     job.__doc__ = Q.REPORTS[name].__doc__
     return job

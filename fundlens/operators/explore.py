@@ -122,11 +122,11 @@ def demographic_shares(txn_clean: DataFrame) -> DataFrame:
 def sip_amount_by_age(txn_clean: DataFrame, txn_type: str = "SIP") -> DataFrame:
     """Box-plot statistics of purchase amounts per age group."""
     rows = txn_clean.filter((F.col("transaction_type") == txn_type) & F.col("age_group").isNotNull())
-    q = exact_quantiles(rows, "amount_inr", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["age_group"])
+    q = exact_quantiles(rows, "amount_inr", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["age_group"], few_groups=True)
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns({
         "_lo": F.col("q1") - 1.5 * F.col("iqr"), "_hi": F.col("q3") + 1.5 * F.col("iqr")})
     a = F.col("amount_inr")
-    agg = (rows.join(q, "age_group").groupBy("age_group", "q1", "median", "q3")
+    agg = (rows.join(F.broadcast(q), "age_group").groupBy("age_group", "q1", "median", "q3")
            .agg(F.count("*").alias("count"),
                 F.min(F.when(a >= F.col("_lo"), a)).alias("lower_whisker"),
                 F.max(F.when(a <= F.col("_hi"), a)).alias("upper_whisker"),

@@ -14,9 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.functions.stats import exact_quantiles, histogram, t_test_p_value
+from fundlens.functions.stats import exact_quantiles, histogram, min_ranks, t_test_p_value
 from fundlens.functions import sqltext as _q
 from fundlens.operators.cleaning import NAV_SQL_CTES, PERF_SQL_CTE
+from fundlens.session import work_root
+from fundlens.sources.store import stage
 
 # Annual risk-free rate and trading days per year used for annualisation.
 RISK_FREE_RATE = 0.065
@@ -207,39 +209,29 @@ def reconcile_performance(perf_clean: DataFrame, summary: DataFrame) -> DataFram
             .withColumn("difference", F.col("supplied") - F.col("computed")))
 
 
-def _min_rank(c: Column, ascending: bool) -> Column:
-    # The scorecard has one row per fund, so a global window is bounded by the fund count.
-    order = c.asc_nulls_last() if ascending else c.desc_nulls_last()
-    return F.when(c.isNotNull(), F.rank().over(Window.orderBy(order)))
-
-
 def fund_scorecard(summary: DataFrame, master: DataFrame, reward_shallow_drawdown: bool = False) -> DataFrame:
     """Composite score of five min-ranked factors, weights 30/25/20/15/10, and its rank.
 
     By default the drawdown factor ranks the deepest fall first, as the
     established scorecard does; ``reward_shallow_drawdown`` reverses it.
     """
+    spark = summary.sparkSession
     base = (summary.join(master.select("amfi_code", "scheme_name", "fund_house", "expense_ratio_pct"),
                          "amfi_code", "left")
             .withColumn("alpha_annual_pct", F.col("alpha_ann") * 100))
-    factors = [("3yr_return", "cagr_3yr_pct", False), ("sharpe", "sharpe_ratio", False),
-               ("alpha", "alpha_ann", False), ("expense_ratio", "expense_ratio_pct", True),
-               ("max_drawdown", "max_drawdown_pct", not reward_shallow_drawdown)]
-    n = F.count("*").over(Window.partitionBy())
-    ranked = base.withColumn("_n", n)
-    for key, column, asc in factors:
-        ranked = ranked.withColumn(f"rank_{key}", _min_rank(F.col(column), asc).cast("int"))
-    score_names = {"3yr_return": "3yr_return", "sharpe": "sharpe", "alpha": "alpha",
-                   "expense_ratio": "expense", "max_drawdown": "max_drawdown"}
-    for key, _, _ in factors:
-        weight = SCORE_WEIGHTS[score_names[key]]
-        score = F.when(F.col("_n") > 1, (F.col("_n") - F.col(f"rank_{key}")) / (F.col("_n") - 1) * weight)
-        ranked = ranked.withColumn(f"score_{score_names[key]}", score.cast("double"))
-    total = None
-    for key in score_names.values():
-        total = F.col(f"score_{key}") if total is None else total + F.col(f"score_{key}")
-    ranked = ranked.withColumn("fund_score", F.round(total, 2))
-    ranked = ranked.withColumn("fund_score_rank", _min_rank(F.col("fund_score"), False).cast("int"))
+    base = stage(spark, work_root(spark), base, "scorecard-metrics")
+    factors = {"3yr_return": ("3yr_return", -F.col("cagr_3yr_pct")), "sharpe": ("sharpe", -F.col("sharpe_ratio")),
+               "alpha": ("alpha", -F.col("alpha_ann")), "expense_ratio": ("expense", F.col("expense_ratio_pct")),
+               "max_drawdown": ("max_drawdown", F.col("max_drawdown_pct") * (-1 if reward_shallow_drawdown else 1))}
+    ranks = min_ranks(base, "amfi_code", {f"rank_{key}": value for key, (_, value) in factors.items()})
+    ranked = base.join(ranks, "amfi_code", "left")
+    n = base.count()
+    scores = {f"score_{name}": ((n - F.col(f"rank_{key}")) / (n - 1) * SCORE_WEIGHTS[name] if n > 1 else F.lit(None)).cast("double")
+              for key, (name, _) in factors.items()}
+    ranked = ranked.withColumns(scores)
+    total = sum((F.col(score) for score in list(scores)[1:]), F.col(next(iter(scores))))
+    ranked = stage(spark, work_root(spark), ranked.withColumn("fund_score", F.round(total, 2)), "scores")
+    ranked = ranked.join(min_ranks(ranked, "amfi_code", {"fund_score_rank": -F.col("fund_score")}), "amfi_code", "left")
     return ranked.select(
         "amfi_code", "scheme_name", "fund_house", "cagr_1yr_pct", "cagr_3yr_pct", "cagr_5yr_pct",
         "sharpe_ratio", "sortino_ratio", "alpha_annual_pct", "beta", "max_drawdown_pct",

@@ -29,7 +29,8 @@ def investor_segments(txn_clean: DataFrame) -> DataFrame:
     measures = {"recency": -F.col("recency_days"), "frequency": F.col("purchase_count"), "money": F.col("invested_inr")}
     values = per.select(F.explode(F.create_map(*[
         part for name, value in measures.items() for part in (F.lit(name), value.cast("double"))])).alias("measure", "value"))
-    fifths = exact_quantiles(values, "value", {f"q{k}": k / 5 for k in range(1, 5)}, by=["measure"], interpolate=False)
+    fifths = exact_quantiles(values, "value", {f"q{k}": k / 5 for k in range(1, 5)}, by=["measure"], interpolate=False,
+                             few_groups=True)
     limits = fifths.agg(F.map_from_entries(F.collect_list(
         F.struct("measure", F.array("q1", "q2", "q3", "q4")))).alias("limits"))  # three entries
     score = lambda name: (1 + F.size(F.filter(F.col("limits")[name], lambda x: x < measures[name]))).cast("int")

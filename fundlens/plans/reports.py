@@ -1,7 +1,8 @@
 """The ten standard warehouse reports, written over the star tables.
 
 Each report takes a mapping of star table name -> DataFrame and returns a
-DataFrame; ``REPORTS`` lists them by name in their customary order.
+DataFrame; ``REPORTS`` lists them by name in their customary order. The tables
+may be those of the stored warehouse or of ``warehouse.natural_star``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions import sqltext as _q
 from fundlens.functions.columns import exact_mean
+from fundlens.functions.stats import count_before
 from fundlens.plans.warehouse import STAR_SQL_CTES
 
 Tables = dict[str, DataFrame]
@@ -28,9 +30,16 @@ def top_funds_by_aum(t: Tables, n: int = 5) -> DataFrame:
             .select("amfi_code", "scheme_name", "fund_house", "category", "aum_crore", "expense_ratio_pct"))
 
 
+def _dated(t: Tables, name: str, attribute: str) -> DataFrame:
+    """A fact with its ``date`` or ``year``, from the date dimension (as small as the calendar) where it has only the key."""
+    fact = t[name]
+    if "date" in fact.columns:
+        return fact.withColumn("year", F.year("date"))
+    return fact.join(F.broadcast(t["dim_date"].select("date_id", attribute)), "date_id")
+
+
 def _nav_months(t: Tables) -> DataFrame:
-    return (t["fact_nav"].join(t["dim_fund"].select("fund_id", "amfi_code", "scheme_name"), "fund_id")
-            .join(F.broadcast(t["dim_date"].select("date_id", "date")), "date_id")
+    return (_dated(t, "fact_nav", "date").join(t["dim_fund"].select("fund_id", "amfi_code", "scheme_name"), "fund_id")
             .withColumn("month", F.date_format("date", "yyyy-MM")))
 
 
@@ -52,8 +61,7 @@ def monthly_nav_trend(t: Tables) -> DataFrame:
 
 def sip_yoy_growth(t: Tables) -> DataFrame:
     """Yearly SIP totals, the previous listed year's total and growth in % (2 dp)."""
-    yearly = (t["fact_transactions"].join(F.broadcast(t["dim_date"].select("date_id", "year")), "date_id")
-              .groupBy("year")
+    yearly = (_dated(t, "fact_transactions", "year").groupBy("year")
               .agg(F.coalesce(F.sum(F.when(F.col("transaction_type") == "SIP", F.col("amount_inr"))),
                               F.lit(0.0)).alias("total_sip")))
     # One row per calendar year: the ordering window is bounded.
@@ -63,15 +71,24 @@ def sip_yoy_growth(t: Tables) -> DataFrame:
                          .alias("yoy_growth_pct"))
 
 
+def _activity(t: Tables, attribute: str, how: str) -> DataFrame:
+    """Investors, transactions, total and mean amount (2 dp) by an attribute of investors.
+
+    Transactions are added up per investor before they meet the attribute, so its few values never gather raw rows.
+    """
+    per = t["fact_transactions"].groupBy("investor_id").agg(
+        F.count("*").alias("n"), F.sum("amount_inr").alias("total"), F.sum(F.col("amount_inr").cast("decimal(30,8)")).alias("exact"))
+    return (t["dim_investor"].select("investor_id", attribute).join(per, "investor_id", how).groupBy(attribute)
+            .agg(F.count("*").alias("investors"), F.coalesce(F.sum("n"), F.lit(0)).alias("transactions"), F.sum("total").alias("total"),
+                 F.round(F.sum("exact") / F.sum("n"), 2).cast("double").alias("mean")))
+
+
 def transactions_by_state(t: Tables) -> DataFrame:
     """Activity per investor state (exact text), all types, largest total first."""
-    return (t["fact_transactions"].join(t["dim_investor"].select("investor_id", "state"), "investor_id")
-            .groupBy("state")
-            .agg(F.count("*").cast("long").alias("transaction_count"),
-                 F.sum("amount_inr").alias("total_amount_inr"),
-                 exact_mean("amount_inr", 2).alias("avg_transaction_amount"),
-                 F.count_distinct("investor_id").cast("long").alias("unique_investors"))
-            .orderBy(F.col("total_amount_inr").desc(), "state"))
+    return _activity(t, "state", "inner").select(
+        "state", F.col("transactions").alias("transaction_count"), F.col("total").alias("total_amount_inr"),
+        F.col("mean").alias("avg_transaction_amount"), F.col("investors").alias("unique_investors")).orderBy(
+            F.col("total_amount_inr").desc(), "state")
 
 
 def low_expense_funds(t: Tables, n: int = 10, low: float = 0.1, high: float = 2.5) -> DataFrame:
@@ -94,23 +111,17 @@ def lumpsum_vs_sip(t: Tables) -> DataFrame:
 
 def kyc_breakdown(t: Tables) -> DataFrame:
     """Investors and transaction activity per KYC status, investors without transactions included."""
-    return (t["dim_investor"].select("investor_id", "kyc_status")
-            .join(t["fact_transactions"].select("investor_id", "transaction_id", "amount_inr"),
-                  "investor_id", "left")
-            .groupBy("kyc_status")
-            .agg(F.count_distinct("investor_id").cast("long").alias("investor_count"),
-                 F.count_distinct("transaction_id").cast("long").alias("transaction_count"),
-                 F.sum("amount_inr").alias("total_transacted_inr"),
-                 exact_mean("amount_inr", 2).alias("avg_transaction_amount")))
+    return _activity(t, "kyc_status", "left").select(
+        "kyc_status", F.col("investors").alias("investor_count"), F.col("transactions").alias("transaction_count"),
+        F.col("total").alias("total_transacted_inr"), F.col("mean").alias("avg_transaction_amount"))
 
 
 def fund_performance_ranking(t: Tables) -> DataFrame:
-    """Funds numbered by supplied 3-year return, best first (one row per fund: bounded window)."""
-    rows = _perf_funds(t).filter(F.col("return_3yr_pct").isNotNull())
-    w = Window.orderBy(F.col("return_3yr_pct").desc(), "amfi_code")
-    return rows.select("amfi_code", "scheme_name", "fund_house", "return_1yr_pct", "return_3yr_pct",
-                       "return_5yr_pct", "sharpe_ratio", "aum_crore",
-                       F.row_number().over(w).cast("int").alias("rank_by_3yr_return"))
+    """Funds numbered by supplied 3-year return, best first."""
+    rows = _perf_funds(t).filter(F.col("return_3yr_pct").isNotNull()).select(
+        "amfi_code", "scheme_name", "fund_house", "return_1yr_pct", "return_3yr_pct", "return_5yr_pct", "sharpe_ratio", "aum_crore")
+    before = count_before(rows, [F.col("return_3yr_pct").desc(), F.col("amfi_code")], "before")
+    return before.select(*rows.columns, (F.col("before") + 1).cast("int").alias("rank_by_3yr_return"))
 
 
 def top_funds_by_investors(t: Tables, n: int = 10) -> DataFrame:

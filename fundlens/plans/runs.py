@@ -162,7 +162,8 @@ def etl_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 def export_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ten warehouse reports over the star, one CSV each; failures are recorded, not raised."""
     t, nav, txn, perf = _clean_inputs(spark, data_dir, freeze=True)
-    tables = {name: _stage(spark, df, name) for name, df in W.Star(t.fund_master, nav, txn, perf).tables().items()}
+    tables = W.natural_star(t.fund_master, nav, txn, perf)
+    tables["dim_investor"] = _stage(spark, tables["dim_investor"], "dim_investor")
     store = store_for(spark, "reports")
     frames, rows, written = {}, [], []
     for name, report in Q.REPORTS.items():

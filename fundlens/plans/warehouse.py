@@ -49,12 +49,16 @@ def build_dim_date(nav_clean: DataFrame, txn_clean: DataFrame) -> DataFrame:
 
 def build_dim_investor(txn_clean: DataFrame) -> DataFrame:
     """One row per investor, attributes from their first cleaned row in landing order."""
-    first = (txn_clean.groupBy("investor_id")
-             .agg(F.min(F.struct("line_no", *INVESTOR_ATTRIBUTES)).alias("_f")))
+    first = _first_rows(txn_clean)
     ids = dense_ids(first, ["investor_id"], "_sid")
     return (first.join(ids, "investor_id")
-            .select(F.col("_sid").alias("investor_id"), F.col("investor_id").alias("investor_code"),
-                    *[F.col(f"_f.{a}").alias(a) for a in INVESTOR_ATTRIBUTES]))
+            .select(F.col("_sid").alias("investor_id"), F.col("investor_id").alias("investor_code"), *INVESTOR_ATTRIBUTES))
+
+
+def _first_rows(txn_clean: DataFrame) -> DataFrame:
+    return (txn_clean.groupBy("investor_id")
+            .agg(F.min(F.struct("line_no", *INVESTOR_ATTRIBUTES)).alias("_f"))
+            .select("investor_id", *[F.col(f"_f.{a}").alias(a) for a in INVESTOR_ATTRIBUTES]))
 
 
 def _date_keys(dim_date: DataFrame) -> DataFrame:
@@ -101,8 +105,26 @@ class Star:
                                                          self.dim_date)
         self.fact_performance = build_fact_performance(perf_clean, self.dim_fund)
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in STAR_TABLES}
+
+def natural_star(master: DataFrame, nav_clean_with_line: DataFrame, txn_clean: DataFrame,
+                 perf_clean: DataFrame) -> dict[str, DataFrame]:
+    """The star tables keyed by fund code, investor code and date, for reports straight from cleaned inputs.
+
+    Codes tell the same rows apart as surrogate ids do, so every report agrees with one over the stored warehouse, but no
+    dimension is numbered and no fact joined to find its keys. Facts carry their ``date`` instead of ``date_id``.
+    """
+    def known(rows: DataFrame) -> DataFrame:
+        return rows.join(master.select("amfi_code"), "amfi_code", "left_semi").withColumnRenamed("amfi_code", "fund_id")
+    return {
+        "dim_fund": master.withColumns({"fund_id": F.col("amfi_code"), "launch_date": strict_date("launch_date")})
+                          .select(*DIM_FUND_COLUMNS),
+        "dim_date": build_dim_date(nav_clean_with_line, txn_clean),
+        "dim_investor": _first_rows(txn_clean).withColumn("investor_code", F.col("investor_id")),
+        "fact_nav": known(nav_clean_with_line).select("fund_id", "date", "nav"),
+        "fact_transactions": known(txn_clean).select(
+            (F.col("line_no") + 1).alias("transaction_id"), "investor_id", "fund_id", F.col("transaction_date").alias("date"),
+            "transaction_type", "amount_inr", "payment_mode"),
+        "fact_performance": known(perf_clean).select("fund_id", *PERFORMANCE_METRICS)}
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
