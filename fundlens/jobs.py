@@ -501,7 +501,7 @@ def rolling_nav(spark, data_dir):
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in
-           ("annotations", "DataFrame", "SparkSession", "F", "C", "E", "H", "I", "P", "R", "V", "Q", "W", "S",
+           ("annotations", "DataFrame", "SparkSession", "F", "B", "C", "E", "H", "I", "P", "R", "V", "Q", "W", "S",
             "Tables", "Inputs")]
 
 

@@ -230,8 +230,12 @@ def fund_scorecard(summary: DataFrame, master: DataFrame, reward_shallow_drawdow
               for key, (name, _) in factors.items()}
     ranked = ranked.withColumns(scores)
     total = sum((F.col(score) for score in list(scores)[1:]), F.col(next(iter(scores))))
-    ranked = stage(spark, work_root(spark), ranked.withColumn("fund_score", F.round(total, 2)), "scores")
-    ranked = ranked.join(min_ranks(ranked, "amfi_code", {"fund_score_rank": -F.col("fund_score")}), "amfi_code", "left")
+    ranked = ranked.withColumn("fund_score", F.round(total, 2))
+    # Scores have two decimals from 0 to 100, so at most 10,001 different ones are ranked, however many funds there are.
+    better = Window.orderBy(F.col("fund_score").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    places = ranked.where("fund_score is not null").groupBy("fund_score").agg(F.count("*").alias("n")).select(
+        "fund_score", (F.coalesce(F.sum("n").over(better), F.lit(0)) + 1).cast("int").alias("fund_score_rank"))
+    ranked = ranked.join(F.broadcast(places), "fund_score", "left")
     return ranked.select(
         "amfi_code", "scheme_name", "fund_house", "cagr_1yr_pct", "cagr_3yr_pct", "cagr_5yr_pct",
         "sharpe_ratio", "sortino_ratio", "alpha_annual_pct", "beta", "max_drawdown_pct",
