@@ -67,7 +67,9 @@ def group_by_prices(ratios: DataFrame, drawdowns: DataFrame, groups: int = 5) ->
     if not sample:
         return points.select("amfi_code", F.lit(1).alias("group_no"), F.lit(0.0).alias("distance"))
     centres = _first_centres(np.array(sample, float) / UNIT, min(groups, len(sample)))
-    while True:
+    seen = set()  # centres stay where they were when done; ties within rounding could also lead back to earlier ones
+    while centres.tobytes() not in seen:
+        seen.add(centres.tobytes())
         near = points.withColumn("near", _nearest(centres))
         rows = near.groupBy("near.number").agg(
             F.count("*").alias("n"), F.max(F.struct("near.distance", *MEASURES)).alias("farthest"),
@@ -76,8 +78,6 @@ def group_by_prices(ratios: DataFrame, drawdowns: DataFrame, groups: int = 5) ->
         moved = np.tile(np.array(farthest, float) / UNIT, (len(centres), 1))  # an empty group begins again there
         for r in rows:
             moved[r["number"]] = [int(r[m]) / r["n"] / UNIT for m in MEASURES]
-        if (moved == centres).all():
-            break
         centres = moved
     order = sorted(range(len(centres)), key=lambda k: (centres[k][1], *centres[k]))
     return points.withColumn("near", _nearest(centres[order])).select(
