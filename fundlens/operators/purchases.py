@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from fundlens.operators.cleaning import TXN_SQL_CTE
 from fundlens.operators.savings import PURCHASES
+from fundlens.session import work_root
+from fundlens.sources.store import stage
 
 BUYER_BITS = 14  # 2**14 registers: a standard error of 0.8 % of the distinct buyers
 AMOUNT_ITEMS = 1000  # places in the sketch of amounts: an error of about 0.3 % of the rows
 MIN_INVESTORS = 20
+TREE_ITEMS = 200_000  # items that one task's prefix trees may hold, some 300 bytes each
 
 
 def fund_purchases(txn_clean: DataFrame) -> DataFrame:
@@ -58,16 +61,30 @@ def trailing_buyers(summaries: DataFrame, months: int = 12) -> DataFrame:
 def funds_bought_together(txn_clean: DataFrame, min_investors: int = MIN_INVESTORS) -> DataFrame:
     """Every set of two or more funds that at least ``min_investors`` investors bought entirely.
 
-    ``lift`` compares their number with what independent purchases would give (1). Sets are grown from shared
-    prefix trees, so pairs of an investor's funds are never written out.
+    ``lift`` compares their number with what independent purchases would give (1). Pairs are counted as rows. A larger set has
+    only pairs that are listed themselves, so it is grown, from prefix trees, out of those funds of an investor that are in
+    two listed pairs or more. The trees are dealt to the more tasks the larger they can get, so those of one task stay small.
     """
-    baskets = fund_purchases(txn_clean).groupBy("investor_id").agg(F.collect_set("amfi_code").alias("items"))
+    spark = txn_clean.sparkSession
+    keep = lambda df, name: stage(spark, work_root(spark), df, name)
+    baskets = keep(fund_purchases(txn_clean).groupBy("investor_id").agg(F.collect_set("amfi_code").alias("items")), "baskets")
     investors = baskets.count()
+    bought = baskets.select("investor_id", "items", F.explode("items").alias("a"))
+    both = bought.select("investor_id", "a", F.explode(F.filter("items", lambda b: b > F.col("a"))).alias("b"))
+    pairs = keep(both.groupBy("a", "b").agg(F.count("*").alias("freq")).where(F.col("freq") >= min_investors), "pairs")
+    linked = both.join(pairs, ["a", "b"]).select("investor_id", F.explode(F.array("a", "b")).alias("item"))
+    linked = linked.groupBy("investor_id", "item").agg(F.count("*").alias("pairs")).where("pairs > 1")
+    cores = keep(linked.groupBy("investor_id").agg(F.collect_list("item").alias("items")), "linked-funds")
+    size = F.size("items").cast("long")
+    n, items = cores.agg(F.count("*"), F.coalesce(F.sum(size * size), F.lit(0))).first()
+    tasks = 1 + items // TREE_ITEMS
     # Half an investor below the limit, so that rounding of the share can't move it.
-    support = min(1.0, max(min_investors - 0.5, 0.0) / max(investors, 1))
-    found = FPGrowth(minSupport=support).fit(baskets).freqItemsets.where(F.col("freq") >= min_investors)
-    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("fund"), (F.col("freq") / investors).alias("share"))
-    sets = found.where(F.size("items") > 1).select(F.array_join(F.array_sort("items"), ",").alias("funds"), "items", "freq")
+    support = min(1.0, max(min_investors - 0.5, 0.0) / max(n, 1))
+    larger = FPGrowth(minSupport=support, numPartitions=tasks).fit(cores.repartition(tasks, "investor_id")).freqItemsets.where(
+        (F.col("freq") >= min_investors) & (F.size("items") > 2))
+    single = bought.groupBy(F.col("a").alias("fund")).agg((F.count("*") / investors).alias("share"))
+    sets = pairs.select(F.array("a", "b").alias("items"), "freq").union(larger.select("items", "freq"))
+    sets = sets.select(F.array_join(F.array_sort("items"), ",").alias("funds"), "items", "freq")
     chance = (sets.select("funds", "freq", F.explode("items").alias("fund")).join(single, "fund")
               .groupBy("funds", "freq").agg(F.count("*").cast("int").alias("fund_count"), F.product("share").alias("chance")))
     share = F.col("freq") / investors
