@@ -1,8 +1,11 @@
 """Work and memory that follow the size of the tables: what reaches one task, and how many rows a window reads anew."""
 
 import datetime as dt
+from itertools import combinations
 
-from fundlens.operators import purchases
+import numpy as np
+
+from fundlens.operators import holdings, purchases
 
 
 def test_funds_that_share_only_pairs_stay_out_of_the_trees(spark, monkeypatch):
@@ -13,3 +16,18 @@ def test_funds_that_share_only_pairs_stay_out_of_the_trees(spark, monkeypatch):
     monkeypatch.setattr(purchases.FPGrowth, "fit", lambda self, baskets: seen.append(baskets.count()) or fit(self, baskets))
     assert {r.funds: r.investor_count for r in purchases.funds_bought_together(rows, 10).collect()} == {f"0,{k}": 10 for k in range(1, 5)}
     assert seen == [0]
+
+
+def test_overlap_across_blocks_matches_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(holdings, "BLOCK", 3)
+    rng = np.random.default_rng(3)
+    held = {f"f{f}": {f"s{s}": round(float(rng.uniform(-1, 20)), 2) for s in rng.choice(12, 6, replace=False)} for f in range(25)}
+    rows = [(f, s, w, dt.date(2025, 12, 31)) for f, own in held.items() for s, w in own.items()]
+    table = spark.createDataFrame(rows + rows[:9], "amfi_code string, stock_symbol string, weight_pct double, portfolio_date date")
+    want = {}
+    for a, b in combinations(sorted(held), 2):
+        both = held[a].keys() & held[b].keys()
+        if both and (total := round(sum(min(held[a][s], held[b][s]) for s in both), 2)) >= 15:
+            want[a, b] = (len(both), total)
+    found = holdings.fund_overlap(table)
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in found.collect()} == want and found.count() == len(want) > 20
