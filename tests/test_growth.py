@@ -5,7 +5,11 @@ from itertools import combinations
 
 import numpy as np
 
-from fundlens.operators import holdings, purchases
+from fundlens.operators import holdings, purchases, risk
+
+
+def plan(df):
+    return df._jdf.queryExecution().toString()
 
 
 def test_funds_that_share_only_pairs_stay_out_of_the_trees(spark, monkeypatch):
@@ -31,3 +35,16 @@ def test_overlap_across_blocks_matches_all_pairs(spark, monkeypatch):
             want[a, b] = (len(both), total)
     found = holdings.fund_overlap(table)
     assert {tuple(r)[:2]: tuple(r)[2:] for r in found.collect()} == want and found.count() == len(want) > 20
+
+
+def prices(spark, days=300):
+    rows = [("a", dt.date(2024, 1, 1) + dt.timedelta(i), 10.0 + i % 7) for i in range(days)]
+    return spark.createDataFrame(rows, "amfi_code string, date date, nav double")
+
+
+def test_rolling_beta_has_no_frame_that_moves_row_by_row(spark):
+    nav = prices(spark)
+    index = nav.selectExpr("date", "'NIFTY100' index_name", "5.0 close_value")
+    found = risk.rolling_beta(nav, index)
+    assert "RowFrame, -251" not in plan(found)
+    assert [r.rolling_beta for r in found.collect()] == [None] * 48  # the index doesn't vary
