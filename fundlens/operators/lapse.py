@@ -43,7 +43,8 @@ def lapse_probabilities(txn_clean: DataFrame, days: int = 90) -> DataFrame:
     latest = txn_clean.agg(F.max("transaction_date")).first()[0] or dt.date(1970, 1, 1)
     cutoff = latest - dt.timedelta(days)
     cases = _activity(bought, cutoff - dt.timedelta(days), days).groupBy("lapsed", *FEATURES).agg(F.count("*").cast("double").alias("weight"))
-    cases = cases.withColumn("label", F.col("lapsed").cast("double")).coalesce(1).sortWithinPartitions("label", *FEATURES)
+    # Only counted cases move to one task; merging the partitions there would keep the memory of all their counts.
+    cases = cases.withColumn("label", F.col("lapsed").cast("double")).repartition(1).sortWithinPartitions("label", *FEATURES)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     known = vectors.transform(cases).cache()
     scored = vectors.transform(_activity(bought, cutoff, days))

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
-from fundlens.operators import holdings, purchases, risk
+from fundlens.operators import holdings, lapse, purchases, risk
 
 
 def plan(df):
@@ -48,3 +48,12 @@ def test_rolling_beta_has_no_frame_that_moves_row_by_row(spark):
     found = risk.rolling_beta(nav, index)
     assert "RowFrame, -251" not in plan(found)
     assert [r.rolling_beta for r in found.collect()] == [None] * 48  # the index doesn't vary
+
+
+def test_lapse_cases_are_counted_by_many_tasks(spark, monkeypatch):
+    rows = [(f"i{i}", dt.date(2024, 1, 1) + dt.timedelta(i % 300), "SIP") for i in range(400)]
+    rows = spark.createDataFrame(rows, "investor_id string, transaction_date date, transaction_type string")
+    plans, fit = [], lapse.LogisticRegression.fit
+    monkeypatch.setattr(lapse.LogisticRegression, "fit", lambda self, cases: plans.append(plan(cases)) or fit(self, cases))
+    assert lapse.lapse_probabilities(rows).count() > 0
+    assert len(plans) == 1 and "Coalesce 1" not in plans[0]
