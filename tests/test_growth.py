@@ -5,7 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
-from fundlens.operators import holdings, lapse, purchases, risk
+from fundlens.operators import forecast, holdings, lapse, purchases, risk
 
 
 def plan(df):
@@ -50,6 +50,13 @@ def test_rolling_beta_has_no_frame_that_moves_row_by_row(spark):
     assert [r.rolling_beta for r in found.collect()] == [None] * 48  # the index doesn't vary
 
 
+def test_forecast_has_no_frame_that_moves_row_by_row(spark, monkeypatch):
+    plans, stage = [], forecast.stage
+    monkeypatch.setattr(forecast, "stage", lambda spark, root, df, name: plans.append(plan(df)) or stage(spark, root, df, name))
+    forecast.nav_forecast(prices(spark)).collect()
+    assert len(plans) == 1 and "RowFrame, -251" not in plans[0]
+
+
 def test_lapse_cases_are_counted_by_many_tasks(spark, monkeypatch):
     rows = [(f"i{i}", dt.date(2024, 1, 1) + dt.timedelta(i % 300), "SIP") for i in range(400)]
     rows = spark.createDataFrame(rows, "investor_id string, transaction_date date, transaction_type string")
