@@ -5,7 +5,9 @@ from itertools import combinations
 
 import numpy as np
 
-from fundlens.operators import forecast, holdings, lapse, purchases, risk
+from fundlens.operators import cleaning, forecast, holdings, investors, lapse, purchases, risk, savings
+from fundlens.plans import runs
+from fundlens.sources import landed, store
 
 
 def plan(df):
@@ -64,3 +66,12 @@ def test_lapse_cases_are_counted_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(lapse.LogisticRegression, "fit", lambda self, cases: plans.append(plan(cases)) or fit(self, cases))
     assert lapse.lapse_probabilities(rows).count() > 0
     assert len(plans) == 1 and "Coalesce 1" not in plans[0]
+
+
+def test_long_csv_outputs_are_cut_into_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(store, "CSV_FILE_ROWS", 10)
+    rows = spark.range(95).selectExpr("id", "'two\nlines' note").coalesce(1)
+    kept = store.TableStore(spark, str(tmp_path))
+    assert kept.write("notes", rows, fmt="csv") == 95
+    assert len(kept.read("notes", rows.schema).inputFiles()) == 10
+    assert len(spark.read.text(kept.put("one", rows, fmt="csv", single_file=True)["path"]).inputFiles()) == 1
