@@ -75,3 +75,11 @@ def test_long_csv_outputs_are_cut_into_files(spark, monkeypatch, tmp_path):
     assert kept.write("notes", rows, fmt="csv") == 95
     assert len(kept.read("notes", rows.schema).inputFiles()) == 10
     assert len(spark.read.text(kept.put("one", rows, fmt="csv", single_file=True)["path"]).inputFiles()) == 1
+
+
+def test_prices_are_looked_up_without_grouping_them(spark):
+    sold = spark.createDataFrame([(k, "a", dt.date(2024, 1, 1) + dt.timedelta(d)) for k, d in ((1, 0), (2, 299), (3, 400), (4, -1))],
+                                 "line_no bigint, amfi_code string, transaction_date date")
+    found = investors.price_transactions(sold, prices(spark))
+    assert {r.line_no: r.price for r in found.collect()} == {1: 10.0, 2: 15.0, 3: 15.0, 4: None}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
