@@ -83,3 +83,10 @@ def test_prices_are_looked_up_without_grouping_them(spark):
     found = investors.price_transactions(sold, prices(spark))
     assert {r.line_no: r.price for r in found.collect()} == {1: 10.0, 2: 15.0, 3: 15.0, 4: None}
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+
+
+def test_repeated_rows_are_counted_without_whole_rows(spark):
+    rows = [("x", None, 0.0), (None, "x", 0.0), ("x", None, -0.0), ("x", "", float("nan")), ("x", "", float("nan")), ("x", None, None)]
+    found = cleaning.profile_table(spark.createDataFrame(rows, "a string, b string, c double"))
+    assert {r.duplicate_rows for r in found.collect()} == {2}
+    assert "Aggregate [a#" not in found._jdf.queryExecution().optimizedPlan().toString()
