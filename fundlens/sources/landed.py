@@ -31,7 +31,7 @@ def landed_records(spark: SparkSession, folder: str) -> DataFrame:
     lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(folder)
              .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("place"), _odd_quotes(F.col("value")).alias("odd"), "value"))
-    lines = stage(spark, work_root(spark), lines, "landed-lines")  # so that places stay what they are
+    lines = stage(spark, work_root(spark), lines, "landed-lines", "zstd")  # so that places stay what they are
     # One row a block of a file, some 128 MB of text.
     earlier = Window.partitionBy("file").orderBy("path", "block").rowsBetween(Window.unboundedPreceding, -1)
     in_path = Window.partitionBy("file", "path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -40,7 +40,7 @@ def landed_records(spark: SparkSession, folder: str) -> DataFrame:
     blocks = blocks.withColumn("file", F.regexp_extract(F.url_decode("path"), FILE_NAME, 1)).select(
         "path", "block", "file", "first", "odds", sums("n", earlier).alias("lines_before"), sums("odds", in_path).alias("odds_before"),
         (sums("n", in_path) == 0).alias("opens_path"))
-    rows = lines.join(blocks, ["path", "block"]).withColumns({
+    rows = lines.join(F.broadcast(blocks), ["path", "block"]).withColumns({
         "line_no": F.col("lines_before") + F.col("place") - F.col("first"), "header": F.col("opens_path") & (F.col("place") == F.col("first"))})
     plain = (F.col("odds") == 0) & (F.col("odds_before") % 2 == 0)
     in_block = Window.partitionBy("path", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)

@@ -90,3 +90,8 @@ def test_repeated_rows_are_counted_without_whole_rows(spark):
     found = cleaning.profile_table(spark.createDataFrame(rows, "a string, b string, c double"))
     assert {r.duplicate_rows for r in found.collect()} == {2}
     assert "Aggregate [a#" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_landed_lines_are_not_dealt_out_to_meet_their_blocks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    assert "strategy=broadcast" in plan(landed.landed_records(spark, str(tmp_path)))
