@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions import sqltext as _q
@@ -38,20 +40,29 @@ def investor_segments(txn_clean: DataFrame) -> DataFrame:
     return scored.drop("limits").withColumn("segment", F.concat(*[F.col(f"{name}_score").cast("string") for name in measures]))
 
 
-def _yearly_growth(flows: str) -> Column:
-    """The logarithm x of yearly growth at which the payments (``years`` ago, log share ``size`` of the final value) grow to 1.
+def _yearly_growth(years: pd.Series, sizes: pd.Series) -> pd.Series:
+    """The logarithm x of yearly growth at which the payments (``years`` ago, log share ``sizes`` of the final value) grow to 1.
 
     Newton's method on the logarithm of their sum, which is convex and rises with x. It starts where the first payment alone
-    would reach 1, at or above the solution, so it comes down to it without overshooting or overflow.
+    would reach 1, at or above the solution, so it comes down to it without overshooting or overflow. All plans of a batch take a
+    turn together, until none moves.
     """
-    def closer(x: Column, turn: Column) -> Column:
-        grown = lambda f: F.exp(f["size"] + x * f["years"])
-        return F.aggregate(
-            flows, F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("slope")),
-            lambda acc, f: F.struct((acc["total"] + grown(f)).alias("total"), (acc["slope"] + f["years"] * grown(f)).alias("slope")),
-            lambda acc: x - F.log(acc["total"]) * acc["total"] / acc["slope"])
-    start = F.array_min(F.transform(flows, lambda f: -f["size"] / f["years"]))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_TURNS)), start, closer)
+    counts = np.array([0 if v is None else len(v) for v in years], np.int64)
+    some = counts > 0
+    found = np.full(len(counts), np.nan)
+    if some.any():
+        n, starts = counts[some], np.concatenate(([0], np.cumsum(counts[some])[:-1]))
+        t, size = (np.concatenate([np.asarray(v, float) for v in column[some]]) for column in (years, sizes))
+        x = np.minimum.reduceat(-size / t, starts)
+        for _ in range(NEWTON_TURNS):
+            grown = np.exp(size + np.repeat(x, n) * t)
+            total = np.add.reduceat(grown, starts)
+            closer = x - np.log(total) * total / np.add.reduceat(t * grown, starts)
+            if (closer == x).all():
+                break
+            x = closer
+        found[some] = x
+    return pd.Series(found)
 
 
 def sip_plan_returns(priced: DataFrame, nav: DataFrame) -> DataFrame:
@@ -72,8 +83,9 @@ def sip_plan_returns(priced: DataFrame, nav: DataFrame) -> DataFrame:
         F.sum("paid").alias("instalments"), F.sum("amount").alias("invested_inr"), F.sum("value").alias("value_inr"),
         F.sum(F.when(earlier, F.col("value"))).alias("grown"),
         F.collect_list(F.when(earlier, F.struct((F.col("days") / 365).alias("years"), F.log("amount").alias("size")))).alias("paid"))
-    flows = F.transform("paid", lambda f: F.struct(f["years"].alias("years"), (f["size"] - F.log("grown")).alias("size")))
-    percent = plans.withColumn("flows", flows).withColumn("xirr_pct", 100 * F.expm1(_yearly_growth("flows")))
+    shares = F.transform("paid.size", lambda size: size - F.log("grown"))
+    growth = F.pandas_udf(_yearly_growth, "double")(F.col("paid.years"), shares)
+    percent = plans.withColumn("growth", growth).withColumn("xirr_pct", 100 * F.expm1(F.nanvl("growth", F.lit(None).cast("double"))))
     return percent.select("investor_id", "amfi_code", "instalments", "invested_inr", "value_inr",
                           F.when(F.col("xirr_pct") < float("inf"), F.col("xirr_pct")).alias("xirr_pct"))
 

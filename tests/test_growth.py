@@ -92,6 +92,17 @@ def test_repeated_rows_are_counted_without_whole_rows(spark):
     assert "Aggregate [a#" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_plan_returns_take_turns_together(spark):
+    paid = [("i", "a", "SIP", dt.date(2024, 1, 1) + dt.timedelta(d), 1000.0, 10.0, 11.0) for d in (0, 0)] + [
+        ("j", "a", "SIP", dt.date(2024, 12, 31), 5.0, 11.0, 11.0)]
+    paid = spark.createDataFrame(paid, "investor_id string, amfi_code string, transaction_type string, transaction_date date, "
+                                       "amount_inr double, price double, current_nav double")
+    nav = spark.createDataFrame([("a", dt.date(2024, 12, 31), 11.0)], "amfi_code string, date date, nav double")
+    found = savings.sip_plan_returns(paid, nav)
+    assert {r.investor_id: r.xirr_pct and round(r.xirr_pct, 9) for r in found.collect()} == {"i": 10.0, "j": None}
+    assert "aggregate(" not in plan(found)
+
+
 def test_landed_lines_are_not_dealt_out_to_meet_their_blocks(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     assert "strategy=broadcast" in plan(landed.landed_records(spark, str(tmp_path)))
