@@ -106,3 +106,10 @@ def test_plan_returns_take_turns_together(spark):
 def test_landed_lines_are_not_dealt_out_to_meet_their_blocks(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     assert "strategy=broadcast" in plan(landed.landed_records(spark, str(tmp_path)))
+
+
+def test_cohorts_are_computed_once(spark, data_root, monkeypatch):
+    names, keep = [], runs._stage
+    monkeypatch.setattr(runs, "_stage", lambda spark, df, name: names.append(name) or keep(spark, df, name))
+    runs.advanced_analytics_run(spark, f"{data_root}/sf0.001")
+    assert {"cohorts", "rolling"} <= set(names)
