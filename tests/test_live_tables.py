@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import random
 
+from pyspark.sql import functions as F
+
 from fundlens.sources import payloads as S
 from fundlens.sources.tables import RAW_SCHEMAS
 from fundlens.streaming.fund_flows import flow_totals, fund_flows, run_fund_flows
@@ -51,3 +53,26 @@ def test_price_log_over_weeks_restarts_and_repeats(spark, tmp_path):
         upserted = S.upsert_nav(first, S.payload_updates(S.parse_nav_payloads(spark.createDataFrame(rows, RAW_SCHEMAS["nav_payloads"]))))
         assert sorted(map(tuple, store.read("nav").collect())) == sorted(map(tuple, upserted.collect()))
         assert [r["reason"] for r in store.read("rejected_payloads").collect()] == ["invalid_json"]
+
+
+def test_refresh_writes_only_the_years_of_new_prices(spark, tmp_path):
+    """Invented prices of one fund over three years; the second refresh restates one of 2023 and the third adds the first of 2025."""
+    first = spark.createDataFrame([("100", dt.date(y, 1, 2), 10.0) for y in (2022, 2023, 2024)], "amfi_code string, date date, nav double")
+    expected, written, arrivals = {dt.date(y, 1, 2): 10.0 for y in (2022, 2023, 2024)}, [], str(tmp_path / "arrivals")
+    for i, (year, price) in enumerate([(2024, 11.0), (2023, 12.0), (2025, 13.0)]):
+        text = json.dumps({"data": [{"date": f"02-01-{year}", "nav": str(price)}]})
+        spark.createDataFrame([(i, "100", dt.datetime(2025, 1, 6 + 7 * i), text)], RAW_SCHEMAS["nav_payloads"]).write.mode("append").parquet(arrivals)
+        nav = refresh_prices(spark, arrivals, str(tmp_path / "state"), first).read("nav")
+        expected[dt.date(year, 1, 2)] = price
+        assert {r["date"]: r["nav"] for r in nav.collect()} == expected and nav.count() == len(expected)
+        written.append({r["date"].year: r["file"] for r in nav.select("date", F.input_file_name().alias("file")).collect()})
+    assert [y for y in written[0] if written[1][y] != written[0][y]] == [2023]
+    assert {y: written[2][y] for y in written[1]} == written[1]
+
+
+def test_refresh_without_any_price_keeps_an_empty_table(spark, tmp_path):
+    """An invented payload that is no JSON arrives at an empty table."""
+    arrivals, first = str(tmp_path / "arrivals"), spark.createDataFrame([], "amfi_code string, date date, nav double")
+    spark.createDataFrame([(1, "100", dt.datetime(2025, 1, 6), "{")], RAW_SCHEMAS["nav_payloads"]).write.parquet(arrivals)
+    store = refresh_prices(spark, arrivals, str(tmp_path / "state"), first)
+    assert [store.read(name).count() for name in ("nav", "price_changes", "rejected_payloads")] == [0, 0, 1]
